@@ -11,6 +11,13 @@ RFC3339_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})[Tt ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?([Zz]|[+-]\d{2}:\d{2})$"
 )
 
+# An ISO 8601 date-time as JSON payloads carry it: 'T' or a space, optional
+# seconds and fraction, optional 'Z' or offset (none means UTC).
+ISO8601_PATTERN = (
+    r"^(\d{4}-\d{2}-\d{2})[Tt ](\d{2}:\d{2})(:\d{2})?(?:\.(\d+))?"
+    r"([Zz]|[+-]\d{2}(?::?\d{2})?)?$"
+)
+
 # Line breaks as Python's str.splitlines sees them.
 LINE_BREAKS = "[\\n\\r\\x0B\\x0C\\x1C\\x1D\\x1E\\x85\\u2028\\u2029]"
 
@@ -44,6 +51,26 @@ def parse_rfc3339(text: Column) -> Column:
     return F.when(text.rlike(RFC3339_PATTERN), parsed)
 
 
+def parse_iso8601(text: Column) -> Column:
+    """Parse an ISO 8601 date-time to a UTC timestamp cut to microseconds; null if invalid."""
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, ISO8601_PATTERN, i)
+
+    seconds = F.when(part(3) == "", F.lit(":00")).otherwise(part(3))
+    fraction = F.rpad(F.substring(part(4), 1, 6), 6, "0")
+    off = part(5)
+    digits = F.regexp_replace(off, ":", "")
+    offset = (
+        F.when((off == "") | (F.upper(off) == "Z"), F.lit("+00:00"))
+        .when(F.length(digits) == 3, F.concat(digits, F.lit(":00")))
+        .otherwise(F.concat(F.substring(digits, 1, 3), F.lit(":"), F.substring(digits, 4, 2)))
+    )
+    normal = F.concat(part(1), F.lit(" "), part(2), seconds, F.lit("."), fraction, offset)
+    parsed = F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
+    return F.when(text.rlike(ISO8601_PATTERN), parsed)
+
+
 def severity(line: Column) -> Column:
     """'error', 'warn' or null for a log line, by the first matching rule."""
     expr = None

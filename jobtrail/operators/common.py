@@ -53,3 +53,32 @@ def ids_frame(spark, values, column: str = "job_id") -> DataFrame:
     if isinstance(values, DataFrame):
         return values.select(F.col(column).cast("string").alias(column))
     return spark.createDataFrame([(v,) for v in values], f"{column} string")
+
+
+def number_within(
+    df: DataFrame, key: str, order: str, tiebreak: Sequence[str] = (), out: str = "position",
+    buckets: int = 1024,
+) -> DataFrame:
+    """Number rows 1, 2, ... per ``key`` in ``(order, *tiebreak)`` order, skew-safe.
+
+    A plain ``row_number`` over ``key`` sorts every key in one task. Here the
+    numeric ``order`` column is cut into ``buckets`` equal ranges; rows are
+    numbered within ``(key, bucket)`` (a hot key spreads over many tasks), and
+    each bucket is shifted by the row counts of the key's earlier buckets,
+    summed over a small table of per-bucket counts.
+    """
+    bounds = df.select(F.min(order).alias("lo"), F.max(order).alias("hi"))
+    lo = bounds.select("lo").scalar()
+    hi = bounds.select("hi").scalar()
+    width = F.greatest((hi - lo) / F.lit(buckets), F.lit(1.0))
+    rows = df.withColumn("__bucket", F.floor((F.col(order) - lo) / width).cast("bigint"))
+    local = Window.partitionBy(key, "__bucket").orderBy(order, *tiebreak)
+    rows = rows.withColumn("__local", F.row_number().over(local))
+    counts = rows.groupBy(key, "__bucket").agg(F.count("*").alias("__n"))
+    earlier = Window.partitionBy(key).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).drop("__n")
+    return (
+        rows.join(offsets, [key, "__bucket"], "inner")
+        .withColumn(out, (F.col("__offset") + F.col("__local")).cast("int"))
+        .drop("__bucket", "__local", "__offset")
+    )
