@@ -16,7 +16,8 @@ def attempt_counts(attempts: DataFrame) -> DataFrame:
     return attempts.groupBy("origin_stream", "origin_id").agg(
         F.count_distinct("attempted_at").alias("attempts"),
         F.max("attempted_at").alias("last_attempt"),
-        F.max_by("data", "attempted_at").alias("data"),
+        # Latest attempt's payload; among copies of that attempt, a present one.
+        F.max_by("data", F.struct("attempted_at", F.col("data").isNotNull())).alias("data"),
     )
 
 
