@@ -52,20 +52,20 @@ def kept_reads(chunks: DataFrame) -> DataFrame:
     )
 
 
-def parse_chunks(chunks: DataFrame) -> DataFrame:
+def parse_chunks(chunks: DataFrame, carry=("source_id", "read_id", "name", "labels")) -> DataFrame:
     """Split data chunks into one log event per non-empty line.
 
     Chunks are decoded as UTF-8 with replacement and split at every line break
     Python recognises, each chunk on its own. A leading RFC 3339 time followed
     by a space gives the line's time (cut to microseconds); otherwise the whole
-    text is the line and the chunk's arrival time is used.
+    text is the line and the chunk's arrival time is used. ``carry`` columns
+    are passed through.
     """
     data = chunks.where(F.col("chunk").isNotNull())
     text = F.make_valid_utf8(F.col("chunk").cast("string"))
     pieces = F.filter(F.split(text, LINE_BREAKS), lambda s: s != "")
     lines = data.select(
-        "seq", "ingest_ts", "source_id", "read_id", "name", "labels",
-        F.posexplode(pieces).alias("line_no", "__raw"),
+        "seq", "ingest_ts", *carry, F.posexplode(pieces).alias("line_no", "__raw"),
     )
     head = F.substring_index(F.col("__raw"), " ", 1)
     rest = F.when(
@@ -74,36 +74,47 @@ def parse_chunks(chunks: DataFrame) -> DataFrame:
     ).otherwise(F.lit(""))
     parsed = parse_rfc3339(head)
     return lines.select(
-        "seq", F.col("line_no").cast("int").alias("line_no"), "source_id", "read_id", "name", "labels",
+        "seq", F.col("line_no").cast("int").alias("line_no"), *carry,
         F.when(parsed.isNotNull(), rest).otherwise(F.col("__raw")).alias("line"),
         F.lit(False).alias("eos"),
         F.coalesce(parsed, F.col("ingest_ts")).alias("timestamp"),
     )
 
 
-def forward_logs(chunks: DataFrame) -> DataFrame:
-    """Raw output reads -> log events, with one end-of-stream marker per clean read."""
-    keep = kept_reads(chunks)
-    rows = chunks.join(keep, ["source_id", "read_id"], "left_semi")
-    lines = parse_chunks(rows)
-    markers = rows.where(F.col("outcome") == "eof").select(
-        "seq", F.lit(0).alias("line_no"), "source_id", "read_id", "name", "labels",
+def end_markers(eof_rows: DataFrame, carry=("source_id", "read_id", "name", "labels")) -> DataFrame:
+    """One end-of-stream event per clean end of a read, at the outcome row's arrival."""
+    return eof_rows.select(
+        "seq", F.lit(0).alias("line_no"), *carry,
         F.lit("").alias("line"), F.lit(True).alias("eos"), F.col("ingest_ts").alias("timestamp"),
     )
-    events = lines.unionByName(markers)
+
+
+def attribute_chunks(chunks: DataFrame) -> DataFrame:
+    """Add ``job_id`` / ``job_type`` to raw reads from the source name and labels."""
     keys = [DOCKER_TYPE_LABEL, K8S_TYPE_LABEL]
+    return chunks.withColumn("job_id", job_id_of(F.col("name"))).withColumn(
+        "job_type", job_type_of(F.col("name"), F.col("labels"), keys)
+    )
+
+
+def as_log_events(events: DataFrame) -> DataFrame:
+    """Final log-event columns of parsed lines and markers."""
     return events.select(
-        "seq", "line_no", "source_id", "read_id",
-        job_id_of(F.col("name")).alias("job_id"),
-        job_type_of(F.col("name"), F.col("labels"), keys).alias("job_type"),
-        F.col("name").alias("container_name"),
-        "line",
-        F.lit("").alias("stream"),
-        "eos",
-        "timestamp",
+        "seq", "line_no", "source_id", "read_id", "job_id", "job_type",
+        F.col("name").alias("container_name"), "line", F.lit("").alias("stream"), "eos", "timestamp",
     )
 
 
+def forward_logs(chunks: DataFrame) -> DataFrame:
+    """Raw output reads -> log events, with one end-of-stream marker per clean read."""
+    keep = kept_reads(chunks)
+    rows = attribute_chunks(chunks.join(keep, ["source_id", "read_id"], "left_semi"))
+    carry = ("source_id", "read_id", "name", "job_id", "job_type")
+    lines = parse_chunks(rows, carry)
+    markers = end_markers(rows.where(F.col("outcome") == "eof"), carry)
+    return as_log_events(lines.unionByName(markers))
+
+
 def with_log_ids(logs: DataFrame) -> DataFrame:
     """Replace empty ``event_id`` values by the log content id; flag them as ``minted``."""
     minted = log_content_id(
