@@ -65,3 +65,17 @@ def assert_same(df, sql: str, folder: str, cols=None):
         f"{sum(missing.values())} missing, {sum(extra.values())} extra; "
         f"missing sample {list(missing)[:3]}; extra sample {list(extra)[:3]}"
     )
+
+
+def make(spark, table: str, rows: list[dict]):
+    """A DataFrame of ``table``'s schema from partial rows (missing columns are null)."""
+    from jobtrail.sources.tables import SCHEMAS
+
+    schema = spark.createDataFrame([], SCHEMAS[table]).schema
+    names = [f.name for f in schema.fields]
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
+
+
+def ts(text: str) -> dt.datetime:
+    """A UTC timestamp literal for hand-made rows (naive, read in the UTC session)."""
+    return dt.datetime.fromisoformat(text)
