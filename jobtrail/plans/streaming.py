@@ -86,3 +86,13 @@ def streaming_live_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
         _src(spark, data_dir, "status_events"), _src(spark, data_dir, "log_events"), subs, run, f"{run}/_checkpoint"
     ).awaitTermination()
     return spark.read.parquet(f"{run}/rows").select("subscriber_id", "kind", "seq", "job_id", "event_id")
+
+
+def streaming_workflow_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workflows advanced live from submissions, statuses, step results and log ends."""
+    run = new_run_dir(spark, "workflow_tracker")
+    jobs.workflow_tracker(
+        _src(spark, data_dir, "submissions"), _src(spark, data_dir, "status_events"),
+        _src(spark, data_dir, "step_results"), _src(spark, data_dir, "log_events"), run, f"{run}/_checkpoint",
+    ).awaitTermination()
+    return spark.read.parquet(f"{run}/rows")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobtrail.sources.tables import SCHEMAS
 
@@ -30,15 +29,31 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     return reader.parquet(source)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch under ``batch_id=<n>``, replacing any earlier attempt.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
 
-    A batch replayed after a restart overwrites its own folder, so the sink
-    holds each batch exactly once.
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
+    """Write one micro-batch to ``<path>/batch_id=<n>``, once.
+
+    A batch replayed after a restart finds its committed folder (``_SUCCESS``)
+    and is skipped, so the sink holds each batch exactly once. Nothing is ever
+    overwritten: leftovers of an interrupted commit make the write fail loudly
+    instead of being merged. Returns whether this call wrote the batch.
     """
-    out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("batch_id", *partition_by).parquet(path)
+    target = f"{path}/batch_id={batch_id}"
+    spark = df.sparkSession
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        return False
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    return True
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

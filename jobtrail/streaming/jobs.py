@@ -22,7 +22,7 @@ from jobtrail.operators.replay import live_events, subscription_kinds
 from jobtrail.operators.status import JOB_STATUS_COLUMNS, confirm_terminals, drop_confirmations, with_status_ids
 from jobtrail.sources.entries import dead_letters, entry_reasons
 from jobtrail.streaming.common import read_batches, use_rocksdb_state, write_batch
-from jobtrail.streaming.processors import ContainerLifecycle, FirstArrival, JobWatch, ReadTracker
+from jobtrail.streaming.processors import ContainerLifecycle, FirstArrival, JobWatch, ReadTracker, WorkflowTracker
 
 STATUS_ROW = [
     "seq", "job_id", "job_type", "status", "image", "cmd", "message", "exit_code", "source", "event_id", "timestamp",
@@ -289,3 +289,46 @@ def _start(writer, checkpoint: str, trigger):
         writer = writer.trigger(**trigger)
     return writer.start()
 
+
+
+# --- workflow tracker --------------------------------------------------------------------
+
+TRACKER_SCHEMA = (
+    "job_id string, position long, current_step string, current_step_status string, workflow_status string, "
+    "error string, trigger_seq long, timestamp timestamp"
+)
+
+
+def workflow_tracker(submissions: DataFrame, status: DataFrame, step_results: DataFrame, logs: DataFrame,
+                     out_dir: str, checkpoint: str, requires_copy_job=None, requires_upload_job=None,
+                     trigger=None):
+    """Advance every workflow live; completion fires on event-time timers after cleanup.
+
+    The four sources are merged per job in arrival order; their micro-batches
+    must cover the same arrival-time ranges (as when they land together).
+    """
+    def shape(df, kind, step, status_col, error, event_ts):
+        return df.select(
+            F.lit(kind).alias("kind"), "job_id", step.alias("step"), status_col.alias("status"),
+            error.alias("error"), "seq", "ingest_ts", event_ts.alias("event_ts"),
+        ).withWatermark("ingest_ts", "0 seconds")
+
+    none = F.lit(None).cast("string")
+    valid = submissions.where(F.col("image").isNotNull() & F.col("entrypoint").isNotNull())
+    merged = (
+        shape(valid, "sub", none, none, none, F.lit(None).cast("timestamp"))
+        .unionByName(shape(status, "status", F.col("job_type"), F.col("status"), none, F.col("timestamp")))
+        .unionByName(shape(step_results, "result", F.col("step"), F.col("status"), F.col("error"),
+                           F.lit(None).cast("timestamp")))
+        .unionByName(shape(logs.where(F.col("eos")), "flush", F.col("job_type"), none, none,
+                           F.lit(None).cast("timestamp")))
+    )
+    use_rocksdb_state(submissions.sparkSession)
+    out = merged.groupBy("job_id").transformWithStateInPandas(
+        WorkflowTracker(requires_copy_job is not False, requires_upload_job is not False),
+        outputStructType=TRACKER_SCHEMA,
+        outputMode="Append",
+        timeMode="EventTime",
+    )
+    writer = out.writeStream.format("parquet").option("path", f"{out_dir}/rows").outputMode("append")
+    return _start(writer, checkpoint, trigger)

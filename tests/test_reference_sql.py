@@ -39,6 +39,16 @@ QUERIES = {
     "stream_backlog_report": entries.stream_backlog_report,
     "retain_newest_entries": entries.retain_newest_entries,
     "route_events": replay.route_events,
+    "classify_log_severity": logs.classify_log_severity,
+    "severity_counts_by_job": logs.severity_counts_by_job,
+    "search_log_terms": logs.search_log_terms,
+    "search_log_phrase": logs.search_log_phrase,
+    "k8s_job_statuses": runtime.k8s_job_statuses,
+    "status_changes": runtime.status_changes,
+    "attach_exit_codes": runtime.attach_exit_codes,
+    "pod_failures": runtime.pod_failures,
+    "image_pull_failures": runtime.image_pull_failures,
+    "docker_snapshot_reconcile": runtime.docker_snapshot_reconcile,
 }
 
 
