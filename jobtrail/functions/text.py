@@ -39,36 +39,44 @@ SEVERITY_RULES = [
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
 
-def parse_rfc3339(text: Column) -> Column:
-    """Parse an RFC 3339 date-time, cut (not rounded) to microseconds; null if invalid."""
-    date = F.regexp_extract(text, RFC3339_PATTERN, 1)
-    clock = F.regexp_extract(text, RFC3339_PATTERN, 2)
-    fraction = F.rpad(F.substring(F.regexp_extract(text, RFC3339_PATTERN, 3), 1, 6), 6, "0")
-    offset = F.regexp_extract(text, RFC3339_PATTERN, 4)
-    offset = F.when(F.upper(offset) == "Z", F.lit("+00:00")).otherwise(offset)
-    normal = F.concat(date, F.lit(" "), clock, F.lit("."), fraction, offset)
-    parsed = F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
-    return F.when(text.rlike(RFC3339_PATTERN), parsed)
-
-
-def parse_iso8601(text: Column) -> Column:
-    """Parse an ISO 8601 date-time to a UTC timestamp cut to microseconds; null if invalid."""
+def _normalised(text: Column, pattern: str, date: int, clock: int, seconds: int | None, fraction: int,
+                offset: int) -> Column:
+    """Rebuild a matched date-time as ``yyyy-MM-dd HH:mm:ss.ffffff+hh:mm`` and parse it."""
 
     def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO8601_PATTERN, i)
+        return F.regexp_extract(text, pattern, i)
 
-    seconds = F.when(part(3) == "", F.lit(":00")).otherwise(part(3))
-    fraction = F.rpad(F.substring(part(4), 1, 6), 6, "0")
-    off = part(5)
+    secs = F.lit("") if seconds is None else F.when(part(seconds) == "", F.lit(":00")).otherwise(part(seconds))
+    frac = F.rpad(F.substring(part(fraction), 1, 6), 6, "0")
+    off = part(offset)
     digits = F.regexp_replace(off, ":", "")
-    offset = (
+    zone = (
         F.when((off == "") | (F.upper(off) == "Z"), F.lit("+00:00"))
         .when(F.length(digits) == 3, F.concat(digits, F.lit(":00")))
         .otherwise(F.concat(F.substring(digits, 1, 3), F.lit(":"), F.substring(digits, 4, 2)))
     )
-    normal = F.concat(part(1), F.lit(" "), part(2), seconds, F.lit("."), fraction, offset)
-    parsed = F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
-    return F.when(text.rlike(ISO8601_PATTERN), parsed)
+    normal = F.concat(part(date), F.lit(" "), part(clock), secs, F.lit("."), frac, zone)
+    return F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
+
+
+def parse_rfc3339(text: Column) -> Column:
+    """Parse an RFC 3339 date-time, cut (not rounded) to microseconds; null if invalid.
+
+    The common forms go through Spark's own timestamp cast (which truncates
+    extra fraction digits); only matched text the cast rejects is rebuilt
+    field by field.
+    """
+    slow = _normalised(text, RFC3339_PATTERN, 1, 2, None, 3, 4)
+    return F.when(text.rlike(RFC3339_PATTERN), F.coalesce(text.try_cast("timestamp"), slow))
+
+
+def parse_iso8601(text: Column) -> Column:
+    """Parse an ISO 8601 date-time to a UTC timestamp cut to microseconds; null if invalid.
+
+    Text without an offset is UTC. Fast path and fallback as in ``parse_rfc3339``.
+    """
+    slow = _normalised(text, ISO8601_PATTERN, 1, 2, 3, 4, 5)
+    return F.when(text.rlike(ISO8601_PATTERN), F.coalesce(text.try_cast("timestamp"), slow))
 
 
 def severity(line: Column) -> Column:

@@ -49,6 +49,14 @@ QUERIES = {
     "pod_failures": runtime.pod_failures,
     "image_pull_failures": runtime.image_pull_failures,
     "docker_snapshot_reconcile": runtime.docker_snapshot_reconcile,
+    "workflow_transitions": workflow.workflow_transitions,
+    "cleanup_readiness": workflow.cleanup_readiness,
+    "workflow_state": workflow.workflow_state,
+    "step_progress": workflow.step_progress,
+    "daily_workflow_summary": workflow.daily_workflow_summary,
+    "workflow_event_log": workflow.workflow_event_log,
+    "workflow_history": workflow.workflow_history,
+    "verdict_causes": workflow.verdict_causes,
 }
 
 
