@@ -57,7 +57,7 @@ def ids_frame(spark, values, column: str = "job_id") -> DataFrame:
 
 def number_within(
     df: DataFrame, key: str, order: str, tiebreak: Sequence[str] = (), out: str = "position",
-    buckets: int = 1024,
+    buckets: int = 1024, bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows 1, 2, ... per ``key`` in ``(order, *tiebreak)`` order, skew-safe.
 
@@ -65,9 +65,11 @@ def number_within(
     numeric ``order`` column is cut into ``buckets`` equal ranges; rows are
     numbered within ``(key, bucket)`` (a hot key spreads over many tasks), and
     each bucket is shifted by the row counts of the key's earlier buckets,
-    summed over a small table of per-bucket counts.
+    summed over a small table of per-bucket counts. ``bounds`` (any DataFrame
+    with the ``order`` column covering ``df``'s values) lets a caller take the
+    range from a cheaper source than ``df`` itself.
     """
-    bounds = df.select(F.min(order).alias("lo"), F.max(order).alias("hi"))
+    bounds = (df if bounds is None else bounds).select(F.min(order).alias("lo"), F.max(order).alias("hi"))
     lo = bounds.select("lo").scalar()
     hi = bounds.select("hi").scalar()
     width = F.greatest((hi - lo) / F.lit(buckets), F.lit(1.0))

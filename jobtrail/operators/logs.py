@@ -239,17 +239,22 @@ def volume_by_step(logs: DataFrame) -> DataFrame:
 def top_noisy_jobs(logs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` jobs with the most stored lines and their share of all lines.
 
-    Counts are a partial aggregate; the top-k is a bounded ordered take; the
-    grand total is a scalar subquery, so nothing is cross-joined.
+    Counts are a partial aggregate; the top k is a bounded ordered take whose
+    k rows are ranked by sorting one array of k entries; the grand total is a
+    scalar subquery, so nothing is cross-joined and no window runs unpartitioned.
     """
     rows = stored_lines(logs)
     per_job = rows.groupBy("job_id").agg(F.count("*").alias("lines"))
     total = rows.select(F.count("*")).scalar()
     top = per_job.orderBy(F.col("lines").desc(), F.col("job_id").asc()).limit(k)
-    w = Window.orderBy(F.col("lines").desc(), F.col("job_id").asc())
-    return top.select(
-        F.row_number().over(w).alias("rank"), "job_id", "lines",
-        (F.col("lines") / total).alias("share"),
+    ranked = top.agg(
+        F.array_sort(F.collect_list(F.struct((-F.col("lines")).alias("neg"), "job_id", "lines"))).alias("__top")
+    ).select(F.posexplode("__top").alias("__i", "__r"))
+    return ranked.select(
+        (F.col("__i") + 1).cast("int").alias("rank"),
+        F.col("__r.job_id").alias("job_id"),
+        F.col("__r.lines").alias("lines"),
+        (F.col("__r.lines") / total).alias("share"),
     )
 
 

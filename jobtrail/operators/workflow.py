@@ -19,7 +19,7 @@ from jobtrail.functions.vocab import (
 )
 from jobtrail.operators.common import first_per_key, seconds_between, to_ts
 from jobtrail.operators.status import current_rows
-from jobtrail.session import ensure_checkpoint_dir
+from jobtrail.session import materialize
 
 RUNNING = "running"
 FAILED = "failed"
@@ -156,10 +156,9 @@ def workflow_transitions(regs: DataFrame, status: DataFrame, step_results: DataF
     per job to the candidate rows of its current step and keeps the earliest.
     The candidates are filtered to terminal rows before any shuffle, shuffled
     once by job and kept for the four rounds; each round's moves (at most one
-    row per job) are checkpointed to the shared folder so the plan does not
-    nest round inside round.
+    row per job) are written to the shared folder and read back, so the plan
+    does not nest round inside round and lineage stays short.
     """
-    ensure_checkpoint_dir(regs.sparkSession)
     cand = (
         _candidates(status, step_results)
         .repartition("job_id")
@@ -203,10 +202,11 @@ def workflow_transitions(regs: DataFrame, status: DataFrame, step_results: DataF
             F.col("c.origin").alias("origin"),
         )
         move = first_per_key(hits, ["job_id"], [F.col("ingest_ts"), F.col("seq"), F.col("origin")])
-        move = (
-            move.withColumn("__err_row", F.col("error").isNotNull().cast("int"))
-            .withColumn("__next", _next_step(F.col("step"), F.col("status"), F.col("upload_required")))
-            .checkpoint(eager=True)
+        move = materialize(
+            move.withColumn("__err_row", F.col("error").isNotNull().cast("int")).withColumn(
+                "__next", _next_step(F.col("step"), F.col("status"), F.col("upload_required"))
+            ),
+            "workflow_moves",
         )
         error_rows = move.where(F.col("__err_row") == 1).select(
             "job_id",

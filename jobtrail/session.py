@@ -71,3 +71,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     path = f"{shared_dir(spark)}/jobtrail/checkpoints"
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir()
+
+
+def materialize(df, name: str):
+    """Write ``df`` to a fresh folder below the shared folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads the files instead of recomputing
+    the plan) with a single job, where an eager ``checkpoint()`` would compute
+    the plan twice.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

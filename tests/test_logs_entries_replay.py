@@ -12,6 +12,7 @@ from jobtrail.sources import entries as en
 from tests.helpers import data_dir, make, ts
 
 
+# All rows below are made up for the tests: invented log text, corrupted bytes and payloads.
 def chunk(seq, read_id, data=None, outcome=None, source="p1", name="j1-upload"):
     return {"seq": seq, "ingest_ts": ts(f"2026-03-02 00:00:{seq:02d}"), "source_id": source, "name": name,
             "labels": {"jobhub.io/job-type": "copy"}, "read_id": read_id, "chunk": data, "outcome": outcome}

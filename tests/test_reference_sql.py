@@ -57,6 +57,13 @@ QUERIES = {
     "workflow_event_log": workflow.workflow_event_log,
     "workflow_history": workflow.workflow_history,
     "verdict_causes": workflow.verdict_causes,
+    "decode_status_entries": entries.decode_status_entries,
+    "decode_log_entries": entries.decode_log_entries,
+    "decode_workflow_entries": entries.decode_workflow_entries,
+    "quarantine_entries": entries.quarantine_entries,
+    "docker_status_forwarding": runtime.docker_status_forwarding,
+    "lookup_workflows": workflow.lookup_workflows,
+    "job_timeline": replay.job_timeline,
 }
 
 

@@ -9,6 +9,7 @@ from tests.helpers import make, ts
 ROLE = {"io.jobhub.role": "jobstep"}
 
 
+# All events below are made up for the tests (invented containers, Jobs and pods).
 def dev(seq, action, cid="c1", name="j1-copy", code=None, nano=1_700_000_000_000_000_000 + 1, **extra):
     attrs = dict(ROLE, name=name, image="img:1", **extra)
     if code is not None:

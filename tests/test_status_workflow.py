@@ -9,6 +9,7 @@ from tests.helpers import make, ts
 T0 = "2026-03-02 00:00:"
 
 
+# All events below are made up for the tests (invented jobs and submissions).
 def ev(seq, job, step, status, at, arrived=None, event_id=""):
     return {"seq": seq, "ingest_ts": ts(arrived or at), "event_id": event_id, "job_id": job, "job_type": step,
             "status": status, "image": "img", "cmd": "", "message": "", "timestamp": ts(at), "source": "docker"}

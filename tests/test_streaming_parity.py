@@ -140,3 +140,20 @@ def test_batch_sink_parity(spark, tmp_path, which):
         same(jobs.stored_lines_table(spark, out), want, jobs.LINE_COLUMNS + ["day"])
         same(jobs.ledger_table(spark, out), lg.flush_ledger(logs, read_table(spark, d, "step_results")),
              ["job_id", "job_type", "flushed_at"])
+
+
+def test_workflow_tracker_moves_match_batch_transitions(spark, tmp_path):
+    from jobtrail.plans.workflow import WorkflowRun
+
+    tmp = str(tmp_path)
+    d = data_dir("sf0.01")
+    out = os.path.join(tmp, "out")
+    src = {n: stream_table(spark, f"{d}/{n}.parquet", n) for n in ("submissions", "status_events", "step_results", "log_events")}
+    jobs.workflow_tracker(src["submissions"], src["status_events"], src["step_results"], src["log_events"],
+                          out, os.path.join(tmp, "ck")).awaitTermination()
+    live = spark.read.parquet(f"{out}/rows").where(F.col("current_step") != "completed")
+    batch = WorkflowRun(spark, d, None).transitions()
+    cols = ["job_id", "position", "current_step", "current_step_status", "error", "trigger_seq"]
+    same(live.withColumn("position", F.col("position").cast("int")), batch, cols)
+    done = spark.read.parquet(f"{out}/rows").where(F.col("current_step") == "completed")
+    assert done.count() > 0
