@@ -15,16 +15,11 @@ from jobtrail.functions.identity import job_id_of, job_type_of
 from jobtrail.functions.ids import keep_or_mint, log_content_id
 from jobtrail.functions.text import LINE_BREAKS, parse_rfc3339, severity, tokens
 from jobtrail.functions.vocab import DOCKER_TYPE_LABEL, K8S_TYPE_LABEL, TERMINAL
-from jobtrail.operators.common import first_per_key, seconds_between, to_ts, top_per_key
+from jobtrail.operators.common import first_per_key, to_ts, top_per_key
 from jobtrail.operators.status import current_rows
 
 STEP_KEY = ["job_id", "job_type"]
 
-LOG_EVENT_COLUMNS = [
-    "seq", "line_no", "source_id", "read_id", "job_id", "job_type", "container_name", "line",
-    "stream", "eos", "timestamp",
-]
-
 
 def stored_lines(logs: DataFrame) -> DataFrame:
     """Log lines that are stored: every row without the end-of-stream flag."""
@@ -286,7 +281,3 @@ def steps_missing_logs(status: DataFrame, logs: DataFrame, step_results: DataFra
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
     )
 
-
-def step_age(as_of, column: str) -> F.Column:
-    """Seconds between ``as_of`` and a timestamp column."""
-    return seconds_between(to_ts(as_of), F.col(column))

@@ -120,3 +120,13 @@ def retain_newest(entries: DataFrame, limits: dict | None = None, grid_points: i
     band_kept = ranked.where(F.col("__rank") <= F.col("__limit") - F.coalesce(F.col("__above"), F.lit(0)))
     cols = [c for c in entries.columns]
     return keep_all.select(*cols).unionByName(above.select(*cols)).unionByName(band_kept.select(*cols))
+
+
+def retry_entries(triaged: DataFrame) -> DataFrame:
+    """Entries labelled ``retry`` in the shape of stream entries, ready to decode again."""
+    return triaged.where(F.col("state") == "retry").select(
+        F.col("origin_stream").alias("stream"),
+        F.col("origin_id").alias("entry_id"),
+        "data",
+        F.col("last_attempt").alias("ingest_ts"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrail.functions.ids import keep_or_mint, status_content_id
-from jobtrail.functions.vocab import CONFIRMED_PREFIX, NOT_STARTED, STARTED, TERMINAL
+from jobtrail.functions.vocab import CONFIRMED_PREFIX, NOT_STARTED, OK, STARTED, TERMINAL
 from jobtrail.operators.common import first_per_key, seconds_between, to_ts
 
 STEP_KEY = ["job_id", "job_type"]
@@ -232,3 +232,17 @@ def redelivery_report(status: DataFrame, logs: DataFrame) -> DataFrame:
         )
 
     return per_kind(status, "status").unionByName(per_kind(logs, "logs"))
+
+
+def failure_rate_by_image(status: DataFrame) -> DataFrame:
+    """Per (image, job_type): finished steps and the share that ended in error or undefined.
+
+    Spots broken images: the current row of every finished step is counted
+    once, in one partial aggregate.
+    """
+    finished = current_rows(status).where(F.col("status").isin(*TERMINAL))
+    bad = F.col("status") != OK
+    return finished.groupBy("image", "job_type").agg(
+        F.count("*").alias("finished"),
+        F.sum(bad.cast("bigint")).alias("failed"),
+    ).withColumn("failure_rate", F.col("failed") / F.col("finished"))

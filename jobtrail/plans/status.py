@@ -116,3 +116,8 @@ def status_history(spark: SparkSession, data_dir: str, jobs=None) -> DataFrame:
         "job_id", F.col("position").cast("int").alias("position"), "job_type", "status", "image",
         "cmd", "message", "exit_code", "updated_at",
     )
+
+
+def step_failure_rate_by_image(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished steps per image and step type, and the share that failed."""
+    return st.failure_rate_by_image(Tables(spark, data_dir).status_events)

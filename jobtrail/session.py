@@ -62,17 +62,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/jobtrail/{name}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write below the shared folder; return it."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    path = f"{shared_dir(spark)}/jobtrail/checkpoints"
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir()
-
-
 def materialize(df, name: str):
     """Write ``df`` to a fresh folder below the shared folder and read it back.
 

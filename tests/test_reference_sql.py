@@ -64,6 +64,7 @@ QUERIES = {
     "docker_status_forwarding": runtime.docker_status_forwarding,
     "lookup_workflows": workflow.lookup_workflows,
     "job_timeline": replay.job_timeline,
+    "step_failure_rate_by_image": status.step_failure_rate_by_image,
 }
 
 
