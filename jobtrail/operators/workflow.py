@@ -9,7 +9,6 @@ results move them on, and cleanup completes them once their logs are drained.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +18,6 @@ from jobtrail.functions.vocab import (
 )
 from jobtrail.operators.common import first_per_key, seconds_between, to_ts
 from jobtrail.operators.status import current_rows
-from jobtrail.session import materialize
 
 RUNNING = "running"
 FAILED = "failed"
@@ -99,6 +97,27 @@ def registrations(plans: DataFrame) -> DataFrame:
     )
 
 
+def registered_jobs(submissions: DataFrame, requires_copy_job=None, requires_upload_job=None) -> DataFrame:
+    """The registrations straight from submissions: the first valid one per job.
+
+    One partial aggregate (``min_by`` on ``seq``); equal to
+    ``registrations(plan_submissions(...))`` without labelling every row.
+    """
+    steps = required_steps(requires_copy_job, requires_upload_job)
+    valid = submissions.where(F.col("image").isNotNull() & F.col("entrypoint").isNotNull())
+    firsts = valid.groupBy("job_id").agg(
+        F.min("seq").alias("registered_seq"), F.min_by("ingest_ts", "seq").alias("registered_at")
+    )
+    return firsts.select(
+        "job_id",
+        "registered_at",
+        "registered_seq",
+        F.lit(steps[0]).alias("first_step"),
+        F.lit("upload" in steps).alias("upload_required"),
+        F.array(*[F.lit(s) for s in steps]).alias("required_steps"),
+    )
+
+
 def _candidates(status: DataFrame, step_results: DataFrame) -> DataFrame:
     """Rows that can move a workflow: terminal status events and step results.
 
@@ -143,6 +162,18 @@ TRANSITION_COLUMNS = [
 ]
 
 
+def _move(position, step, step_status, error, seq, ts) -> F.Column:
+    return F.struct(
+        position.cast("int").alias("position"),
+        step.alias("current_step"),
+        step_status.alias("current_step_status"),
+        F.lit(RUNNING).alias("workflow_status"),
+        error.cast("string").alias("error"),
+        seq.alias("trigger_seq"),
+        ts.alias("timestamp"),
+    )
+
+
 def workflow_transitions(regs: DataFrame, status: DataFrame, step_results: DataFrame) -> DataFrame:
     """Every recorded workflow move, numbered per job from 1.
 
@@ -152,30 +183,16 @@ def workflow_transitions(regs: DataFrame, status: DataFrame, step_results: DataF
     error)``. Each move emits ``(next step, started, running)``.
 
     A job makes at most four moves, so the fold is four rounds of "first
-    counting row after the previous move": each round joins one frontier row
-    per job to the candidate rows of its current step and keeps the earliest.
-    The candidates are filtered to terminal rows before any shuffle, shuffled
-    once by job and kept for the four rounds; each round's moves (at most one
-    row per job) are written to the shared folder and read back, so the plan
-    does not nest round inside round and lineage stays short.
+    counting row after the previous move". Each job's frontier row carries
+    its current step, the arrival position of its last move and the moves
+    emitted so far (at most nine). Every round left-joins the frontier to the
+    candidate rows (terminal rows only, filtered before any shuffle) on
+    ``job_id`` alone -- the step match is a range condition, so Spark keeps the
+    job partitioning -- and keeps the earliest match per job. After the first
+    shuffle all rounds run in the same stage: the candidates' shuffle is
+    reused and the frontier never moves again.
     """
-    cand = (
-        _candidates(status, step_results)
-        .repartition("job_id")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-        .alias("c")
-    )
-    first = regs.select(
-        "job_id",
-        F.lit(1).alias("position"),
-        F.col("first_step").alias("current_step"),
-        F.lit(STARTED).alias("current_step_status"),
-        F.lit(RUNNING).alias("workflow_status"),
-        F.lit(None).cast("string").alias("error"),
-        F.col("registered_seq").alias("trigger_seq"),
-        F.col("registered_at").alias("timestamp"),
-    )
-    emitted = [first]
+    cand = _candidates(status, step_results).alias("c")
     frontier = regs.select(
         "job_id",
         F.col("first_step").alias("step"),
@@ -183,78 +200,62 @@ def workflow_transitions(regs: DataFrame, status: DataFrame, step_results: DataF
         F.col("registered_seq").alias("after_seq"),
         F.lit(2).alias("next_position"),
         "upload_required",
+        F.lit(True).alias("active"),
+        F.array(
+            _move(F.lit(1), F.col("first_step"), F.lit(STARTED), F.lit(None), F.col("registered_seq"),
+                  F.col("registered_at"))
+        ).alias("moves"),
     )
     for _ in range(len(STEPS)):
         f = frontier.alias("f")
         later = (F.col("c.ingest_ts") > F.col("f.after_ts")) | (
             (F.col("c.ingest_ts") == F.col("f.after_ts")) & (F.col("c.seq") > F.col("f.after_seq"))
         )
-        cond = (F.col("c.job_id") == F.col("f.job_id")) & (F.col("c.step") == F.col("f.step")) & later
-        hits = f.join(cand, cond, "inner").select(
-            F.col("f.job_id").alias("job_id"),
-            F.col("f.step").alias("step"),
-            "f.next_position",
-            "f.upload_required",
-            F.col("c.status").alias("status"),
-            F.col("c.error").alias("error"),
-            F.col("c.seq").alias("seq"),
-            F.col("c.ingest_ts").alias("ingest_ts"),
-            F.col("c.origin").alias("origin"),
-        )
-        move = first_per_key(hits, ["job_id"], [F.col("ingest_ts"), F.col("seq"), F.col("origin")])
-        move = materialize(
-            move.withColumn("__err_row", F.col("error").isNotNull().cast("int")).withColumn(
-                "__next", _next_step(F.col("step"), F.col("status"), F.col("upload_required"))
-            ),
-            "workflow_moves",
-        )
-        error_rows = move.where(F.col("__err_row") == 1).select(
-            "job_id",
-            F.col("next_position").alias("position"),
-            F.col("step").alias("current_step"),
-            F.lit(ERR).alias("current_step_status"),
-            F.lit(RUNNING).alias("workflow_status"),
-            "error",
-            F.col("seq").alias("trigger_seq"),
-            F.col("ingest_ts").alias("timestamp"),
-        )
-        move_rows = move.select(
-            "job_id",
-            (F.col("next_position") + F.col("__err_row")).alias("position"),
-            F.col("__next").alias("current_step"),
-            F.lit(STARTED).alias("current_step_status"),
-            F.lit(RUNNING).alias("workflow_status"),
-            F.lit(None).cast("string").alias("error"),
-            F.col("seq").alias("trigger_seq"),
-            F.col("ingest_ts").alias("timestamp"),
+        same_step = (F.col("c.step") >= F.col("f.step")) & (F.col("c.step") <= F.col("f.step"))
+        cond = (F.col("c.job_id") == F.col("f.job_id")) & F.col("f.active") & same_step & later
+        joined = f.join(cand, cond, "left").select(
+            "f.*",
+            F.col("c.status").alias("c_status"),
+            F.col("c.error").alias("c_error"),
+            F.col("c.seq").alias("c_seq"),
+            F.col("c.ingest_ts").alias("c_ts"),
+            F.col("c.origin").alias("c_origin"),
         )
-        emitted += [error_rows, move_rows]
-        frontier = move.where(F.col("__next") != "cleanup").select(
+        pick = first_per_key(joined, ["job_id"], [F.col("c_ts"), F.col("c_seq"), F.col("c_origin")])
+        hit = F.col("c_seq").isNotNull()
+        err = hit & F.col("c_error").isNotNull()
+        nxt = _next_step(F.col("step"), F.col("c_status"), F.col("upload_required"))
+        error_move = _move(F.col("next_position"), F.col("step"), F.lit(ERR), F.col("c_error"), F.col("c_seq"),
+                           F.col("c_ts"))
+        step_move = _move(F.col("next_position") + err.cast("int"), nxt, F.lit(STARTED), F.lit(None),
+                          F.col("c_seq"), F.col("c_ts"))
+        emitted = F.when(err, F.array(error_move, step_move)).otherwise(F.array(step_move))
+        frontier = pick.select(
             "job_id",
-            F.col("__next").alias("step"),
-            F.col("ingest_ts").alias("after_ts"),
-            F.col("seq").alias("after_seq"),
-            (F.col("next_position") + F.col("__err_row") + 1).alias("next_position"),
+            F.when(hit, nxt).otherwise(F.col("step")).alias("step"),
+            F.when(hit, F.col("c_ts")).otherwise(F.col("after_ts")).alias("after_ts"),
+            F.when(hit, F.col("c_seq")).otherwise(F.col("after_seq")).alias("after_seq"),
+            (F.col("next_position") + F.when(hit, 1 + err.cast("int")).otherwise(0)).alias("next_position"),
             "upload_required",
+            (hit & (nxt != "cleanup")).alias("active"),
+            F.when(hit, F.concat(F.col("moves"), emitted)).otherwise(F.col("moves")).alias("moves"),
         )
-    out = emitted[0]
-    for part in emitted[1:]:
-        out = out.unionByName(part)
-    # Every round is materialised, so the output no longer reads the candidates.
-    cand.unpersist()
-    return out.select(*TRANSITION_COLUMNS)
+    return frontier.select("job_id", F.explode("moves").alias("m")).select("job_id", "m.*").select(
+        *TRANSITION_COLUMNS
+    )
 
 
-def step_status_columns(status: DataFrame) -> DataFrame:
+def step_status_columns(status: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Current status of each container step per job, one column per step."""
-    current = current_rows(status)
+    current = current_rows(status) if current is None else current
     return current.groupBy("job_id").agg(
         *[F.max(F.when(F.col("job_type") == s, F.col("status"))).alias(f"{s}_status") for s in STEPS]
     )
 
 
 def workflow_verdicts(
-    regs: DataFrame, status: DataFrame, requires_copy_job=None, requires_upload_job=None
+    regs: DataFrame, status: DataFrame, requires_copy_job=None, requires_upload_job=None,
+    current: DataFrame | None = None,
 ) -> DataFrame:
     """Final verdict per registered job from the newest status of each required step.
 
@@ -263,7 +264,7 @@ def workflow_verdicts(
     the plugin's status.
     """
     steps = required_steps(requires_copy_job, requires_upload_job)
-    joined = regs.select("job_id").join(step_status_columns(status), "job_id", "left")
+    joined = regs.select("job_id").join(step_status_columns(status, current), "job_id", "left")
     bad = F.lit(False)
     for s in steps:
         col = F.col(f"{s}_status")
@@ -313,6 +314,7 @@ def cleanup_readiness(
     flush_ttl_seconds: float = 3600.0,
     quiet_seconds: float = 10.0,
     force_after_seconds: float = 60.0,
+    current: DataFrame | None = None,
 ) -> DataFrame:
     """Per job in cleanup: which steps still wait, and whether it is ready or forced.
 
@@ -325,9 +327,8 @@ def cleanup_readiness(
     in_cleanup = last_transitions(transitions).where(F.col("current_step") == "cleanup").select(
         "job_id", F.col("timestamp").alias("cleanup_started")
     )
-    steps = current_rows(status).select(
-        "job_id", "job_type", "status", F.col("timestamp").alias("updated_at")
-    )
+    current = current_rows(status) if current is None else current
+    steps = current.select("job_id", "job_type", "status", F.col("timestamp").alias("updated_at"))
     steps = steps.join(in_cleanup.select("job_id"), "job_id", "left_semi")
     steps = steps.join(ledger.select("job_id", "job_type", "flushed_at"), ["job_id", "job_type"], "left")
     flushed = F.coalesce(seconds_between(as_of_ts, F.col("flushed_at")) < flush_ttl_seconds, F.lit(False))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from jobtrail.operators import workflow as wf
 from jobtrail.operators.common import as_of_filter, ids_frame
 from jobtrail.operators.logs import flush_ledger
+from jobtrail.operators.status import current_rows
+from jobtrail.session import materialize
 from jobtrail.sources.tables import Tables
 
 DEFAULT_AS_OF = "2026-03-29T00:00:00Z"
@@ -42,29 +44,48 @@ class WorkflowRun:
         self.default_auid = default_auid
 
         self._transitions = None
+        self._current = None
+        self._regs = None
 
     def plans(self) -> DataFrame:
         return wf.plan_submissions(self.submissions, *self.flags, default_auid=self.default_auid)
 
     def registrations(self) -> DataFrame:
-        return wf.registrations(self.plans())
-
-    def transitions(self) -> DataFrame:
-        # Built once per run: the fold materialises its rounds.
+        if self._regs is None:
+            self._regs = wf.registered_jobs(self.submissions, *self.flags)
+        return self._regs
+
+    def current(self) -> DataFrame:
+        """Current status row of every step, written once and shared by its readers."""
+        if self._current is None:
+            self._current = materialize(current_rows(self.status), "current_status")
+        return self._current
+
+    def transitions(self, shared: bool = True) -> DataFrame:
+        """The fold's moves; with ``shared`` written once to the shared folder.
+
+        Cleanup readiness, state, final events and the history all read the
+        moves, so the fold runs once per run instead of once per reader.
+        """
+        if not shared:
+            return wf.workflow_transitions(self.registrations(), self.status, self.step_results)
         if self._transitions is None:
-            self._transitions = wf.workflow_transitions(
-                self.registrations(), self.status, self.step_results
+            self._transitions = materialize(
+                wf.workflow_transitions(self.registrations(), self.status, self.step_results),
+                "workflow_transitions",
             )
         return self._transitions
 
     def verdicts(self) -> DataFrame:
-        return wf.workflow_verdicts(self.registrations(), self.status, *self.flags)
+        return wf.workflow_verdicts(self.registrations(), self.status, *self.flags, current=self.current())
 
     def ledger(self) -> DataFrame:
         return flush_ledger(self.logs, self.step_results)
 
     def readiness(self) -> DataFrame:
-        return wf.cleanup_readiness(self.transitions(), self.status, self.ledger(), self.as_of)
+        return wf.cleanup_readiness(
+            self.transitions(), self.status, self.ledger(), self.as_of, current=self.current()
+        )
 
     def state(self) -> DataFrame:
         return wf.workflow_state(
@@ -105,7 +126,7 @@ def verdict_causes(spark: SparkSession, data_dir: str, requires_copy_job=None, r
 
 def workflow_transitions(spark: SparkSession, data_dir: str, requires_copy_job=None, requires_upload_job=None) -> DataFrame:
     """Every job's recorded path through its steps, numbered per job."""
-    return WorkflowRun(spark, data_dir, None, requires_copy_job, requires_upload_job).transitions()
+    return WorkflowRun(spark, data_dir, None, requires_copy_job, requires_upload_job).transitions(shared=False)
 
 
 def cleanup_readiness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, **flags) -> DataFrame:
