@@ -84,12 +84,25 @@ def read_stream_after(entries: DataFrame, kind: str, after_seq: int | None = Non
     return rows
 
 
-def _field_checks(v: Column, f: Field) -> tuple[Column, Column]:
-    """(valid, value) of one field of a parsed payload."""
-    raw = F.variant_get(v, f"$.{f.name}", "variant")
-    jtype = F.schema_of_variant(raw)
-    present = raw.isNotNull()
-    as_string = F.try_variant_get(v, f"$.{f.name}", "string")
+def _extract(v: Column, fields: list[Field]) -> list[Column]:
+    """Per field: its JSON type and its raw values, each looked up once."""
+    cols = []
+    for f in fields:
+        path = f"$.{f.name}"
+        cols.append(F.schema_of_variant(F.variant_get(v, path, "variant")).alias(f"__t_{f.name}"))
+        cols.append(F.try_variant_get(v, path, "string").alias(f"__s_{f.name}"))
+        if f.kind == "int":
+            cols.append(F.try_variant_get(v, path, "double").alias(f"__d_{f.name}"))
+        if f.kind == "bool":
+            cols.append(F.try_variant_get(v, path, "boolean").alias(f"__b_{f.name}"))
+    return cols
+
+
+def _field_checks(f: Field) -> tuple[Column, Column]:
+    """(valid, value) of one field, from the columns made by ``_extract``."""
+    jtype = F.col(f"__t_{f.name}")
+    as_string = F.col(f"__s_{f.name}")
+    present = jtype.isNotNull()
     if f.kind == "string":
         ok = jtype == "STRING"
         value = as_string
@@ -98,9 +111,9 @@ def _field_checks(v: Column, f: Field) -> tuple[Column, Column]:
         value = F.when(jtype == "STRING", as_string)
     elif f.kind == "bool":
         ok = jtype == "BOOLEAN"
-        value = F.try_variant_get(v, f"$.{f.name}", "boolean")
+        value = F.col(f"__b_{f.name}")
     elif f.kind == "int":
-        as_double = F.try_variant_get(v, f"$.{f.name}", "double")
+        as_double = F.col(f"__d_{f.name}")
         integral = as_double.isNotNull() & (as_double == F.floor(as_double))
         number = jtype.isin("BIGINT", "DOUBLE") | jtype.startswith("DECIMAL")
         text = (jtype == "STRING") & as_string.rlike(_INT_TEXT)
@@ -126,26 +139,30 @@ def _parsed(data: Column) -> Column:
     return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
 
 
-def _judge(v: Column, data: Column, kind: str) -> tuple[Column, list]:
-    """(reason, [(field, value)]) of a parsed payload of one stream kind."""
+def _judged(entries: DataFrame, kind: str) -> tuple[DataFrame, list]:
+    """Entries of one kind with ``reason`` and the extracted field columns; plus (field, value) pairs."""
     fields = FIELDS[kind]
-    checks = [_field_checks(v, f) for f in fields]
-    valid = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    rows = entries.where(F.col("stream").startswith(f"{kind}:")).withColumn("__v", _parsed(F.col("data")))
+    rows = rows.select(
+        "*", F.coalesce(F.schema_of_variant("__v").startswith("OBJECT<"), F.lit(False)).alias("__object"),
+        *_extract(F.col("__v"), fields),
+    ).drop("__v")
+    checks = [_field_checks(f) for f in fields]
+    valid = F.col("__object")
     for ok, _ in checks:
         valid = valid & ok
-    reason = F.when(data.isNull(), F.lit(MISSING)).when(~valid, F.lit(INVALID))
-    return reason, [(f, value) for f, (_, value) in zip(fields, checks)]
+    reason = F.when(F.col("data").isNull(), F.lit(MISSING)).when(~valid, F.lit(INVALID))
+    return rows.withColumn("reason", reason), [(f, value) for f, (_, value) in zip(fields, checks)]
 
 
 def decode_entries(entries: DataFrame, kind: str) -> DataFrame:
     """Typed records of one stream kind, with a ``reason`` for missing or invalid payloads.
 
     Valid rows take defaults for absent fields (the timestamp defaults to the
-    arrival time); invalid rows have null in every typed column.
+    arrival time); invalid rows have null in every typed column. Each field's
+    JSON type and raw value are looked up once, then validated.
     """
-    rows = entries.where(F.col("stream").startswith(f"{kind}:")).withColumn("__v", _parsed(F.col("data")))
-    reason, values = _judge(F.col("__v"), F.col("data"), kind)
-    rows = rows.withColumn("reason", reason)
+    rows, values = _judged(entries, kind)
     out = [F.col("seq"), F.col("entry_id"), F.col("reason")]
     for f, value in values:
         if f.kind == "timestamp":
@@ -160,17 +177,17 @@ def decode_entries(entries: DataFrame, kind: str) -> DataFrame:
 
 
 def entry_reasons(entries: DataFrame, kinds: tuple[str, ...] = ("status", "logs")) -> DataFrame:
-    """Entries of the judged kinds with their ``reason`` (null when good), in one pass."""
-    judged = F.lit(False)
-    for kind in kinds:
-        judged = judged | F.col("stream").startswith(f"{kind}:")
-    rows = entries.where(judged).withColumn("__v", _parsed(F.col("data")))
-    reason = None
+    """Entries of the judged kinds with their ``reason`` (null when good).
+
+    Each kind is judged on its own filtered scan with only its own field
+    checks; the disjoint parts are unioned.
+    """
+    out = None
     for kind in kinds:
-        r, _ = _judge(F.col("__v"), F.col("data"), kind)
-        hit = F.col("stream").startswith(f"{kind}:")
-        reason = F.when(hit, r) if reason is None else reason.when(hit, r)
-    return rows.withColumn("reason", reason).drop("__v")
+        rows, _ = _judged(entries, kind)
+        part = rows.select(*entries.columns, "reason")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def dead_letters(judged: DataFrame) -> DataFrame:
