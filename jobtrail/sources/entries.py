@@ -190,9 +190,27 @@ def entry_reasons(entries: DataFrame, kinds: tuple[str, ...] = ("status", "logs"
     return out
 
 
+def keep_rows(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows where ``cond`` holds, selected without a filter predicate.
+
+    ``reason`` stands for a large validation expression. As a filter, Catalyst
+    pushes it below the projection and expands its constraints, which can
+    exhaust the optimizer once the result is combined further (``exceptAll``,
+    unions). Selecting through a zero-or-one element ``explode`` keeps the
+    expression in a projection, where it is evaluated once per row.
+    """
+    marker = F.when(cond, F.array(F.lit(1))).otherwise(F.array().cast("array<int>"))
+    return df.withColumn("__keep", F.explode(marker)).drop("__keep")
+
+
+def good_entries(judged: DataFrame) -> DataFrame:
+    """Judged entries that decoded cleanly, without the reason column."""
+    return keep_rows(judged, F.col("reason").isNull()).drop("reason")
+
+
 def dead_letters(judged: DataFrame) -> DataFrame:
     """Dead-letter rows of judged entries: raw bytes (empty when absent), reason, origin."""
-    return judged.where(F.col("reason").isNotNull()).select(
+    return keep_rows(judged, F.col("reason").isNotNull()).select(
         F.col("entry_id").alias("origin_id"),
         F.col("stream").alias("origin_stream"),
         F.coalesce(F.col("data"), F.lit(bytearray()).cast("binary")).alias("data"),
@@ -204,5 +222,4 @@ def dead_letters(judged: DataFrame) -> DataFrame:
 def quarantine(entries: DataFrame, kinds: tuple[str, ...] = ("status", "logs")) -> tuple[DataFrame, DataFrame]:
     """Split judged entries into (good, dead letters); together they are exactly the judged rows."""
     judged = entry_reasons(entries, kinds)
-    good = judged.where(F.col("reason").isNull()).drop("reason")
-    return good, dead_letters(judged)
+    return good_entries(judged), dead_letters(judged)

@@ -20,7 +20,7 @@ from jobtrail.operators import logs as lg
 from jobtrail.operators.common import first_per_key
 from jobtrail.operators.replay import live_events, subscription_kinds
 from jobtrail.operators.status import JOB_STATUS_COLUMNS, confirm_terminals, drop_confirmations, with_status_ids
-from jobtrail.sources.entries import dead_letters, entry_reasons
+from jobtrail.sources.entries import dead_letters, entry_reasons, good_entries
 from jobtrail.streaming.common import read_batches, use_rocksdb_state, write_batch
 from jobtrail.streaming.processors import ContainerLifecycle, FirstArrival, JobWatch, ReadTracker, WorkflowTracker
 
@@ -258,7 +258,7 @@ def quarantine(entries: DataFrame, out_dir: str, checkpoint: str, trigger=None):
 
     def sink(df: DataFrame, batch_id: int) -> None:
         judged = entry_reasons(df).persist()
-        write_batch(judged.where(F.col("reason").isNull()).drop("reason"), f"{out_dir}/good", batch_id)
+        write_batch(good_entries(judged), f"{out_dir}/good", batch_id)
         write_batch(dead_letters(judged), f"{out_dir}/dead", batch_id)
         judged.unpersist()
 
