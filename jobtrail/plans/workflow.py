@@ -76,8 +76,9 @@ class WorkflowRun:
             )
         return self._transitions
 
-    def verdicts(self) -> DataFrame:
-        return wf.workflow_verdicts(self.registrations(), self.status, *self.flags, current=self.current())
+    def verdicts(self, shared: bool = False) -> DataFrame:
+        current = self.current() if shared else None
+        return wf.workflow_verdicts(self.registrations(), self.status, *self.flags, current=current)
 
     def ledger(self) -> DataFrame:
         return flush_ledger(self.logs, self.step_results)
@@ -89,7 +90,7 @@ class WorkflowRun:
 
     def state(self) -> DataFrame:
         return wf.workflow_state(
-            self.registrations(), self.transitions(), self.readiness(), self.verdicts(), self.as_of
+            self.registrations(), self.transitions(), self.readiness(), self.verdicts(shared=True), self.as_of
         )
 
     def event_log(self, existing: DataFrame | None = None) -> DataFrame:
