@@ -65,6 +65,7 @@ QUERIES = {
     "lookup_workflows": workflow.lookup_workflows,
     "job_timeline": replay.job_timeline,
     "step_failure_rate_by_image": status.step_failure_rate_by_image,
+    "stage_funnel": workflow.stage_funnel,
 }
 
 
