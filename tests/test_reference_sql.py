@@ -66,6 +66,7 @@ QUERIES = {
     "job_timeline": replay.job_timeline,
     "step_failure_rate_by_image": status.step_failure_rate_by_image,
     "stage_funnel": workflow.stage_funnel,
+    "replay_then_live": replay.replay_then_live,
 }
 
 
