@@ -67,6 +67,7 @@ QUERIES = {
     "step_failure_rate_by_image": status.step_failure_rate_by_image,
     "stage_funnel": workflow.stage_funnel,
     "replay_then_live": replay.replay_then_live,
+    "merge_pod_failures": runtime.merge_pod_failures,
 }
 
 
