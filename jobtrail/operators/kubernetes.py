@@ -170,11 +170,12 @@ def merge_pod_failures(rows: DataFrame, failures: DataFrame) -> DataFrame:
         "seq", "ingest_ts", "type", "job_name", "job_id", "job_type", "status", "timestamp",
         F.lit("").alias("message"),
         (F.col("exit_code") if "exit_code" in rows.columns else F.lit(None).cast("int")).alias("exit_code"),
-        F.lit("job").alias("origin"),
+        "image", "cmd", F.lit("job").alias("origin"),
     )
     pods = failures.select(
         "seq", F.col("timestamp").alias("ingest_ts"), F.lit("POD").alias("type"), "job_name",
-        "job_id", "job_type", "status", "timestamp", "message", "exit_code", F.lit("pod").alias("origin"),
+        "job_id", "job_type", "status", "timestamp", "message", "exit_code", "image", "cmd",
+        F.lit("pod").alias("origin"),
     )
     both = jobs.unionByName(pods)
     order = [F.col("ingest_ts"), F.col("seq"), F.col("origin")]
@@ -203,7 +204,7 @@ def merge_pod_failures(rows: DataFrame, failures: DataFrame) -> DataFrame:
     return out.select(
         "seq", "origin", "job_name", "job_id", "job_type", "status",
         F.when(F.col("origin") == "job", F.col("__last")).alias("previous_status"),
-        "message", "exit_code", "timestamp",
+        "message", "exit_code", "timestamp", "image", "cmd",
     )
 
 

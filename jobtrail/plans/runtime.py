@@ -69,7 +69,8 @@ def merge_pod_failures(spark: SparkSession, data_dir: str, namespace: str = "def
     """Job change stream with at most one pod failure per Job lifetime."""
     t = Tables(spark, data_dir)
     jobs = k8s.job_rows(t.k8s_jobs, namespace, include_deleted=True)
-    return k8s.merge_pod_failures(jobs, k8s.pod_failures(t.k8s_pods))
+    merged = k8s.merge_pod_failures(jobs, k8s.pod_failures(t.k8s_pods))
+    return merged.drop("image", "cmd")
 
 
 def k8s_status_forwarding(spark: SparkSession, data_dir: str, namespace: str = "default") -> DataFrame:
@@ -77,21 +78,10 @@ def k8s_status_forwarding(spark: SparkSession, data_dir: str, namespace: str = "
     failure per Job lifetime, as deduplicated status events with content ids."""
     t = Tables(spark, data_dir)
     jobs = k8s.attach_exit_codes(k8s.job_rows(t.k8s_jobs, namespace, include_deleted=True), t.k8s_pods)
-    failures = k8s.pod_failures(t.k8s_pods)
-    merged = k8s.merge_pod_failures(jobs, failures)
-    image_cmd = jobs.select("seq", "image", "cmd")
-    pods = failures.select("seq", F.col("image").alias("pod_image"))
-    rows = (
-        merged.join(image_cmd.withColumn("origin", F.lit("job")), ["seq", "origin"], "left")
-        .join(pods.withColumn("origin", F.lit("pod")), ["seq", "origin"], "left")
-        .withColumn("image", F.coalesce("image", "pod_image", F.lit("")))
-        .withColumn("cmd", F.coalesce("cmd", F.lit("")))
-        .withColumn(
-            "event_id",
-            status_content_id(F.col("job_id"), F.col("job_type"), F.col("status"), F.col("timestamp")),
-        )
-        .withColumn("source", F.lit("kubernetes"))
-    )
+    merged = k8s.merge_pod_failures(jobs, k8s.pod_failures(t.k8s_pods))
+    rows = merged.withColumn(
+        "event_id", status_content_id(F.col("job_id"), F.col("job_type"), F.col("status"), F.col("timestamp"))
+    ).withColumn("source", F.lit("kubernetes"))
     return first_per_key(rows, ["event_id"], [F.col("seq"), F.col("origin")]).select(
         "event_id", "seq", "origin", "job_id", "job_type", "status", "previous_status", "image", "cmd",
         "message", "exit_code", "timestamp", "source",
