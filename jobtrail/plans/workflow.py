@@ -16,6 +16,7 @@ from jobtrail.operators.common import as_of_filter, ids_frame
 from jobtrail.operators.logs import flush_ledger
 from jobtrail.operators.status import current_rows
 from jobtrail.session import materialize
+from jobtrail.sources.sinks import append_workflow_history
 from jobtrail.sources.tables import Tables
 
 DEFAULT_AS_OF = "2026-03-29T00:00:00Z"
@@ -203,3 +204,23 @@ def workflow_orchestration(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
         ).alias("path"),
     )
     return run.state().join(paths, "job_id", "left")
+
+
+def publish_workflow(
+    spark: SparkSession, data_dir: str, out_dir: str, as_of=DEFAULT_AS_OF, history_exists: bool = False, **flags
+) -> dict[str, str]:
+    """Write the outputs of a workflow run below ``out_dir``; returns their paths.
+
+    * ``state``: the workflow table as of ``as_of`` (a new version, one row per job);
+    * ``ledger``: the flush ledger without the rows of jobs that completed, whose flags are spent;
+    * ``history``: workflow events appended once by id (only new ids are added when
+      ``history_exists``).
+    """
+    run = WorkflowRun(spark, data_dir, as_of, **flags)
+    state = materialize(run.state(), "workflow_state")
+    paths = {k: f"{out_dir.rstrip('/')}/{k}" for k in ("state", "ledger", "history")}
+    state.write.mode("errorifexists").parquet(paths["state"])
+    completed = state.where(F.col("current_step") == "completed").select("job_id")
+    run.ledger().join(completed, "job_id", "left_anti").write.mode("errorifexists").parquet(paths["ledger"])
+    append_workflow_history(spark, run.event_log(), paths["history"], history_exists)
+    return paths

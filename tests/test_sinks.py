@@ -45,3 +45,23 @@ def test_log_store_and_expiry(spark, tmp_path):
     assert not os.path.exists(str(tmp_path / "empty"))
     kept = sinks.expire_log_store(spark, lines_path, str(tmp_path / "kept"), "2026-06-15T00:00:00Z", 90)
     assert kept.count() == lg.expire_logs(logs, "2026-06-15T00:00:00Z", 90).count()
+
+
+def test_publish_workflow_is_idempotent(spark, tmp_path):
+    from jobtrail.plans import workflow
+
+    d = data_dir("sf0.01")
+    first = workflow.publish_workflow(spark, d, str(tmp_path / "v1"))
+    history = spark.read.parquet(first["history"])
+    assert history.count() == workflow.workflow_event_log(spark, d).count()
+    state = spark.read.parquet(first["state"])
+    done = state.where("current_step = 'completed'").select("job_id")
+    ledger = spark.read.parquet(first["ledger"])
+    assert ledger.join(done, "job_id").count() == 0
+    # Publishing again into the same history appends nothing new.
+    again = workflow.publish_workflow(spark, d, str(tmp_path / "v2"), history_exists=False)
+    from jobtrail.sources.sinks import append_workflow_history
+
+    added = append_workflow_history(spark, spark.read.parquet(again["history"]), first["history"], True)
+    assert added.count() == 0
+    assert spark.read.parquet(first["history"]).count() == history.count()
