@@ -84,9 +84,11 @@ class WorkflowRun:
     def ledger(self) -> DataFrame:
         return flush_ledger(self.logs, self.step_results)
 
-    def readiness(self) -> DataFrame:
+    def readiness(self, shared: bool = True) -> DataFrame:
+        """Cleanup readiness; ``shared=False`` when it is the only reader of the moves."""
+        current = self.current() if shared else None
         return wf.cleanup_readiness(
-            self.transitions(), self.status, self.ledger(), self.as_of, current=self.current()
+            self.transitions(shared), self.status, self.ledger(), self.as_of, current=current
         )
 
     def state(self) -> DataFrame:
@@ -133,7 +135,7 @@ def workflow_transitions(spark: SparkSession, data_dir: str, requires_copy_job=N
 
 def cleanup_readiness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, **flags) -> DataFrame:
     """For each job in cleanup at ``as_of``: steps still waited on, ready, forced."""
-    return WorkflowRun(spark, data_dir, as_of, **flags).readiness()
+    return WorkflowRun(spark, data_dir, as_of, **flags).readiness(shared=False)
 
 
 def workflow_state(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, **flags) -> DataFrame:
@@ -175,7 +177,7 @@ def step_progress(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, **fla
 
 def stage_funnel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, **flags) -> DataFrame:
     """Registered jobs reaching each stage, copy to completed."""
-    transitions = WorkflowRun(spark, data_dir, None, **flags).transitions()
+    transitions = WorkflowRun(spark, data_dir, None, **flags).transitions(shared=False)
     state = WorkflowRun(spark, data_dir, as_of, **flags).state()
     return wf.stage_funnel(spark, transitions, state)
 
