@@ -2,7 +2,7 @@
 
 import pytest
 
-from jobtrail.plans import entries, logs, reference_sql, replay, runtime, status, workflow
+from jobtrail.plans import entries, logs, reference_sql, replay, runtime, status, streaming, workflow
 from tests.helpers import assert_same
 
 QUERIES = {
@@ -68,6 +68,13 @@ QUERIES = {
     "stage_funnel": workflow.stage_funnel,
     "replay_then_live": replay.replay_then_live,
     "merge_pod_failures": runtime.merge_pod_failures,
+    "streaming_status_upsert": streaming.streaming_status_upsert,
+    "streaming_log_store": streaming.streaming_log_store,
+    "streaming_docker_forwarding": streaming.streaming_docker_forwarding,
+    "streaming_quarantine": streaming.streaming_quarantine,
+    "streaming_live_fanout": streaming.streaming_live_fanout,
+    "streaming_pod_failure_watch": streaming.streaming_pod_failure_watch,
+    "streaming_status_dedup": streaming.streaming_status_dedup,
 }
 
 
