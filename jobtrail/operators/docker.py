@@ -20,7 +20,7 @@ from jobtrail.functions.vocab import (
     DOCKER_ACTIONS, DOCKER_ROLE_LABEL, DOCKER_TYPE_LABEL, ERR, NOT_STARTED, OK, ROLE_VALUE,
     STARTED, TERMINAL, UNDEFINED,
 )
-from jobtrail.operators.common import first_per_key
+from jobtrail.operators.common import first_per_key, previous_within
 
 NEVER = "0001-01-01T00:00:00Z"
 
@@ -57,8 +57,9 @@ def docker_event_statuses(events: DataFrame) -> DataFrame:
     """Managed container events -> status rows (before enrichment and dedup).
 
     Copies stored twice (same ``seq``) count once. The destroy rule needs the
-    previous row of the same container, read with ``lag`` over the container's
-    events in ``seq`` order; a container's lifecycle is a handful of events.
+    previous row of the same container in ``seq`` order, read with the
+    skew-safe ``previous_within`` so even a very busy container is spread over
+    many tasks.
     """
     attrs = F.col("Actor.Attributes")
     rows = select_managed(events).select(
@@ -69,10 +70,8 @@ def docker_event_statuses(events: DataFrame) -> DataFrame:
         F.try_element_at(attrs, F.lit("exitCode")).alias("exit_raw"),
         attrs.alias("labels"),
     )
-    by_seq = Window.partitionBy("container_id").orderBy("seq")
-    rows = rows.withColumn("__prev_seq", F.lag("seq").over(by_seq)).where(
-        F.col("__prev_seq").isNull() | (F.col("__prev_seq") != F.col("seq"))
-    )
+    # Copies stored twice are one row; a partial aggregate drops them before any shuffle.
+    rows = rows.dropDuplicates(["container_id", "seq"])
     base = (
         F.when(F.col("Action") == "create", F.lit(NOT_STARTED))
         .when(F.col("Action") == "start", F.lit(STARTED))
@@ -80,9 +79,9 @@ def docker_event_statuses(events: DataFrame) -> DataFrame:
               F.when(F.col("exit_raw").try_cast("int") == 0, F.lit(OK)).otherwise(F.lit(ERR)))
         .when(F.col("Action").isin("kill", "oom"), F.lit(ERR))
     )
-    rows = rows.withColumn("__base", base)
-    prev_action = F.lag("Action").over(by_seq)
-    prev_status = F.lag("__base").over(by_seq)
+    rows = previous_within(rows.withColumn("__base", base), "container_id", "seq", ["Action", "__base"])
+    prev_action = F.col("prev_Action")
+    prev_status = F.col("prev___base")
     vanished = prev_action.isNull() | (prev_action == "destroy") | ~prev_status.isin(*TERMINAL)
     rows = rows.withColumn(
         "status",

@@ -115,3 +115,16 @@ def test_replay_then_live_drops_seen_ids(spark):
     )
     got = sorted((r.phase, r.position, r.event_id) for r in replay_then_live(history, live).collect())
     assert got == [("history", 1, "a"), ("live", 1, "b"), ("live", 2, ""), ("live", 3, "")]
+
+
+def test_previous_within_matches_lag(spark):
+    from jobtrail.operators.common import previous_within
+
+    logs = spark.read.parquet(f"{data_dir('sf0.01')}/log_events.parquet").dropDuplicates(["seq"]).select(
+        "job_id", "seq", "line")
+    got = previous_within(logs, "job_id", "seq", ["line", "seq"], buckets=5)
+    w = Window.partitionBy("job_id").orderBy("seq")
+    want = logs.withColumn("prev_line", F.lag("line").over(w)).withColumn("prev_seq", F.lag("seq").over(w))
+    cols = ["job_id", "seq", "prev_line", "prev_seq"]
+    assert got.select(cols).exceptAll(want.select(cols)).count() == 0
+    assert want.select(cols).exceptAll(got.select(cols)).count() == 0
