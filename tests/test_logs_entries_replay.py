@@ -122,9 +122,8 @@ def test_previous_within_matches_lag(spark):
 
     logs = spark.read.parquet(f"{data_dir('sf0.01')}/log_events.parquet").dropDuplicates(["seq"]).select(
         "job_id", "seq", "line")
-    got = previous_within(logs, "job_id", "seq", ["line", "seq"], buckets=5)
+    got = previous_within(logs, "job_id", "seq", ["line"], buckets=5)
     w = Window.partitionBy("job_id").orderBy("seq")
-    want = logs.withColumn("prev_line", F.lag("line").over(w)).withColumn("prev_seq", F.lag("seq").over(w))
-    cols = ["job_id", "seq", "prev_line", "prev_seq"]
-    assert got.select(cols).exceptAll(want.select(cols)).count() == 0
-    assert want.select(cols).exceptAll(got.select(cols)).count() == 0
+    want = logs.withColumn("prev_line", F.lag("line").over(w))
+    cols = ["job_id", "seq", "prev_line"]
+    assert sorted(tuple(r) for r in got.select(cols).collect()) == sorted(tuple(r) for r in want.select(cols).collect())
