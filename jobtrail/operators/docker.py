@@ -10,7 +10,7 @@ when a container's status drifts from its previous snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions.identity import job_id_of, job_type_of
@@ -164,6 +164,6 @@ def snapshot_statuses(snapshots: DataFrame) -> DataFrame:
 def reconcile_snapshots(snapshots: DataFrame) -> DataFrame:
     """Snapshots whose status differs from the container's previous snapshot (first always)."""
     rows = snapshot_statuses(snapshots)
-    prev = F.lag("status").over(Window.partitionBy("container_id").orderBy("seq"))
-    rows = rows.withColumn("__prev", prev)
-    return rows.where(F.col("__prev").isNull() | (F.col("__prev") != F.col("status"))).drop("__prev")
+    rows = previous_within(rows, "container_id", "seq", ["status"])
+    changed = F.col("prev_status").isNull() | (F.col("prev_status") != F.col("status"))
+    return rows.where(changed).drop("prev_status")

@@ -17,6 +17,7 @@ from jobtrail.functions.vocab import (
     DOCKER_TYPE_LABEL, ERR, K8S_ROLE_LABEL, K8S_TYPE_LABEL, OK, POD_FAILURE_REASONS, ROLE_VALUE,
     STARTED, TERMINAL, UNDEFINED,
 )
+from jobtrail.operators.common import previous_within
 
 TYPE_LABELS = [DOCKER_TYPE_LABEL, K8S_TYPE_LABEL]
 
@@ -144,12 +145,12 @@ def status_changes(rows: DataFrame) -> DataFrame:
     """Job rows emitted only on a change of status per Job name, with ``previous_status``.
 
     ``LISTED`` (a start-up listing) always emits; ``DELETED`` emits nothing and
-    clears the Job's memory. Every other row compares with the row before it.
+    clears the Job's memory. Every other row compares with the row before it,
+    read with the skew-safe bucketed lag.
     """
-    by_seq = Window.partitionBy("job_name").orderBy("seq")
-    prev_type = F.lag("type").over(by_seq)
-    last = F.when(prev_type == "DELETED", F.lit(None)).otherwise(F.lag("status").over(by_seq))
-    rows = rows.withColumn("previous_status", last)
+    rows = previous_within(rows, "job_name", "seq", ["type", "status"])
+    last = F.when(F.col("prev_type") == "DELETED", F.lit(None)).otherwise(F.col("prev_status"))
+    rows = rows.withColumn("previous_status", last).drop("prev_type", "prev_status")
     emit = (F.col("type") == "LISTED") | (
         F.col("type").isin("ADDED", "MODIFIED")
         & (F.col("previous_status").isNull() | (F.col("previous_status") != F.col("status")))
