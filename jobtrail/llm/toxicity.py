@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from jobtrail.llm.hashing import find_words, split_closing_marks, stem_hashes, text_bytes, text_slices
 from jobtrail.llm.tables import read_table
 
-STEMS = (3, 4, 5, 6, 7, 8)
+STEMS = (5, 6, 7, 8)
 HELD_OUT_FOLD = 2
 
 
@@ -111,11 +111,29 @@ def train(
 ) -> np.ndarray:
     """Weights of a linear classifier (the last is the bias) of least non-negative risk.
 
-    The loss is logistic and the steps are those of Adam. A penalty on absolute
-    weights, larger for fewer examples, keeps words out whose share among the
-    examples may be chance.
+    A penalty on absolute weights, larger for fewer examples, first keeps out words
+    whose share among the examples may be chance. It also shrinks the others, so
+    those above a fiftieth of the largest weight are fitted again with a tenth of it.
     """
     penalty = prior / np.sqrt(len(positive.sizes))
+    first = np.abs(fit(positive, unlabelled, prior, n_features, penalty, steps, rate)[:-1])
+    chosen = np.flatnonzero(first > 0.02 * first.max(initial=0))
+    weights = np.zeros(n_features + 1)
+    weights[[*chosen, -1]] = fit(
+        positive.within(chosen), unlabelled.within(chosen), prior, len(chosen), penalty / 10, steps, rate)
+    # The bias is set last, so that the mean estimate for unlabelled text is the class prior.
+    scores, low, high = unlabelled.scores(weights), -30.0, 30.0
+    for _ in range(40):
+        shift = (low + high) / 2
+        low, high = (low, shift) if sigmoid(scores + shift).mean() > prior else (shift, high)
+    weights[-1] += low
+    return weights
+
+
+def fit(
+    positive: Examples, unlabelled: Examples, prior: float, n_features: int, penalty: float, steps: int, rate: float
+) -> np.ndarray:
+    """Minimises the non-negative risk of the logistic loss by Adam's steps, with a penalty on absolute weights."""
     weights = np.zeros(n_features + 1)
     weights[-1] = np.log(prior / (1 - prior))
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
