@@ -135,6 +135,14 @@ def mix_sources(
     )
 
 
+def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The documents as training takes them: repeated, left out or cut, in order of position."""
+    mixed = mix_sources(docs, text_col=text_col, **options).where("mix_position is not null")
+    words = F.slice(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0)), 1, F.col("mix_words").cast("int"))
+    cut = F.when(F.col("mix_words") < F.col("mix_size"), F.array_join(words, " ")).otherwise(F.col(text_col))
+    return mixed.withColumn(text_col, cut).select(docs.columns)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of all documents, one row per document with what it gives."""
     mixed = mix_sources(read_table(spark, data_dir, "documents"))
