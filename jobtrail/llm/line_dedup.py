@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.llm.tables import id_order, read_table, row_key
+from jobtrail.session import materialize
 
 BLANKS = " \t\n\x0b\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -45,7 +46,8 @@ def drop_repeated_lines(
         "__id", "__row", "__at",
         F.xxhash64("__key").alias("__h1"), F.xxhash64(F.lit(1), "__key").alias("__h2"),
     )
-    held = lines.groupBy("__h1", "__h2", "__id", "__row").agg(F.collect_list("__at").alias("__ats"))
+    # Written once, as both the counts and the join below read it.
+    held = materialize(lines.groupBy("__h1", "__h2", "__id", "__row").agg(F.collect_list("__at").alias("__ats")), "lines")
     repeated = (
         held.groupBy("__h1", "__h2")
         .agg(F.count_distinct("__id").alias("__docs"), F.min("__id").alias("__keeper"))
