@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtrail.llm.hashing import find_words, split_closing_marks, text_bytes, text_slices, word_hashes
-from jobtrail.llm.tables import id_order, read_table
+from jobtrail.llm.tables import NO_ID, id_order, read_table
 from jobtrail.session import materialize, new_run_dir
 
 SKIPPABLE, SEEK_TABLE = 0x184D2A50, 0x184D2A5E
@@ -111,11 +111,12 @@ def tokenize(
     docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool, width: int = 4,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """Rows (doc_id, n_tokens, tokens) with the ids as little-endian integers of ``width`` bytes.
+    """Rows (doc_id, n_tokens, tokens) in ascending doc_id order, null last.
 
-    Special tokens are not added; ``end_id`` closes every document. A null text
-    is an empty one. ``by_word`` is quicker and right for tokenizers that drop
-    white space.
+    The ids are little-endian integers of ``width`` bytes. Special tokens are not
+    added; ``end_id`` closes every document. A null text is an empty one.
+    ``by_word`` is quicker and right for tokenizers that drop white space. Texts are
+    sorted before they are encoded, as finding the ranges reads the rows once more.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,8 +133,9 @@ def tokenize(
                 yield pa.record_batch(
                     [batch.column(0)[low:high], pa.array(counts + 1, pa.int64()), packed], names=["doc_id", "n_tokens", "tokens"])
 
-    columns = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    return columns.mapInArrow(encode, "doc_id bigint, n_tokens bigint, tokens binary")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), id_order(id_col).alias("order"))
+    ordered = rows.repartitionByRange("order").sortWithinPartitions("order", "text").select("doc_id", "text")
+    return ordered.mapInArrow(encode, "doc_id bigint, n_tokens bigint, tokens binary")
 
 
 def open_folder(url: str) -> tuple[fs.FileSystem, str]:
@@ -211,7 +213,7 @@ class TokenFile:
 
 
 def write_token_files(tokens: DataFrame, folder: str, width: int = 4) -> DataFrame:
-    """Writes rows of ``tokenize`` in ascending doc_id order (null last); one row per file.
+    """Writes the rows of ``tokenize``, a file for each partition; one row per file.
 
     The result is (path, first_id, n_documents, n_tokens, start), where start is
     the number of tokens in the files before it. It is written to the shared
@@ -223,12 +225,12 @@ def write_token_files(tokens: DataFrame, folder: str, width: int = 4) -> DataFra
         name = f"{path}/{uuid.uuid4().hex}.zst"
         stream = writer = first = None
         for batch in batches:
-            for order, doc_id, packed in zip(*(batch.column(k) for k in range(3)), strict=True):
+            for doc_id, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 if writer is None:
                     system.create_dir(path, recursive=True)
-                    stream, first = system.open_output_stream(name, compression=None), order.as_py()
+                    stream, first = system.open_output_stream(name, compression=None), NO_ID if doc_id is None else doc_id
                     writer = TokenFileWriter(stream, width)
-                writer.add(doc_id.as_py(), packed.as_py())
+                writer.add(doc_id, packed.as_py())
         if writer is not None:
             writer.close()
             stream.close()
@@ -237,12 +239,8 @@ def write_token_files(tokens: DataFrame, folder: str, width: int = 4) -> DataFra
                 [[name], pa.array([first]), pa.array([len(writer.documents)]), pa.array(totals)],
                 names=["path", "first_id", "n_documents", "n_tokens"])
 
-    ordered = (
-        tokens.select(id_order("doc_id").alias("order"), "doc_id", "tokens")
-        .repartitionByRange("order").sortWithinPartitions("order", "tokens")
-    )
-    written = materialize(
-        ordered.mapInArrow(write, "path string, first_id bigint, n_documents bigint, n_tokens bigint"), "token-files")
+    written = materialize(tokens.select("doc_id", "tokens").mapInArrow(
+        write, "path string, first_id bigint, n_documents bigint, n_tokens bigint"), "token-files")
     # One row per file, so this window stays small.
     earlier = Window.partitionBy(F.lit(0)).orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)
     return written.withColumn("start", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
