@@ -30,6 +30,8 @@ from jobtrail.llm.tables import NO_ID, id_order, read_table, row_key
 from jobtrail.session import materialize
 
 MAX_COMMON = 200_000
+PROFILE = 128
+PROFILE_SHIFT = np.uint64(57)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -116,37 +118,48 @@ def boundary_size(percent: int, list_length: float) -> int:
 
 
 def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Rows (row, id, n_shingles, class, keys) of documents (row, id, text); equal sets have one class."""
+    """Rows (row, id, n_shingles, class, profile, keys) of documents (row, id, text); equal sets have one class.
+
+    A profile counts a set's shingles by their first bits. Of the copies that a
+    task sees, one has the keys, so a large group of copies isn't looked up whole.
+    """
     common, list_length = common_shingles(docs, width)
     boundary = boundary_size(percent, list_length)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = Order(common)
+        order, seen = Order(common), set()
         for batch in batches:
-            sizes, classes, keys = [], [], []
+            sizes, classes, keys, profiles = [], [], [], []
             for shingles in shingle_sets(batch.column(2), width):
                 sizes.append(len(shingles))
                 places = np.arange(1, len(shingles) + 1, dtype=np.uint64)
                 classes.append(int(mix64(np.array([(shingles * mix64(places)).sum()], np.uint64)).view(np.int64)[0]) if len(shingles) else None)
-                keys.append(keys_of(order.arrange(shingles), percent, boundary).view(np.int64))
+                profiles.append(np.minimum(np.bincount(shingles >> PROFILE_SHIFT, minlength=PROFILE), 65535).astype(np.uint16).tobytes())
+                new = classes[-1] not in seen
+                keys.append(keys_of(order.arrange(shingles), percent, boundary).view(np.int64) if new else np.zeros(0, np.int64))
+                if len(seen) < MAX_COMMON:
+                    seen.add(classes[-1])
             cuts = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             values = np.concatenate([np.zeros(0, np.int64), *keys])
             yield pa.record_batch([
                 batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(cuts), pa.array(values))], names=["row", "id", "n_shingles", "class", "keys"])
+                pa.array(profiles, pa.binary()), pa.ListArray.from_arrays(pa.array(cuts), pa.array(values)),
+            ], names=["row", "id", "n_shingles", "class", "profile", "keys"])
 
-    return docs.mapInArrow(describe, "row bigint, id bigint, n_shingles bigint, class bigint, keys array<bigint>")
+    return docs.mapInArrow(describe, "row bigint, id bigint, n_shingles bigint, class bigint, profile binary, keys array<bigint>")
 
 
-def shared_keys(classes: DataFrame) -> DataFrame:
-    """Rows (key, class, n) for all keys that several classes have."""
+def shared_keys(sets: DataFrame) -> DataFrame:
+    """Rows (key, class, n) for all keys that several classes have, each class once for a key."""
 
     def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by key. The last row of a batch waits for the next batch to tell if it's repeated.
+        # Rows come sorted by key and class. The last row of a batch waits for the next batch to tell if it's repeated.
         held, before = None, None
         for batch in batches:
             table = pa.Table.from_batches([batch] if held is None else [held, batch])
-            keys = table["key"].to_numpy()
+            keys, classes = table["key"].to_numpy(), table["class"].to_numpy()
+            distinct = np.append((keys[1:] != keys[:-1]) | (classes[1:] != classes[:-1]), True)
+            table, keys = table.filter(pa.array(distinct)), keys[distinct]
             same = keys[1:] == keys[:-1]
             repeated = np.append(same, False) | np.insert(same, 0, before is not None and keys[0] == before)
             if len(keys) > 1:
@@ -156,57 +169,69 @@ def shared_keys(classes: DataFrame) -> DataFrame:
         if held is not None and before is not None and held["key"][0].as_py() == before:
             yield held
 
-    rows = classes.select(F.explode("keys").alias("key"), "class", F.col("n_shingles").cast("int").alias("n"))
-    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(keep_repeated, rows.schema)
+    rows = sets.select(F.explode("keys").alias("key"), "class", F.col("n_shingles").cast("int").alias("n"))
+    return rows.repartition("key").sortWithinPartitions("key", "class").mapInArrow(keep_repeated, rows.schema)
 
 
-def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose sets are alike; ``sets`` has (class, packed hashes)."""
+def alike(common: int | np.ndarray, one: int, other: int, percent: int) -> bool | np.ndarray:
+    """Whether ``common`` shingles are at least ``percent`` of all that two sets have."""
+    return 100 * common >= percent * (one + other - common)
 
-    @F.pandas_udf("boolean")
-    def alike(one: pd.Series, other: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(one, other, strict=True):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * common >= percent * (len(x) + len(y) - common))
-        return pd.Series(out, dtype=bool)
 
-    side = lambda name: sets.select(F.col("class").alias(name), F.col("packed").alias(f"set_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(alike("set_a", "set_b")).select("a", "b")
+def verify(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes whose sets are alike.
 
+    Profiles bound what two sets can share, which rules out most pairs that only
+    have a passage in common. The texts of the others are read for their sets.
+    """
 
-def link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Rows (node, component) for the classes that are linked with others."""
-    shared = materialize(shared_keys(classes), "shared-keys")
+    @F.pandas_udf("boolean")
+    def possible(one: pd.Series, other: pd.Series) -> pd.Series:
+        one, other = (np.frombuffer(b"".join(side), np.uint16).reshape(-1, PROFILE).astype(np.int64) for side in (one, other))
+        full = (one.max(axis=1, initial=0) == 65535) | (other.max(axis=1, initial=0) == 65535)
+        return pd.Series(alike(np.minimum(one, other).sum(axis=1), one.sum(axis=1), other.sum(axis=1), percent) | full)
+
+    @F.pandas_udf("boolean")
+    def confirmed(one: pd.Series, other: pd.Series) -> pd.Series:
+        sets = ((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(one, other, strict=True))
+        return pd.Series([alike(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent) for x, y in sets], dtype=bool)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = [shingles.tobytes() for shingles in shingle_sets(batch.column(1), width)]
             yield pa.record_batch([batch.column(0), pa.array(packed, pa.binary())], names=["class", "packed"])
 
-    wanted = shared.select("class").distinct().join(classes.select("class", "row"), "class")
+    side = lambda rows, value, name: rows.select(F.col("class").alias(name), F.col(value).alias(f"{value}_{name}"))
+    pairs = materialize(
+        pairs.join(side(classes, "profile", "a"), "a").join(side(classes, "profile", "b"), "b")
+        .where(possible("profile_a", "profile_b")).select("a", "b"), "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "row"), "class")
     sets = materialize(
-        docs.join(wanted, "row").select("class", "text").dropDuplicates(["class"]).mapInArrow(pack, "class bigint, packed binary"), "sets")
+        docs.join(wanted, "row").dropDuplicates(["row", "class"]).select("class", "text").mapInArrow(pack, "class bigint, packed binary"), "sets")
+    return pairs.join(side(sets, "packed", "a"), "a").join(side(sets, "packed", "b"), "b").where(
+        confirmed("packed_a", "packed_b")).select("a", "b")
+
+
+def link_classes(docs: DataFrame, sets: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Rows (node, component) for the classes that are linked with others."""
+    shared = materialize(shared_keys(sets), "shared-keys")
     fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    member, partner = (shared.select("key", F.col("class").alias(end), F.col("n").alias(f"n_{end}")) for end in "ab")
+    member = shared.select("key", F.col("class").alias("a"), F.col("n").alias("n_a"))
 
     # Each key proposes one of its classes to the others; a class takes the partner that most keys propose.
-    chosen = shared.groupBy("key").agg(F.min_by(F.struct("class", "n"), F.xxhash64("key", "class")).alias("to"))
+    chosen = shared.groupBy("key").agg(F.min_by(F.struct("class", "n"), F.xxhash64("class")).alias("to"))
     proposed = member.join(chosen.select("key", F.col("to.class").alias("b"), F.col("to.n").alias("n_b")), "key").where((F.col("a") != F.col("b")) & fits)
     best = proposed.groupBy("a", "b").count().groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    links = materialize(verify(best, sets, percent), "links")
+    links = materialize(verify(best, docs, classes, width, percent), "links")
     groups = connected_components(links)
 
     # What is still apart is compared in full.
-    label = lambda rows, end: rows.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")), end, "left").withColumn(
-        f"group_{end}", F.coalesce(f"group_{end}", end))
-    labelled = label(member, "a")
-    split = labelled.groupBy("key").agg(F.min("group_a").alias("low"), F.max("group_a").alias("high")).where("low <> high").select("key")
-    labelled = materialize(labelled.join(split, "key"), "split-keys")
+    labelled = member.join(groups.select(F.col("node").alias("a"), F.col("component").alias("group_a")), "a", "left").withColumn(
+        "group_a", F.coalesce("group_a", "a"))
     other = labelled.select("key", F.col("a").alias("b"), F.col("n_a").alias("n_b"), F.col("group_a").alias("group_b"))
     apart = labelled.join(other, "key").where((F.col("group_a") < F.col("group_b")) & fits).select("a", "b").distinct()
-    return connected_components(links.union(verify(apart, sets, percent)))
+    more = materialize(verify(apart, docs, classes, width, percent), "links")
+    return groups if more.isEmpty() else connected_components(links.union(more))
 
 
 def group_similar_documents(
@@ -225,9 +250,9 @@ def group_similar_documents(
         row_key(id_col, text_col).alias("row"), id_order(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sets = materialize(describe_sets(rows, width, percent), "document-sets")
     classes = sets.where("class is not null").groupBy("class").agg(
-        F.min("id").alias("first_id"), F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
+        F.min("id").alias("first_id"), F.min("row").alias("row"), F.first("profile").alias("profile"))
     classes = materialize(classes, "classes")
-    groups = link_classes(rows.select("row", "text"), classes, width, percent)
+    groups = link_classes(rows.select("row", "text"), sets, classes, width, percent)
     named = classes.select("class", "first_id").join(groups.withColumnRenamed("node", "class"), "class")
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = named.join(names, "component").select("class", "component_id")
