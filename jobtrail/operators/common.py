@@ -27,6 +27,11 @@ def top_per_key(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
+def number_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
+    """All rows, numbered from 1 per key by ``order``; for keys that have few rows by nature."""
+    return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+
+
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds with microsecond precision."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

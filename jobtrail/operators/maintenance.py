@@ -123,8 +123,12 @@ def retain_newest(entries: DataFrame, limits: dict | None = None, grid_points: i
 
 
 def retry_entries(triaged: DataFrame) -> DataFrame:
-    """Entries labelled ``retry`` in the shape of stream entries, ready to decode again."""
+    """Entries labelled ``retry`` in the shape of stream entries, ready to decode again.
+
+    They arrive anew, so ``seq`` follows the time of their last attempt.
+    """
     return triaged.where(F.col("state") == "retry").select(
+        F.unix_micros("last_attempt").alias("seq"),
         F.col("origin_stream").alias("stream"),
         F.col("origin_id").alias("entry_id"),
         "data",

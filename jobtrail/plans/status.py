@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobtrail.functions.ids import shard_of
 from jobtrail.functions.vocab import NUM_SHARDS
 from jobtrail.operators import status as st
-from jobtrail.operators.common import ids_frame, top_per_key
+from jobtrail.operators.common import ids_frame, number_per_key
 from jobtrail.operators.logs import steps_missing_logs as missing_logs
 from jobtrail.sources.tables import Tables
 
@@ -111,7 +111,7 @@ def status_history(spark: SparkSession, data_dir: str, jobs=None) -> DataFrame:
     current = st.latest_status(Tables(spark, data_dir).status_events)
     if jobs is not None:
         current = current.join(ids_frame(spark, jobs), "job_id", "left_semi")
-    ranked = top_per_key(current, ["job_id"], [F.col("updated_at"), F.col("job_type")], 4, "position")
+    ranked = number_per_key(current, ["job_id"], [F.col("updated_at"), F.col("job_type")], "position")
     return ranked.select(
         "job_id", F.col("position").cast("int").alias("position"), "job_type", "status", "image",
         "cmd", "message", "exit_code", "updated_at",

@@ -44,7 +44,7 @@ def streaming_status_dedup(spark: SparkSession, data_dir: str, horizon_seconds:
     """Redelivered status events dropped on the live stream within a time horizon."""
     run = new_run_dir(spark, "status_dedup")
     jobs.status_dedup(_src(spark, data_dir, "status_events"), run, f"{run}/_checkpoint", horizon_seconds).awaitTermination()
-    return spark.read.parquet(f"{run}/rows")
+    return jobs.deduped_status_table(spark, run)
 
 
 def streaming_docker_forwarding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,8 +135,15 @@ def _field_checks(f: Field) -> tuple[Column, Column]:
 
 
 def _parsed(data: Column) -> Column:
+    """The one JSON value that the bytes hold, or null.
+
+    The parser stops after the first value. So the text is parsed as the first of two
+    elements, and the second must be the mark put there.
+    """
     text = data.cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    pair = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
+    alone = (F.try_variant_get(pair, "$[1]", "int") == 0) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _judged(entries: DataFrame, kind: str) -> tuple[DataFrame, list]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.sources.tables import SCHEMAS
@@ -40,19 +42,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
     """Write one micro-batch to ``<path>/batch_id=<n>``, once.
 
-    A batch replayed after a restart finds its committed folder (``_SUCCESS``)
-    and is skipped, so the sink holds each batch exactly once. Nothing is ever
-    overwritten: leftovers of an interrupted commit make the write fail loudly
-    instead of being merged. Returns whether this call wrote the batch.
+    Each try writes a folder of its own below ``_attempts``, which readers pass
+    over, and is published by renaming it. So a crash in the middle of a write
+    leaves nothing that a reader sees or that stops the restart, and a batch
+    replayed after its publication is skipped. Returns whether this call wrote
+    the batch.
     """
     target = f"{path}/batch_id={batch_id}"
     spark = df.sparkSession
-    if path_exists(spark, f"{target}/_SUCCESS"):
+    if path_exists(spark, target):
         return False
+    attempt = f"{path}/_attempts/{batch_id}-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.parquet(attempt)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    source = hadoop.Path(attempt)
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, hadoop.Path(target)):
+        raise RuntimeError(f"could not publish {attempt} as {target}")
     return True
 
 

@@ -21,7 +21,7 @@ from jobtrail.operators.common import first_per_key
 from jobtrail.operators.replay import live_events, subscription_kinds
 from jobtrail.operators.status import JOB_STATUS_COLUMNS, confirm_terminals, drop_confirmations, with_status_ids
 from jobtrail.sources.entries import dead_letters, entry_reasons, good_entries
-from jobtrail.streaming.common import read_batches, use_rocksdb_state, write_batch
+from jobtrail.streaming.common import path_exists, read_batches, use_rocksdb_state, write_batch
 from jobtrail.streaming.processors import ContainerLifecycle, FirstArrival, JobWatch, ReadTracker, WorkflowTracker
 
 STATUS_ROW = [
@@ -113,22 +113,37 @@ def ledger_table(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- status dedup ------------------------------------------------------------------------
 
 DEDUP_COLUMNS = ["seq", "event_id", "job_id", "job_type", "status", "timestamp"]
+DEDUP_SCHEMA = (
+    "seq BIGINT, event_id STRING, job_id STRING, job_type STRING, status STRING, timestamp TIMESTAMP, day DATE"
+)
 
 
 def status_dedup(status: DataFrame, out_dir: str, checkpoint: str, horizon_seconds: int = 3600, trigger=None):
-    """Drop redelivered status events, remembering each id for ``horizon_seconds`` of event time."""
-    rows = with_status_ids(status).select(*DEDUP_COLUMNS, "ingest_ts").withWatermark(
-        "ingest_ts", "0 seconds"
-    )
-    out = rows.groupBy("event_id").transformWithStateInPandas(
-        FirstArrival(DEDUP_COLUMNS, horizon_seconds * 1000),
-        outputStructType="seq bigint, event_id string, job_id string, job_type string, status string, timestamp timestamp",
-        outputMode="Append",
-        timeMode="EventTime",
-    )
-    use_rocksdb_state(status.sparkSession)
-    writer = out.writeStream.format("parquet").option("path", f"{out_dir}/rows").outputMode("append")
-    return _start(writer, checkpoint, trigger)
+    """Drop redelivered status events, remembering each id for at least ``horizon_seconds`` of arrival time.
+
+    A batch keeps the first arrival of every id and drops ids that earlier batches
+    wrote. Rows are stored by arrival day, and only the days that the horizon
+    reaches are looked at. No row is dropped for being late.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        first = first_per_key(with_status_ids(batch), ["event_id"], [F.col("seq")]).select(
+            *DEDUP_COLUMNS, F.to_date("ingest_ts").alias("day"))
+        if path_exists(spark, f"{out_dir}/rows/batch_id=0"):
+            since = batch.agg(F.to_date(F.min("ingest_ts") - F.make_dt_interval(secs=F.lit(horizon_seconds)))).first()[0]
+            known = read_batches(spark, f"{out_dir}/rows", DEDUP_SCHEMA)
+            if since is not None:
+                known = known.where(F.col("day") >= F.lit(since))
+            first = first.join(known.select("event_id"), "event_id", "left_anti").select(first.columns)
+        write_batch(first, f"{out_dir}/rows", batch_id, ("day",))
+
+    return _start(status.writeStream.foreachBatch(store), checkpoint, trigger)
+
+
+def deduped_status_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The status events that ``status_dedup`` kept."""
+    return read_batches(spark, f"{out_dir}/rows", DEDUP_SCHEMA).select(DEDUP_COLUMNS)
 
 
 # --- Docker forwarding -------------------------------------------------------------------

@@ -127,3 +127,26 @@ def test_previous_within_matches_lag(spark):
     want = logs.withColumn("prev_line", F.lag("line").over(w))
     cols = ["job_id", "seq", "prev_line"]
     assert sorted(tuple(r) for r in got.select(cols).collect()) == sorted(tuple(r) for r in want.select(cols).collect())
+
+
+def test_payload_is_exactly_one_object(spark):
+    from jobtrail.sources.entries import decode_entries
+
+    good = '{"job_id": "j1", "job_type": "plugin", "status": "started", "event_id": "e"}'
+    # Made-up payloads: only the first holds one object and nothing else.
+    payloads = [good, good + " trailing", f"{good}, {good}", good + "]", good + '], [1', f"[{good}]", good + ",0"]
+    rows = [{"seq": n, "stream": "status:0", "entry_id": f"{n}-0", "data": p.encode(), "ingest_ts": ts("2026-03-02 00:00:00")}
+            for n, p in enumerate(payloads)]
+    got = {r["seq"]: r["reason"] for r in decode_entries(make(spark, "stream_entries", rows), "status").collect()}
+    assert got[0] is None and all(got[n] is not None for n in range(1, len(payloads)))
+
+
+def test_retry_rows_decode_again(spark):
+    from jobtrail.operators.maintenance import retry_entries
+    from jobtrail.sources.entries import decode_entries
+
+    triaged = spark.createDataFrame(
+        [("status:1", "5-0", b'{"job_id": "j1", "job_type": "plugin", "status": "started"}', "retry", ts("2026-03-02 00:00:01"))],
+        "origin_stream string, origin_id string, data binary, state string, last_attempt timestamp")
+    row = decode_entries(retry_entries(triaged), "status").first()
+    assert row["job_id"] == "j1" and row["reason"] is None

@@ -12,7 +12,7 @@ from jobtrail.operators import status as st
 from jobtrail.sources import entries as en
 from jobtrail.sources.tables import read_table
 from jobtrail.streaming import jobs
-from jobtrail.streaming.common import read_batches, stream_table
+from jobtrail.streaming.common import read_batches, stream_table, write_batch
 from tests.helpers import data_dir
 
 PARTS = 4
@@ -96,7 +96,27 @@ def test_status_upsert_and_dedup_parity(spark, tmp_path):
     dd = os.path.join(tmp, "dd")
     jobs.status_dedup(stream_table(spark, folder, "status_events", 1), dd, os.path.join(tmp, "ck2"),
                       horizon_seconds=10 ** 8).awaitTermination()
-    same(spark.read.parquet(f"{dd}/rows"), st.dedup_status(status), jobs.DEDUP_COLUMNS)
+    same(jobs.deduped_status_table(spark, dd), st.dedup_status(status), jobs.DEDUP_COLUMNS)
+
+
+def test_status_dedup_keeps_late_files(spark, tmp_path):
+    """Files split by job land out of arrival order; every id must still come out once."""
+    status = read_table(spark, data_dir("sf0.001"), "status_events")
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for part in range(5):
+        status.where(F.pmod(F.xxhash64("job_id"), F.lit(5)) == part).coalesce(1).write.mode("append").parquet(folder)
+    jobs.status_dedup(stream_table(spark, folder, "status_events", 1), out, str(tmp_path / "ck"),
+                      horizon_seconds=10 ** 8).awaitTermination()
+    same(jobs.deduped_status_table(spark, out), st.dedup_status(status), jobs.DEDUP_COLUMNS)
+
+
+def test_restart_after_a_torn_write(spark, tmp_path):
+    """A try that died leaves part files without being published; the next try must succeed and count alone."""
+    rows, path = spark.range(10), str(tmp_path / "sink")
+    rows.write.parquet(f"{path}/_attempts/0-torn")
+    os.remove(f"{path}/_attempts/0-torn/_SUCCESS")
+    assert write_batch(rows, path, 0) and not write_batch(rows, path, 0)
+    assert read_batches(spark, path).count() == 10
 
 
 def test_pod_failure_watch_parity(spark, tmp_path):
