@@ -69,7 +69,9 @@ class WordIds:
         self.pool = np.zeros(0, np.uint32)
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # An encoding is far larger than its ids, so few are held at a time.
+        parts = (self.tokenizer.encode_batch_fast(words[k:k + 5_000], add_special_tokens=False) for k in range(0, len(words), 5_000))
+        ids = [encoding.ids for part in parts for encoding in part]
         sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         return np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(sizes.sum())), sizes
 
