@@ -218,8 +218,10 @@ def link_classes(docs: DataFrame, sets: DataFrame, classes: DataFrame, width: in
     fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
     member = shared.select("key", F.col("class").alias("a"), F.col("n").alias("n_a"))
 
-    # Each key proposes one of its classes to the others; a class takes the partner that most keys propose.
-    chosen = shared.groupBy("key").agg(F.min_by(F.struct("class", "n"), F.xxhash64("class")).alias("to"))
+    # Each key proposes one of its classes to the others: the one whose keys are shared most. In a group of near
+    # copies that is the text they come from. A class takes the partner that most keys propose.
+    popular = shared.join(shared.groupBy("key").agg(F.count("*").alias("held")), "key").groupBy("class").agg(F.sum("held").alias("weight"))
+    chosen = shared.join(popular, "class").groupBy("key").agg(F.max_by(F.struct("class", "n"), F.struct("weight", "class")).alias("to"))
     proposed = member.join(chosen.select("key", F.col("to.class").alias("b"), F.col("to.n").alias("n_b")), "key").where((F.col("a") != F.col("b")) & fits)
     best = proposed.groupBy("a", "b").count().groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     links = materialize(verify(best, docs, classes, width, percent), "links")
