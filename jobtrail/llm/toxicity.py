@@ -25,6 +25,7 @@ from jobtrail.llm.hashing import find_words, split_closing_marks, stem_hashes, t
 from jobtrail.llm.tables import read_table
 
 STEMS = (5, 6, 7, 8)
+NO_FEATURE = 0
 HELD_OUT_FOLD = 2
 
 
@@ -32,12 +33,14 @@ def text_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For slices of texts: 32-bit hashes of the words and their stems, and the text each belongs to.
 
     A stem is the beginning of a word, so that inflected and compound forms of a
-    word share features.
+    word share features. A short word has no stems of its own; ``NO_FEATURE`` stands
+    in their place.
     """
     for low, high in text_slices(texts):
         data, offsets = text_bytes(texts[low:high])
         starts, ends = split_closing_marks(data, *find_words(data, offsets)[:2])
         hashes = (stem_hashes(data, starts, ends, STEMS) >> np.uint64(32)).astype(np.uint32)
+        hashes[1:][hashes[1:] == hashes[0]] = NO_FEATURE
         owner = np.searchsorted(offsets, starts, side="right") - 1
         yield hashes, owner
 
@@ -56,7 +59,7 @@ class Vocabulary:
     """A sorted set of features; finds them in texts and gives their places in the set."""
 
     def __init__(self, features: np.ndarray):
-        self.features = np.unique(features)
+        self.features = np.unique(features[features != NO_FEATURE])
         self.hint = np.zeros(1 << 20, dtype=bool)
         self.hint[self.features >> 12] = True
 
@@ -114,19 +117,52 @@ def train(
     A penalty on absolute weights, larger for fewer examples, first keeps out words
     whose share among the examples may be chance. It also shrinks the others, so
     those above a fiftieth of the largest weight are fitted again with a tenth of it.
+    With few examples it also drops telling words that mostly come with others, so
+    words far more frequent among the examples than in unlabelled text return.
     """
     penalty = prior / np.sqrt(len(positive.sizes))
     first = np.abs(fit(positive, unlabelled, prior, n_features, penalty, steps, rate)[:-1])
-    chosen = np.flatnonzero(first > 0.02 * first.max(initial=0))
+    chosen = np.flatnonzero((first > 0.02 * first.max(initial=0)) | (excess(positive, unlabelled, n_features) > 6))
     weights = np.zeros(n_features + 1)
     weights[[*chosen, -1]] = fit(
         positive.within(chosen), unlabelled.within(chosen), prior, len(chosen), penalty / 10, steps, rate)
-    # The bias is set last, so that the mean estimate for unlabelled text is the class prior.
-    scores, low, high = unlabelled.scores(weights), -30.0, 30.0
-    for _ in range(40):
-        shift = (low + high) / 2
-        low, high = (low, shift) if sigmoid(scores + shift).mean() > prior else (shift, high)
-    weights[-1] += low
+    return calibrate(weights, positive, unlabelled, prior)
+
+
+def excess(positive: Examples, unlabelled: Examples, n_features: int) -> np.ndarray:
+    """By how many standard errors more of the examples than of the unlabelled texts have a feature."""
+    n, m = len(positive.sizes), len(unlabelled.sizes)
+    ones, others = (np.bincount(side.places, minlength=n_features) for side in (positive, unlabelled))
+    share = (ones + others + 1) / (n + m + 2)
+    return (ones / n - others / m) / np.sqrt(share * (1 - share) * (1 / n + 1 / m))
+
+
+def calibrate(weights: np.ndarray, positive: Examples, unlabelled: Examples, prior: float, max_scale: float = 4.0) -> np.ndarray:
+    """Sets the bias and scale of a classifier so that its estimates can be read as probabilities.
+
+    The mean estimate for unlabelled text has to be the class prior. The mean of
+    squared estimates there has to be the prior times the mean estimate for
+    confirmed examples. It is less where penalties have kept the weights too small.
+    """
+    weights = weights.copy()
+    known, rest = positive.scores(weights), unlabelled.scores(weights)
+
+    def bias(scale: float) -> float:
+        low, high = -30.0 * scale, 30.0 * scale
+        for _ in range(50):
+            middle = (low + high) / 2
+            low, high = (low, middle) if sigmoid(scale * rest + middle).mean() > prior else (middle, high)
+        return low
+
+    scale, high = 1.0, max_scale
+    for _ in range(12):
+        middle = (scale + high) / 2
+        shift = bias(middle)
+        timid = np.square(sigmoid(middle * rest + shift)).mean() < prior * sigmoid(middle * known + shift).mean()
+        scale, high = (middle, high) if timid else (scale, middle)
+    shift = bias(scale)
+    weights *= scale
+    weights[-1] += shift
     return weights
 
 
