@@ -91,32 +91,7 @@ def number_within(
     )
 
 
-def previous_within(
-    df: DataFrame, key: str, order: str, cols: Sequence[str], buckets: int = 1024
-) -> DataFrame:
-    """Add ``prev_<col>``: the value of ``col`` on the previous row of the same ``key`` by ``order``.
-
-    A ``lag`` over ``key`` alone would put a very busy key in one task. Here
-    the numeric ``order`` (unique within a key) is cut into ``buckets`` ranges;
-    ``lag`` runs within ``(key, range)``, and the first row of each range takes
-    the last row of the key's previous non-empty range, found on a small table
-    with one row per ``(key, range)``.
-    """
-    bounds = df.select(F.min(order).alias("lo"), F.max(order).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    width = F.greatest((hi - lo) / F.lit(buckets), F.lit(1.0))
-    rows = df.withColumn("__range", F.floor((F.col(order) - lo) / width).cast("bigint"))
-    local = Window.partitionBy(key, "__range").orderBy(order)
-    for c in cols:
-        rows = rows.withColumn(f"__lag_{c}", F.lag(c).over(local))
-    rows = rows.withColumn("__first", F.row_number().over(local) == 1)
-    lasts = rows.groupBy(key, "__range").agg(F.max_by(F.struct(*cols), order).alias("__last"))
-    earlier = Window.partitionBy(key).orderBy("__range")
-    carry = lasts.withColumn("__carry", F.lag("__last").over(earlier)).select(key, "__range", "__carry")
-    rows = rows.join(carry, [key, "__range"], "left")
-    for c in cols:
-        rows = rows.withColumn(
-            f"prev_{c}", F.when(F.col("__first"), F.col(f"__carry.{c}")).otherwise(F.col(f"__lag_{c}"))
-        )
-    return rows.drop("__range", "__first", "__carry", *[f"__lag_{c}" for c in cols])
+def previous_per_key(df: DataFrame, key: str, order: str, cols: Sequence[str]) -> DataFrame:
+    """Add ``prev_<col>``, the value on the previous row of the key; for keys that have few rows by nature."""
+    before = Window.partitionBy(key).orderBy(order)
+    return df.withColumns({f"prev_{c}": F.lag(c).over(before) for c in cols})

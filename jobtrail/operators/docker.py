@@ -20,7 +20,7 @@ from jobtrail.functions.vocab import (
     DOCKER_ACTIONS, DOCKER_ROLE_LABEL, DOCKER_TYPE_LABEL, ERR, NOT_STARTED, OK, ROLE_VALUE,
     STARTED, TERMINAL, UNDEFINED,
 )
-from jobtrail.operators.common import first_per_key, previous_within
+from jobtrail.operators.common import first_per_key, previous_per_key
 
 NEVER = "0001-01-01T00:00:00Z"
 
@@ -57,9 +57,8 @@ def docker_event_statuses(events: DataFrame) -> DataFrame:
     """Managed container events -> status rows (before enrichment and dedup).
 
     Copies stored twice (same ``seq``) count once. The destroy rule needs the
-    previous row of the same container in ``seq`` order, read with the
-    skew-safe ``previous_within`` so even a very busy container is spread over
-    many tasks.
+    previous row of the same container in ``seq`` order. A container has a
+    handful of lifecycle events.
     """
     attrs = F.col("Actor.Attributes")
     rows = select_managed(events).select(
@@ -79,7 +78,7 @@ def docker_event_statuses(events: DataFrame) -> DataFrame:
               F.when(F.col("exit_raw").try_cast("int") == 0, F.lit(OK)).otherwise(F.lit(ERR)))
         .when(F.col("Action").isin("kill", "oom"), F.lit(ERR))
     )
-    rows = previous_within(rows.withColumn("__base", base), "container_id", "seq", ["Action", "__base"])
+    rows = previous_per_key(rows.withColumn("__base", base), "container_id", "seq", ["Action", "__base"])
     prev_action = F.col("prev_Action")
     prev_status = F.col("prev___base")
     vanished = prev_action.isNull() | (prev_action == "destroy") | ~prev_status.isin(*TERMINAL)
@@ -164,6 +163,6 @@ def snapshot_statuses(snapshots: DataFrame) -> DataFrame:
 def reconcile_snapshots(snapshots: DataFrame) -> DataFrame:
     """Snapshots whose status differs from the container's previous snapshot (first always)."""
     rows = snapshot_statuses(snapshots)
-    rows = previous_within(rows, "container_id", "seq", ["status"])
+    rows = previous_per_key(rows, "container_id", "seq", ["status"])
     changed = F.col("prev_status").isNull() | (F.col("prev_status") != F.col("status"))
     return rows.where(changed).drop("prev_status")

@@ -17,7 +17,7 @@ from jobtrail.functions.vocab import (
     DOCKER_TYPE_LABEL, ERR, K8S_ROLE_LABEL, K8S_TYPE_LABEL, OK, POD_FAILURE_REASONS, ROLE_VALUE,
     STARTED, TERMINAL, UNDEFINED,
 )
-from jobtrail.operators.common import previous_within
+from jobtrail.operators.common import previous_per_key
 
 TYPE_LABELS = [DOCKER_TYPE_LABEL, K8S_TYPE_LABEL]
 
@@ -145,10 +145,10 @@ def status_changes(rows: DataFrame) -> DataFrame:
     """Job rows emitted only on a change of status per Job name, with ``previous_status``.
 
     ``LISTED`` (a start-up listing) always emits; ``DELETED`` emits nothing and
-    clears the Job's memory. Every other row compares with the row before it,
-    read with the skew-safe bucketed lag.
+    clears the Job's memory. Every other row compares with the row before it. A
+    Job has a handful of events, so one window over its name does.
     """
-    rows = previous_within(rows, "job_name", "seq", ["type", "status"])
+    rows = previous_per_key(rows, "job_name", "seq", ["type", "status"])
     last = F.when(F.col("prev_type") == "DELETED", F.lit(None)).otherwise(F.col("prev_status"))
     rows = rows.withColumn("previous_status", last).drop("prev_type", "prev_status")
     emit = (F.col("type") == "LISTED") | (

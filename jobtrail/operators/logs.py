@@ -281,3 +281,36 @@ def steps_missing_logs(status: DataFrame, logs: DataFrame, step_results: DataFra
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
     )
 
+
+def log_gaps(logs: DataFrame, threshold_seconds: int = 300) -> DataFrame:
+    """Steps whose log fell silent for longer than a threshold before its end marker.
+
+    Time is cut into ranges as long as the threshold. Rows of one range can't be
+    further apart, so a gap lies between the last row of a range and the first of
+    the next one that has any. Only these two times of each range are compared,
+    which are found before the shuffle, however long a step's log is.
+    """
+    micros = F.unix_micros("timestamp")
+    width = threshold_seconds * 1_000_000
+    ranges = logs.where(F.col("timestamp").isNotNull()).groupBy(
+        *STEP_KEY, F.floor(micros / width).alias("range")
+    ).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
+        F.max(F.when(F.col("eos"), F.col("timestamp"))).alias("marker"),
+    )
+    step = Window.partitionBy(*STEP_KEY)
+    ranges = ranges.withColumns({
+        "gap_start": F.lag("last").over(step.orderBy("range")), "end": F.max("marker").over(step),
+    })
+    silence = F.unix_micros("first") - F.unix_micros("gap_start")
+    # Rows after the marker don't count; in its own range, the first row is never after it.
+    gaps = ranges.withColumn("silence", silence).where(
+        (F.col("silence") > width) & (F.col("end").isNull() | (F.col("first") <= F.col("end"))))
+    longest = F.max_by(F.struct("gap_start", "first"), F.struct("silence", -F.unix_micros("gap_start")))
+    return gaps.groupBy(*STEP_KEY).agg(
+        F.count("*").alias("gaps"), (F.max("silence") / 1_000_000).alias("longest_seconds"),
+        longest.alias("longest"), F.max("end").isNotNull().alias("ended"),
+    ).select(
+        *STEP_KEY, "gaps", "longest_seconds", F.col("longest.gap_start").alias("gap_start"),
+        F.col("longest.first").alias("gap_end"), "ended",
+    )

@@ -79,12 +79,13 @@ def retain_newest(entries: DataFrame, limits: dict | None = None, grid_points: i
                   accuracy: int = 100_000) -> DataFrame:
     """Keep the newest entries (highest ``seq``) of every stream up to its pipeline's limit. Exact.
 
-    A full sort of a shard in one task is avoided: an approximate quantile
-    sketch per stream (merged across tasks) brackets the cut-off ``seq`` within
-    one grid step either side; rows above the bracket are kept, rows below are
-    dropped, and only rows inside the bracket are ranked exactly. The sketch's
-    rank error (``n / accuracy``) is far below a grid step (``n / grid_points``),
-    so the true cut-off always lies in the bracket. Streams of unknown
+    Whole rows are only filtered, without a shuffle: the cut-off ``seq`` of every
+    stream is found first, on (stream, seq) alone. A full sort of a shard in one
+    task is avoided there, too: an approximate quantile sketch per stream (merged
+    across tasks) brackets the cut-off within one grid step either side, and only
+    rows inside the bracket are ranked. The sketch's rank error (``n / accuracy``)
+    is far below a grid step (``n / grid_points``), so the true cut-off always lies
+    in the bracket. What is broadcast has one row per stream. Streams of unknown
     pipelines keep all rows.
     """
     limits = dict(RETENTION_LIMITS if limits is None else limits)
@@ -93,33 +94,37 @@ def retain_newest(entries: DataFrame, limits: dict | None = None, grid_points: i
     for name, value in limits.items():
         cond = pipeline == name
         limit = F.when(cond, F.lit(value)) if limit is None else limit.when(cond, F.lit(value))
-    rows = entries.withColumn("__limit", limit.cast("bigint"))
+    keys = entries.select("stream", "seq").withColumn("__limit", limit.cast("bigint")).where("__limit is not null")
     grid = [i / grid_points for i in range(grid_points + 1)]
-    stats = rows.groupBy("stream", "__limit").agg(
+    stats = keys.groupBy("stream", "__limit").agg(
         F.count("*").alias("__n"),
         F.percentile_approx("seq", grid, accuracy).alias("__q"),
-    )
+    ).where(F.col("__n") > F.col("__limit"))
     drop_frac = F.greatest((F.col("__n") - F.col("__limit")) / F.col("__n"), F.lit(0.0))
     lo_i = F.greatest(F.floor(drop_frac * grid_points) - 1, F.lit(0)).cast("int")
     hi_i = F.least(F.ceil(drop_frac * grid_points) + 1, F.lit(grid_points)).cast("int")
     stats = stats.select(
-        "stream", "__n",
+        "stream", F.col("__limit").alias("__keep"),
         F.element_at("__q", lo_i + 1).alias("__lo"),
         F.element_at("__q", hi_i + 1).alias("__hi"),
     )
-    rows = rows.join(stats, "stream", "left")
-    trimmed = F.col("__limit").isNotNull() & (F.col("__n") > F.col("__limit"))
-    keep_all = rows.where(~F.coalesce(trimmed, F.lit(False)))
-    cut = rows.where(trimmed)
-    above = cut.where(F.col("seq") > F.col("__hi"))
-    band = cut.where((F.col("seq") >= F.col("__lo")) & (F.col("seq") <= F.col("__hi")))
-    n_above = above.groupBy("stream").agg(F.count("*").alias("__above"))
-    ranked = band.join(n_above, "stream", "left").withColumn(
-        "__rank", F.row_number().over(Window.partitionBy("stream").orderBy(F.col("seq").desc()))
-    )
-    band_kept = ranked.where(F.col("__rank") <= F.col("__limit") - F.coalesce(F.col("__above"), F.lit(0)))
-    cols = [c for c in entries.columns]
-    return keep_all.select(*cols).unionByName(above.select(*cols)).unionByName(band_kept.select(*cols))
+    cut = keys.join(F.broadcast(stats), "stream")
+    above = cut.where(F.col("seq") > F.col("__hi")).groupBy("stream").agg(F.count("*").alias("__above"))
+    newest_first = Window.partitionBy("stream").orderBy(F.col("seq").desc())
+    band = cut.where(F.col("seq").between(F.col("__lo"), F.col("__hi"))).select(
+        "stream", "seq", F.row_number().over(newest_first).alias("__row"), F.rank().over(newest_first).alias("__rank"))
+    # The last row kept; of repeated rows with its seq, as many stay as the limit has room for.
+    limits_met = stats.join(F.broadcast(above), "stream", "left").withColumn(
+        "__row", F.col("__keep") - F.coalesce(F.col("__above"), F.lit(0)))
+    last = band.join(F.broadcast(limits_met), ["stream", "__row"]).select(
+        "stream", F.col("seq").alias("__last"), (F.col("__row") - F.col("__rank") + 1).alias("__room"))
+    cutoffs = stats.select("stream", F.lit(True).alias("__trimmed")).join(F.broadcast(last), "stream", "left")
+    rows = entries.join(F.broadcast(cutoffs), "stream", "left")
+    whole = rows.where(F.col("__trimmed").isNull() | (F.col("seq") > F.col("__last")))
+    repeats = Window.partitionBy("stream").orderBy("entry_id")
+    edge = rows.where(F.col("seq") == F.col("__last")).withColumn("__row", F.row_number().over(repeats)).where(
+        F.col("__row") <= F.col("__room"))
+    return whole.select(*entries.columns).unionByName(edge.select(*entries.columns))
 
 
 def retry_entries(triaged: DataFrame) -> DataFrame:

@@ -87,3 +87,8 @@ def top_noisy_jobs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 def severity_counts_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error and warning line counts per step."""
     return lg.severity_counts(Tables(spark, data_dir).log_events)
+
+
+def log_gaps(spark: SparkSession, data_dir: str, threshold_seconds: int = 300) -> DataFrame:
+    """Steps whose log fell silent for longer than the threshold, a sign of a stalled container."""
+    return lg.log_gaps(Tables(spark, data_dir).log_events, threshold_seconds)

@@ -117,16 +117,41 @@ def test_replay_then_live_drops_seen_ids(spark):
     assert got == [("history", 1, "a"), ("live", 1, "b"), ("live", 2, ""), ("live", 3, "")]
 
 
-def test_previous_within_matches_lag(spark):
-    from jobtrail.operators.common import previous_within
-
-    logs = spark.read.parquet(f"{data_dir('sf0.01')}/log_events.parquet").dropDuplicates(["seq"]).select(
-        "job_id", "seq", "line")
-    got = previous_within(logs, "job_id", "seq", ["line"], buckets=5)
-    w = Window.partitionBy("job_id").orderBy("seq")
-    want = logs.withColumn("prev_line", F.lag("line").over(w))
-    cols = ["job_id", "seq", "prev_line"]
-    assert sorted(tuple(r) for r in got.select(cols).collect()) == sorted(tuple(r) for r in want.select(cols).collect())
+def test_retention_trims_to_the_limits(spark):
+    from jobtrail.operators.maintenance import retain_newest
+
+    entries = spark.read.parquet(f"{data_dir('sf0.01')}/stream_entries.parquet").select("stream", "seq", "entry_id")
+    # The newest entry of a stream is stored three times, so a limit can cut through repeats.
+    newest = entries.where("stream = 'logs:3'").orderBy(F.desc("seq")).limit(1)
+    entries = entries.union(newest).union(newest)
+    for limits in ({"status": 7, "logs": 2, "workflow": 0}, {"status": 100, "logs": 10_000}):
+        got, rows = {}, {}
+        for r in retain_newest(entries, limits).collect():
+            got.setdefault(r.stream, []).append(r.seq)
+        for r in entries.collect():
+            rows.setdefault(r.stream, []).append(r.seq)
+        want = {s: sorted(seqs, reverse=True)[:limits.get(s.split(":")[0], len(seqs))] for s, seqs in rows.items()}
+        assert {s: sorted(seqs, reverse=True) for s, seqs in got.items()} == {s: seqs for s, seqs in want.items() if seqs}
+
+
+def test_log_gaps(spark):
+    from jobtrail.operators.logs import log_gaps
+
+    def row(job, time, eos=False):
+        return {"job_id": job, "job_type": "plugin", "eos": eos, "timestamp": ts(f"2026-03-02 {time}")}
+
+    rows = [
+        # Exactly the threshold is no gap; of two equal gaps the earlier is told; rows after the marker don't count.
+        row("a", "00:00:00"), row("a", "00:05:00"), row("a", "00:12:00"), row("a", "00:19:00", True), row("a", "03:00:00"),
+        row("b", "00:00:01"), row("b", "00:04:59"), row("b", "00:09:00"),
+        row("c", "00:30:00"), row("c", "00:00:00"), row("c", "00:00:00"),
+    ]
+    got = {r.job_id: r for r in log_gaps(make(spark, "log_events", rows)).collect()}
+    assert set(got) == {"a", "c"}
+    a, c = got["a"], got["c"]
+    assert (a.gaps, a.longest_seconds, a.gap_start, a.gap_end, a.ended) == (
+        2, 420.0, ts("2026-03-02 00:05:00"), ts("2026-03-02 00:12:00"), True)
+    assert (c.gaps, c.longest_seconds, c.ended) == (1, 1800.0, False)
 
 
 def test_payload_is_exactly_one_object(spark):

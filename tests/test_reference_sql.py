@@ -31,6 +31,7 @@ QUERIES = {
     "dedup_log_events": logs.dedup_log_events,
     "fingerprint_log_events": logs.fingerprint_log_events,
     "log_page": logs.log_page,
+    "log_gaps": logs.log_gaps,
     "expire_logs": logs.expire_logs,
     "log_volume_by_step": logs.log_volume_by_step,
     "top_noisy_jobs": logs.top_noisy_jobs,
