@@ -60,6 +60,15 @@ def ids_frame(spark, values, column: str = "job_id") -> DataFrame:
     return spark.createDataFrame([(v,) for v in values], f"{column} string")
 
 
+def only_ids(df: DataFrame, values, column: str = "job_id") -> DataFrame:
+    """Rows of the requested ids (all rows for None); a list becomes a filter that reaches the Parquet scan."""
+    if values is None:
+        return df
+    if isinstance(values, DataFrame):
+        return df.join(ids_frame(df.sparkSession, values, column), column, "left_semi")
+    return df.where(F.col(column).isin(*values))
+
+
 def number_within(
     df: DataFrame, key: str, order: str, tiebreak: Sequence[str] = (), out: str = "position",
     buckets: int = 1024, bounds: DataFrame | None = None,

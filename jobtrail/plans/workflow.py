@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.operators import workflow as wf
-from jobtrail.operators.common import as_of_filter, ids_frame
+from jobtrail.operators.common import as_of_filter, ids_frame, only_ids
 from jobtrail.operators.logs import flush_ledger
 from jobtrail.operators.status import current_rows
 from jobtrail.session import materialize
@@ -23,7 +23,10 @@ DEFAULT_AS_OF = "2026-03-29T00:00:00Z"
 
 
 class WorkflowRun:
-    """The workflow tables of one folder as of one moment, built lazily and shared."""
+    """The workflow tables of one folder as of one moment, built lazily and shared.
+
+    With ``jobs``, only rows of those job ids are read.
+    """
 
     def __init__(
         self,
@@ -33,15 +36,16 @@ class WorkflowRun:
         requires_copy_job=None,
         requires_upload_job=None,
         default_auid: str = wf.DEFAULT_AUID,
+        jobs=None,
     ):
         t = Tables(spark, data_dir)
         self.spark = spark
         self.as_of = as_of
         self.flags = (requires_copy_job, requires_upload_job)
-        self.submissions = as_of_filter(t.submissions, as_of)
-        self.status = as_of_filter(t.status_events, as_of)
-        self.step_results = as_of_filter(t.step_results, as_of)
-        self.logs = as_of_filter(t.log_events, as_of)
+        self.submissions = only_ids(as_of_filter(t.submissions, as_of), jobs)
+        self.status = only_ids(as_of_filter(t.status_events, as_of), jobs)
+        self.step_results = only_ids(as_of_filter(t.step_results, as_of), jobs)
+        self.logs = only_ids(as_of_filter(t.log_events, as_of), jobs)
         self.default_auid = default_auid
 
         self._transitions = None
@@ -150,7 +154,7 @@ def workflow_event_log(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 def workflow_history(spark: SparkSession, data_dir: str, jobs=None, as_of=DEFAULT_AS_OF, **flags) -> DataFrame:
     """Each job's workflow history in insertion order."""
-    run = WorkflowRun(spark, data_dir, as_of, **flags)
+    run = WorkflowRun(spark, data_dir, as_of, jobs=jobs, **flags)
     wanted = None if jobs is None else ids_frame(spark, jobs)
     return wf.workflow_history(run.event_log(), wanted)
 
@@ -161,7 +165,7 @@ def lookup_workflows(spark: SparkSession, data_dir: str, jobs=None, as_of=DEFAUL
     Without ``jobs``, every job id seen in submissions or status events is looked
     up exactly as written (so ids with stray blanks come back not_found).
     """
-    run = WorkflowRun(spark, data_dir, as_of, **flags)
+    run = WorkflowRun(spark, data_dir, as_of, jobs=jobs, **flags)
     if jobs is None:
         t = Tables(spark, data_dir)
         wanted = t.submissions.select("job_id").unionByName(t.status_events.select("job_id"))
