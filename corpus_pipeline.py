@@ -47,9 +47,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Files of token ids; one row per document as read back from them."""
+    """Files of token ids in training order; one row per document as read back from them.
+
+    The mix was written in training order, so a row's place in its files is its place in training.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return export_tokens(docs, path, end_id=1, by_word=True, width=2)
+    order = F.struct("_metadata.file_name", "_metadata.row_index")
+    return export_tokens(docs, path, end_id=1, by_word=True, width=2, order=order)
 
 
 STAGES = [

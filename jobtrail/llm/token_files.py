@@ -26,11 +26,12 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtrail.llm.hashing import find_words, split_closing_marks, text_bytes, text_slices, word_hashes
-from jobtrail.llm.tables import NO_ID, id_order, read_table
+from jobtrail.llm.tables import id_order, read_table
 from jobtrail.session import materialize, new_run_dir
 
 SKIPPABLE, SEEK_TABLE = 0x184D2A50, 0x184D2A5E
@@ -111,9 +112,9 @@ class WordIds:
 
 def tokenize(
     docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool, width: int = 4,
-    id_col: str = "doc_id", text_col: str = "text",
+    id_col: str = "doc_id", text_col: str = "text", order: Column | None = None,
 ) -> DataFrame:
-    """Rows (doc_id, n_tokens, tokens) in ascending doc_id order, null last.
+    """Rows (doc_id, n_tokens, tokens) by ascending ``order``; without one, by doc_id, null last.
 
     The ids are little-endian integers of ``width`` bytes. Special tokens are not
     added; ``end_id`` closes every document. A null text is an empty one.
@@ -135,7 +136,8 @@ def tokenize(
                 yield pa.record_batch(
                     [batch.column(0)[low:high], pa.array(counts + 1, pa.int64()), packed], names=["doc_id", "n_tokens", "tokens"])
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), id_order(id_col).alias("order"))
+    order = id_order(id_col) if order is None else order
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), order.alias("order"))
     ordered = rows.repartitionByRange("order").sortWithinPartitions("order", "text").select("doc_id", "text")
     return ordered.mapInArrow(encode, "doc_id bigint, n_tokens bigint, tokens binary")
 
@@ -217,7 +219,8 @@ class TokenFile:
 def write_token_files(tokens: DataFrame, folder: str, width: int = 4) -> DataFrame:
     """Writes the rows of ``tokenize``, a file for each partition; one row per file.
 
-    The result is (path, first_id, n_documents, n_tokens, start), where start is
+    The result is (path, place, n_documents, n_tokens, start), where place is the
+    number of the partition, so that files keep the order of the rows, and start is
     the number of tokens in the files before it. It is written to the shared
     folder, and a file that it doesn't list isn't part of the output.
     """
@@ -225,12 +228,12 @@ def write_token_files(tokens: DataFrame, folder: str, width: int = 4) -> DataFra
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)
         name = f"{path}/{uuid.uuid4().hex}.zst"
-        stream = writer = first = None
+        stream = writer = None
         for batch in batches:
             for doc_id, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 if writer is None:
                     system.create_dir(path, recursive=True)
-                    stream, first = system.open_output_stream(name, compression=None), NO_ID if doc_id is None else doc_id
+                    stream = system.open_output_stream(name, compression=None)
                     writer = TokenFileWriter(stream, width)
                 writer.add(doc_id, packed.as_py())
         if writer is not None:
@@ -238,13 +241,13 @@ def write_token_files(tokens: DataFrame, folder: str, width: int = 4) -> DataFra
             stream.close()
             totals = [sum(d[2] for d in writer.documents)]
             yield pa.record_batch(
-                [[name], pa.array([first]), pa.array([len(writer.documents)]), pa.array(totals)],
-                names=["path", "first_id", "n_documents", "n_tokens"])
+                [[name], pa.array([TaskContext.get().partitionId()]), pa.array([len(writer.documents)]), pa.array(totals)],
+                names=["path", "place", "n_documents", "n_tokens"])
 
     written = materialize(tokens.select("doc_id", "tokens").mapInArrow(
-        write, "path string, first_id bigint, n_documents bigint, n_tokens bigint"), "token-files")
+        write, "path string, place bigint, n_documents bigint, n_tokens bigint"), "token-files")
     # One row per file, so this window stays small.
-    earlier = Window.partitionBy(F.lit(0)).orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(F.lit(0)).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     return written.withColumn("start", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
 
 
@@ -274,14 +277,16 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def export_tokens(
-    docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool = False, width: int = 4, folder: str | None = None
+    docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool = False, width: int = 4, folder: str | None = None,
+    order: Column | None = None,
 ) -> DataFrame:
     """Tokenizes documents, writes their files to ``folder`` and reads them back.
 
-    Without a folder, a new one below the session's shared folder is used.
+    Documents are written by ascending ``order``, or else by doc_id. Without a
+    folder, a new one below the session's shared folder is used.
     """
     folder = folder or new_run_dir(docs.sparkSession, "tokens")
-    files = write_token_files(tokenize(docs, tokenizer_path, end_id, by_word, width), folder, width)
+    files = write_token_files(tokenize(docs, tokenizer_path, end_id, by_word, width, order=order), folder, width)
     return read_token_files(files, folder)
 
 

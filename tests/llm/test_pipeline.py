@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from jobtrail.llm.source_mixing import mix_sources
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -19,8 +20,10 @@ def test_stages(spark, tmp_path):
     spark.createDataFrame([(n, int(120 <= n < 160)) for n in range(160)], "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    seen = []
+    seen, in_training = [], []
     for n, (name, stage) in enumerate(corpus_pipeline.STAGES):
+        if n == 3:
+            in_training = [r["doc_id"] for r in mix_sources(docs).where("mix_position is not null").collect()]
         stage(spark, docs, folder).write.parquet(f"{folder}/{n}")
         after = spark.read.parquet(f"{folder}/{n}")
         assert n == 4 or after.columns == docs.columns
@@ -31,4 +34,7 @@ def test_stages(spark, tmp_path):
     assert seen[1] == seen[0] - {160, 161, 162}
     assert seen[2] == seen[1] - {163}
     assert seen[3] <= seen[2] and seen[4] == seen[3]
-    assert {r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect()} == seen[4]
+    written = [r["doc_id"] for r in docs.orderBy("start").collect()]
+    assert written == in_training and len(written) > len(set(written)) and written != sorted(written)
+    again = corpus_pipeline.run(spark, folder)
+    assert [r["doc_id"] for r in again.orderBy("start").collect()] == in_training
