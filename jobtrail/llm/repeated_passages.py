@@ -6,6 +6,10 @@ in it with the least hash, and neighbouring passages of one anchor travel as one
 segment. Segments are dealt out by anchor. Where segments of an anchor differ, the
 suffix array of their different texts brings equal passages together; segments that
 are all alike need no order. The smallest document of each passage keeps it.
+
+An anchor may stand in a large part of all documents, for example in a common line.
+No task holds all of its segments: their passages are compared a few at a time, which
+settles all but the smallest document of each, and what is left is dealt out by passage.
 """
 
 from __future__ import annotations
@@ -13,19 +17,26 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtrail.llm.hashing import mix64, prefix_hashes, range_hashes, text_bytes, text_slices
 from jobtrail.llm.suffix_array import suffix_array
 from jobtrail.llm.tables import id_order, read_table, row_key
+from jobtrail.session import materialize
 
 ANCHOR = 16
 BUCKET_BYTES = 8 << 20
+# An ordinary bucket has about half as many segments.
+MAX_SEGMENTS = 1 << 20
+SEGMENTS_AT_ONCE = 20_000
+FOUND = ["row", "ranges", "passage", "id", "start"]
 SEGMENT = np.dtype([("id", "<i8"), ("row", "<i8"), ("start", "<u4"), ("before", "u1"), ("passages", "u1")])
 
 
@@ -131,14 +142,92 @@ def earliest_documents(texts: list[bytes], first_ids: list[int], size: int) -> l
     return least
 
 
-def removed_in_bucket(segments: np.ndarray, data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and ranges (start and end packed in one integer) of passages that a smaller document has."""
+def digests(texts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of bytes."""
+    n = -(-texts.shape[1] // 8)
+    padded = np.zeros((len(texts), n * 8), np.uint8)
+    padded[:, :texts.shape[1]] = texts
+    return mix64((padded.view("<u8") * mix64(np.arange(1, n + 1, dtype=np.uint64))).sum(axis=1))
+
+
+def windows(data: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` bytes from each start, one row each."""
+    return np.lib.stride_tricks.sliding_window_view(data, n)[starts] if len(starts) else np.zeros((0, n), np.uint8)
+
+
+def places(segments: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the text of each segment starts, and its length."""
     sizes = segments["passages"].astype(np.int64) + size - 1
-    starts = np.cumsum(sizes) - sizes
-    padded = np.concatenate([data, np.zeros(size, np.uint8)])
+    return np.cumsum(sizes) - sizes, sizes
+
+
+def anchor_digests(segments: np.ndarray, data: np.ndarray, size: int) -> np.ndarray:
+    return digests(windows(data, places(segments, size)[0] + segments["before"], ANCHOR))
+
+
+def pick(segments: np.ndarray, data: np.ndarray, size: int, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some of the segments, with their text."""
+    starts, sizes = places(segments, size)
+    return segments[which], gather(data, starts[which], sizes[which])
+
+
+def range_rows(rows: np.ndarray, ranges: np.ndarray) -> pa.RecordBatch:
+    """Removed ranges as one row per document."""
+    order = np.argsort(rows, kind="stable")
+    distinct, first = np.unique(rows[order], return_index=True)
+    cuts = np.append(first, len(rows)).astype(np.int32)
+    none = pa.nulls(len(distinct), pa.int64())
+    return pa.record_batch(
+        [pa.array(distinct), pa.ListArray.from_arrays(pa.array(cuts), pa.array(ranges[order])), pa.nulls(len(distinct), pa.binary()), none, none],
+        names=FOUND)
+
+
+def settle_passages(segments: np.ndarray, data: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+    """Ranges of passages that a smaller document has among some segments, and all other passages as open."""
+    all_starts, _ = places(segments, size)
+    for low in range(0, len(segments), SEGMENTS_AT_ONCE):
+        own, starts = segments[low:low + SEGMENTS_AT_ONCE], all_starts[low:low + SEGMENTS_AT_ONCE]
+        counts = own["passages"].astype(np.int64)
+        segment = np.repeat(np.arange(len(own)), counts)
+        k = np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)
+        texts, ids = windows(data, starts[segment] + k, size), own["id"][segment]
+        rows, start = own["row"][segment], own["start"][segment].astype(np.int64) + k
+        hashes = digests(texts)
+        order = np.lexsort((ids, hashes))
+        new = np.append(True, np.diff(hashes[order]) != 0)
+        first = np.empty(len(order), np.int64)
+        first[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        lost = (ids > ids[first]) & (texts == texts[first]).all(axis=1)
+        # Neighbouring passages of a segment go as one range.
+        joined = lost[1:] & lost[:-1] & (segment[1:] == segment[:-1])
+        begins, ends = lost & ~np.append(False, joined), lost & ~np.append(joined, False)
+        yield range_rows(rows[begins], start[begins] << 32 | start[ends] + size)
+        left = ~lost
+        n = int(left.sum())
+        passages = pa.Array.from_buffers(pa.binary(), n, [
+            None, pa.py_buffer((np.arange(n + 1) * size).astype(np.int32)), pa.py_buffer(texts[left].tobytes())])
+        yield pa.record_batch(
+            [pa.array(rows[left]), pa.nulls(n, pa.list_(pa.int64())), passages, pa.array(ids[left]), pa.array(start[left])], names=FOUND)
+
+
+def frequent_anchors(anchors: np.ndarray, most: int) -> np.ndarray:
+    """The most frequent anchors, as many as must go so that at most ``most`` segments stay."""
+    distinct, counts = np.unique(anchors, return_counts=True)
+    order = np.argsort(-counts, kind="stable")
+    left = len(anchors) - (np.cumsum(counts[order]) - counts[order])
+    return distinct[order[left > most]]
+
+
+def removed_in_bucket(
+    segments: np.ndarray, data: np.ndarray, size: int, max_texts: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows and ranges (start and end packed in one integer) of passages that a smaller document has.
+
+    Also the numbers of the segments that aren't judged, as their anchor has over ``max_texts`` different ones.
+    """
+    starts, sizes = places(segments, size)
     at = starts + segments["before"]
-    take = lambda first, n: np.ascontiguousarray(padded[first[:, None] + np.arange(n)]).view(f"V{n}").ravel()
-    digest = lambda first, n: mix64((np.frombuffer(take(first, n).tobytes(), "<u8").reshape(len(first), n // 8) * mix64(np.arange(1, n // 8 + 1, dtype=np.uint64))).sum(axis=1))
+    digest = lambda first, n: digests(windows(data, first, n))
     # A shared passage shares its anchor, and half of what is beyond on one side of it.
     kept = np.flatnonzero(repeats(digest(at, ANCHOR)))
     half = ANCHOR + 8 * ((size - ANCHOR) // 16)
@@ -149,6 +238,7 @@ def removed_in_bucket(segments: np.ndarray, data: np.ndarray, size: int) -> tupl
     shared[left] |= repeats(digest(at[kept[left]] - (half - ANCHOR), half))
     kept = kept[shared]
     segments, starts, sizes, at = segments[kept], starts[kept], sizes[kept], at[kept]
+    open_segments = [np.zeros(0, np.int64)]
     anchors = digest(at, ANCHOR)
     texts = [data[s:s + n].tobytes() for s, n in zip(starts.tolist(), sizes.tolist(), strict=True)]
     variants: dict[tuple[int, bytes], list[int]] = {}
@@ -159,6 +249,9 @@ def removed_in_bucket(segments: np.ndarray, data: np.ndarray, size: int) -> tupl
         groups.setdefault(anchor, []).append((text, np.array(members)))
     rows, ranges = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for group in groups.values():
+        if len(group) > max(1, max_texts):
+            open_segments += [kept[members] for _, members in group]
+            continue
         first_ids = [int(segments["id"][members].min()) for _, members in group]
         if len(group) == 1:
             least = [np.full(len(group[0][0]) - size + 1, first_ids[0])]
@@ -171,40 +264,53 @@ def removed_in_bucket(segments: np.ndarray, data: np.ndarray, size: int) -> tupl
                 start = segments["start"][later].astype(np.int64)
                 rows.append(segments["row"][later])
                 ranges.append(start + a << 32 | start + b - 1 + size)
-    return np.concatenate(rows), np.concatenate(ranges)
-
-
-def find_repeated(packed: DataFrame, size: int) -> DataFrame:
-    """Rows (row, ranges) from the segments of each bucket, which must stand together."""
-
-    def solve(parts: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
-        unpacker, segments, data = zstandard.ZstdDecompressor(), [], []
-        for n, columns, text in parts:
-            columns, at, own = unpacker.decompress(columns), 0, np.zeros(n, SEGMENT)
-            for name in SEGMENT.names:
-                own[name] = np.frombuffer(columns, SEGMENT[name], n, at)
-                at += n * SEGMENT[name].itemsize
-            segments.append(own)
-            data.append(np.frombuffer(unpacker.decompress(text), np.uint8))
-        rows, ranges = removed_in_bucket(np.concatenate(segments), np.concatenate(data), size)
-        order = np.argsort(rows, kind="stable")
-        distinct, first = np.unique(rows[order], return_index=True)
-        cuts = np.append(first, len(rows)).astype(np.int32)
-        return pa.record_batch([pa.array(distinct), pa.ListArray.from_arrays(pa.array(cuts), pa.array(ranges[order]))], names=["row", "ranges"])
+    return np.concatenate(rows), np.concatenate(ranges), np.concatenate(open_segments)
+
+
+def find_repeated(packed: DataFrame, size: int, max_segments: int) -> DataFrame:
+    """Removed ranges (row, ranges) from the segments of each bucket, which must stand together.
+
+    A task holds about ``max_segments``. If a bucket has more, its most frequent anchors are
+    settled in parts, and passages that may have a smaller document elsewhere come out as
+    (row, passage, id, start).
+    """
+
+    def unpack(n: int, columns: bytes, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        unpacker = zstandard.ZstdDecompressor()
+        columns, at, own = unpacker.decompress(columns), 0, np.zeros(n, SEGMENT)
+        for name in SEGMENT.names:
+            own[name] = np.frombuffer(columns, SEGMENT[name], n, at)
+            at += n * SEGMENT[name].itemsize
+        return own, np.frombuffer(unpacker.decompress(text), np.uint8)
+
+    def solve(parts: Iterator[tuple[int, bytes, bytes]]) -> Iterator[pa.RecordBatch]:
+        held, n_held, frequent = [], 0, np.zeros(0, np.uint64)
+        for part in parts:
+            held.append(unpack(*part))
+            n_held += part[0]
+            if n_held > max_segments:
+                segments, data = map(np.concatenate, zip(*held, strict=True))
+                anchors = anchor_digests(segments, data, size)
+                others = anchors[~np.isin(anchors, frequent)]
+                frequent = np.union1d(frequent, frequent_anchors(others, max_segments // 2))
+                go = np.isin(anchors, frequent)
+                yield from settle_passages(*pick(segments, data, size, go), size)
+                held, n_held = [pick(segments, data, size, ~go)], int((~go).sum())
+        segments, data = map(np.concatenate, zip(*held, strict=True))
+        if len(frequent):
+            go = np.isin(anchor_digests(segments, data, size), frequent)
+            yield from settle_passages(*pick(segments, data, size, go), size)
+            segments, data = pick(segments, data, size, ~go)
+        rows, ranges, unjudged = removed_in_bucket(segments, data, size, max_segments // 64)
+        yield range_rows(rows, ranges)
+        yield from settle_passages(*pick(segments, data, size, unjudged), size)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, parts = None, []
-        for batch in batches:
-            for bucket, *part in zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True):
-                if bucket != current and parts:
-                    yield solve(parts)
-                    parts = []
-                current = bucket
-                parts.append(part)
-        if parts:
-            yield solve(parts)
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        for _, bucket in groupby(rows, key=itemgetter(0)):
+            yield from solve(part for _, *part in bucket)
 
-    return packed.mapInArrow(find, "row bigint, ranges array<bigint>")
+    return packed.mapInArrow(find, "row bigint, ranges array<bigint>, passage binary, id bigint, start bigint")
 
 
 def cut_ranges(text: bytes, ranges: np.ndarray | None) -> tuple[bytes, int]:
@@ -222,21 +328,29 @@ def cut_ranges(text: bytes, ranges: np.ndarray | None) -> tuple[bytes, int]:
     return b"".join([*kept, text[at:]]), len(gaps)
 
 
-def remove_repeated_passages(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, size: int = 50, id_col: str = "doc_id", text_col: str = "text", max_segments: int = MAX_SEGMENTS
+) -> DataFrame:
     """One row per document: doc_id, ``kept`` (binary), n_bytes and n_spans, the number of removed ranges.
 
     A byte goes if it is in ``size`` bytes that also stand in a document with a
     smaller id. Texts are judged as they came, so what is removed elsewhere still
     counts. Null and short texts lose nothing. Documents without an id come after
     all others and don't take from each other, nor do rows that share an id.
+    ``max_segments`` bounds what a task holds at a time and doesn't change the result.
     """
     rows = docs.select(
         F.col(id_col).alias("doc_id"), id_order(id_col).alias("id"), row_key(id_col, text_col).alias("row"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     packed = deal_segments(rows, math.ceil(total / BUCKET_BYTES) or 1, size)
-    found = find_repeated(packed.repartition("bucket").sortWithinPartitions("bucket"), size)
-    removed = found.groupBy("row").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+    found = materialize(
+        find_repeated(packed.repartition("bucket").sortWithinPartitions("bucket"), size, max_segments), "repeated-passages")
+    # Each part of a frequent anchor's segments left one document per passage, so these groups are small.
+    least = F.min("id").over(Window.partitionBy("passage"))
+    later = found.where("passage is not null").withColumn("least", least).where("id > least").select(
+        "row", F.array(F.shiftleft("start", 32) + F.col("start") + size).alias("ranges"))
+    removed = found.where("passage is null").select("row", "ranges").union(later).groupBy("row").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,7 +2,9 @@
 
 import random
 
-from jobtrail.llm.repeated_passages import remove_repeated_passages
+import pytest
+
+from jobtrail.llm.repeated_passages import MAX_SEGMENTS, remove_repeated_passages
 from jobtrail.llm.suffix_array import suffix_array
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -29,7 +31,8 @@ def expected(pairs, size=50):
     return out
 
 
-def test_equals_search_of_all_passages(spark):
+@pytest.mark.parametrize("max_segments", [MAX_SEGMENTS, 1_000, 20])
+def test_equals_search_of_all_passages(spark, max_segments):
     rng = random.Random(17)
     passages = [prose(rng, rng.randrange(4, 40)) for _ in range(12)] + ["é" * 40, "ab" * 60, "x" * 300]
     texts = odd_texts()
@@ -42,7 +45,7 @@ def test_equals_search_of_all_passages(spark):
         texts.append(text)
     texts += texts[20:30]
     ids = rng.sample(range(-500, 500), len(texts))
-    got = remove_repeated_passages(documents(spark, texts, ids)).collect()
+    got = remove_repeated_passages(documents(spark, texts, ids), max_segments=max_segments).collect()
     want = expected([(i, (t or "").encode()) for i, t in zip(ids, texts)])
     assert len(got) == len(texts) and {r["doc_id"]: (bytes(r["kept"]), r["n_bytes"], r["n_spans"]) for r in got} == want
 
