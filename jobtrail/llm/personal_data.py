@@ -2,7 +2,7 @@
 
 Three transducers rewrite disguised text and remember which source characters
 every rewritten character came from: look-alike characters become ASCII, words
-for digits become digits, and "at" and "dot" in an address become "@" and ".".
+for digits become digits, and "at" and "dot" in an e-mail or IP address become "@" and ".".
 The same expressions then search the plain and the rewritten text, and spans of
 the rewritten text are mapped back.
 """
@@ -37,9 +37,12 @@ DIGIT_WORDS = {
 }
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _GAP = r"[\x20.,-]{1,3}"
-# At least seven digits in a row of which one is spelled; "plus" may stand before them.
-SPELLED = re.compile(rf"\b(?:(?:plus|\+){_GAP}?)?(?:(?:{_WORD}|[0-9]){_GAP}){{6,}}(?:{_WORD}|[0-9])\b", re.I)
-_SPELLED_UNIT = re.compile(rf"(plus|{_WORD}|[0-9+])({_GAP})?", re.I)
+_START = rf"(?:(?:(?<!\w)plus|\+)(?:{_GAP})?|\b)"
+# At least seven digits in a row, each on its own; "plus" may stand before them.
+SPELLED = re.compile(rf"{_START}(?:(?:{_WORD}|[0-9]){_GAP}){{6,}}(?:{_WORD}|[0-9])\b", re.I)
+# Spelled digits among numbers of any length.
+PARTLY_SPELLED = re.compile(rf"{_START}(?:[0-9]+{_GAP})*{_WORD}(?:{_GAP}(?:{_WORD}|[0-9]+))+\b", re.I)
+_SPELLED_UNIT = re.compile(rf"(plus|{_WORD}|\+|[0-9]+)({_GAP})?", re.I)
 
 _AT_SIGN = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s*@\s*)"
 _DOT_WORD = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
@@ -50,6 +53,7 @@ DISGUISED = re.compile(
     rf"(?<![A-Za-z0-9._%+-]){_LOCAL}(?:{_DOT}{_LOCAL}){{0,4}}"
     rf"(?:{_AT_SIGN}{_LABEL}(?:{_DOT}{_LABEL}){{0,4}}{_DOT}|\s+at\s+{_LABEL}(?:{_DOT}{_LABEL}){{0,4}}{_DOT_WORD})[A-Za-z]{{2,}}",
     re.I)
+DISGUISED_IP = re.compile(rf"(?<![0-9])[0-9]+(?:{_DOT}[0-9]+){{3}}", re.I)
 _SEPARATOR = re.compile(rf"({_AT_SIGN}|\s+at\s+)|{_DOT}", re.I)
 # Cheap tests on lower-case text for what no disguised address or number is without.
 _BRACKETED = re.compile(r"[\[({<]\s*(?:at|@|\.)\s*[\])}>]")
@@ -119,11 +123,14 @@ class Rewritten:
 
 
 def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
-    edits = []
-    for m in _SPELLED_UNIT.finditer(text):
+    edits, units = [], list(_SPELLED_UNIT.finditer(text))
+    for m, following in zip(units, [*units[1:], None], strict=True):
         unit = m[1].lower()
-        edits.append((m.start(1), m.end(1), "+" if unit == "plus" else DIGIT_WORDS.get(unit, unit)))
-        if m[2]:
+        if unit.isalpha():
+            edits.append((m.start(1), m.end(1), "+" if unit == "plus" else DIGIT_WORDS[unit]))
+        # What stands between longer numbers tells whether they belong together, so it stays.
+        numbers = following is not None and unit.isdigit() and following[1].isdigit() and len(unit + following[1]) > 2
+        if m[2] and not numbers:
             edits.append((m.start(2), m.end(2), ""))
     return edits
 
@@ -137,9 +144,9 @@ def find_disguised(text: str) -> list[tuple[int, int, int]]:
     passages, lower = [], plain.lower()
     if "dot" in lower or _BRACKETED.search(lower) or "@" in lower and _LOOSE_AT.search(lower):
         passages += [(m, lambda t: [(s.start(), s.end(), "@" if s[1] else ".") for s in _SEPARATOR.finditer(t)])
-                     for m in DISGUISED.finditer(plain)]
+                     for pattern in (DISGUISED, DISGUISED_IP) for m in pattern.finditer(plain)]
     if _TWO_DIGITS.search(lower):
-        passages += [(m, _spelled_digits) for m in SPELLED.finditer(plain)]
+        passages += [(m, _spelled_digits) for pattern in (SPELLED, PARTLY_SPELLED) for m in pattern.finditer(plain)]
     for m, transducer in passages:
         rewritten = Rewritten(m[0], m.start())
         rewritten.replace(transducer(m[0]))

@@ -22,6 +22,12 @@ def found(text):
     ("ｊｏｅ＠ｅｘａｍｐｌｅ．ｃｏｍ", [("email", "ｊｏｅ＠ｅｘａｍｐｌｅ．ｃｏｍ")]),
     ("jоhn@exаmple.com", [("email", "jоhn@exаmple.com")]),
     ("plus one five five five one two three four five six seven", [("phone", "plus one five five five one two three four five six seven")]),
+    ("call +one five five five one two three four five six seven", [("phone", "+one five five five one two three four five six seven")]),
+    ("call +1 nine eight eight 555 2485 now", [("phone", "+1 nine eight eight 555 2485")]),
+    ("in 2020 " + "four " + "one " * 14 + "one", [("card", "four " + "one " * 14 + "one")]),
+    ("host 192[.]168[.]1[.]10 is up", [("ip", "192[.]168[.]1[.]10")]),
+    ("ping 10 dot 0 dot 0 dot 1, not 300 dot 1 dot 1 dot 1", [("ip", "10 dot 0 dot 0 dot 1")]),
+    ("one two: 12.5, 13.7, 14.1, 15.2, 16.9, 17.3 and one 12.5, 13.7, 14.1, 15.2, 16.8", []),
     ("look at example.com, at noon. Dot the i, one two three", []),
     ("meet at 3.30 or at the office", []),
 ])
