@@ -21,14 +21,15 @@ from jobtrail.llm.hashing import find_words, shingle_hashes, text_bytes, text_sl
 from jobtrail.llm.tables import id_order, read_table
 
 WIDTH = 5
-FRACTION = 1 / 8
+FRACTION = 1 / 2
 
 
 def sketch_texts(texts: pa.Array, width: int = WIDTH, fraction: float = FRACTION) -> list[np.ndarray]:
     """Sorted 32-bit hashes of the shingles that each text's fingerprint keeps.
 
-    A text with words always keeps its smallest hash, so that short texts can be
-    compared too; a text without words keeps nothing.
+    A text with words always keeps its smallest hash, so only a text without words
+    keeps nothing. Estimates are rough for texts of a few words, as they keep few
+    hashes: a longer text need not keep the only hash of a short one that it holds.
     """
     limit, out = np.uint64(int(fraction * 2.0**64)), []
     for low, high in text_slices(texts):

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from jobtrail.llm.fingerprints import compare_edited, fingerprint_documents, from_text, likeness, sketch_texts
+from jobtrail.llm.fingerprints import compare_edited, edited, fingerprint_documents, from_text, likeness, sketch_texts
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -45,6 +45,16 @@ def test_containment_of_a_short_text_in_a_long_one():
     assert likeness(sketches[0], sketches[3]) < 0.05
 
 
+def test_short_texts_against_edited_copies():
+    rng = random.Random(9)
+    texts = [prose(rng, rng.randrange(12, 40)) for _ in range(400)]
+    copies = [edited(text, following) for text, following in zip(texts, [*texts[1:], texts[0]])]
+    every = 1 - 2**-40
+    alike = lambda **options: np.array([likeness(*pair) for pair in zip(*(sketch_texts(pa.array(t), **options) for t in (texts, copies)))])
+    true, estimated = alike(fraction=every), alike()
+    assert abs(estimated - true).mean() < 0.12 and (estimated[true >= 0.5] == 0).mean() < 0.01
+
+
 def test_united_fingerprints_are_those_of_the_whole():
     rng = random.Random(8)
     words = prose(rng, 2_000).split()
