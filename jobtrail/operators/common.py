@@ -100,7 +100,7 @@ def number_within(
     )
 
 
-def previous_per_key(df: DataFrame, key: str, order: str, cols: Sequence[str]) -> DataFrame:
+def previous_per_key(df: DataFrame, key: str, order: str | list[str], cols: Sequence[str]) -> DataFrame:
     """Add ``prev_<col>``, the value on the previous row of the key; for keys that have few rows by nature."""
     before = Window.partitionBy(key).orderBy(order)
     return df.withColumns({f"prev_{c}": F.lag(c).over(before) for c in cols})

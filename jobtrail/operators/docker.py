@@ -3,7 +3,8 @@
 Lifecycle events map to statuses: ``create`` -> notStarted, ``start`` ->
 started, ``die`` -> success on exit code 0 else error, ``kill``/``oom`` ->
 error. A ``destroy`` reports a vanished container as ``undefined`` unless the
-container's previous status (since its last destroy) was already terminal.
+container's previous status (since its last destroy) was already terminal;
+snapshots tell that status as well as events do.
 Snapshots (inspect results) map their state the same way and are emitted only
 when a container's status drifts from its previous snapshot.
 """
@@ -53,55 +54,70 @@ def snapshot_configs(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def docker_event_statuses(events: DataFrame) -> DataFrame:
-    """Managed container events -> status rows (before enrichment and dedup).
+def event_status() -> F.Column:
+    """Status that a lifecycle event reports by itself (null for destroy)."""
+    code = F.try_element_at(F.col("Actor.Attributes"), F.lit("exitCode")).try_cast("int")
+    action = F.col("Action")
+    return (
+        F.when(action == "create", F.lit(NOT_STARTED))
+        .when(action == "start", F.lit(STARTED))
+        .when(action == "die", F.when(code == 0, F.lit(OK)).otherwise(F.lit(ERR)))
+        .when(action.isin("kill", "oom"), F.lit(ERR))
+    )
 
-    Copies stored twice (same ``seq``) count once. The destroy rule needs the
-    previous row of the same container in ``seq`` order. A container has a
-    handful of lifecycle events.
-    """
+
+def lifecycle_rows(events: DataFrame) -> DataFrame:
+    """Managed container events with all that their status rows need but the destroy rule."""
     attrs = F.col("Actor.Attributes")
-    rows = select_managed(events).select(
-        "seq", "ingest_ts", "Action", "timeNano",
+    name = F.try_element_at(attrs, F.lit("name"))
+    code = F.try_element_at(attrs, F.lit("exitCode")).try_cast("int")
+    nano = F.col("timeNano")
+    return select_managed(events).select(
+        "seq", "ingest_ts",
         F.col("Actor.ID").alias("container_id"),
-        F.try_element_at(attrs, F.lit("name")).alias("name"),
+        job_id_of(name).alias("job_id"),
+        job_type_of(name, attrs, [DOCKER_TYPE_LABEL]).alias("job_type"),
+        event_status().alias("own_status"),
         F.try_element_at(attrs, F.lit("image")).alias("event_image"),
-        F.try_element_at(attrs, F.lit("exitCode")).alias("exit_raw"),
-        attrs.alias("labels"),
-    )
-    # Copies stored twice are one row; a partial aggregate drops them before any shuffle.
-    rows = rows.dropDuplicates(["container_id", "seq"])
-    base = (
-        F.when(F.col("Action") == "create", F.lit(NOT_STARTED))
-        .when(F.col("Action") == "start", F.lit(STARTED))
-        .when(F.col("Action") == "die",
-              F.when(F.col("exit_raw").try_cast("int") == 0, F.lit(OK)).otherwise(F.lit(ERR)))
-        .when(F.col("Action").isin("kill", "oom"), F.lit(ERR))
-    )
-    rows = previous_per_key(rows.withColumn("__base", base), "container_id", "seq", ["Action", "__base"])
-    prev_action = F.col("prev_Action")
-    prev_status = F.col("prev___base")
-    vanished = prev_action.isNull() | (prev_action == "destroy") | ~prev_status.isin(*TERMINAL)
-    rows = rows.withColumn(
-        "status",
-        F.when(F.col("Action") == "destroy", F.when(vanished, F.lit(UNDEFINED))).otherwise(F.col("__base")),
-    ).where(F.col("status").isNotNull())
-    nano = F.col("timeNano")
-    return rows.select(
-        "seq", "container_id", "name",
-        job_id_of(F.col("name")).alias("job_id"),
-        job_type_of(F.col("name"), F.col("labels"), [DOCKER_TYPE_LABEL]).alias("job_type"),
-        "status",
-        "event_image",
         F.col("Action").alias("message"),
-        F.when(F.col("Action") == "die", F.coalesce(F.col("exit_raw").try_cast("int"), F.lit(-1)))
-        .alias("exit_code"),
+        F.when(F.col("Action") == "die", F.coalesce(code, F.lit(-1))).alias("exit_code"),
         F.when(nano.isNull() | (nano == 0), F.col("ingest_ts"))
         .otherwise(F.timestamp_micros(F.expr("timeNano div 1000")))
         .alias("timestamp"),
     )
 
 
+def with_last_snapshot(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Add ``last_seen`` (ingest_ts, seq, status): the container's newest snapshot before each row, null if none."""
+    seen = snapshot_statuses(snapshots).groupBy("container_id").agg(
+        F.collect_list(F.struct("ingest_ts", "seq", "status")).alias("seen"))
+    earlier = F.filter("seen", lambda s: F.struct(s["ingest_ts"], s["seq"]) < F.struct("ingest_ts", "seq"))
+    return rows.join(seen, "container_id", "left").withColumn("last_seen", F.array_max(earlier)).drop("seen")
+
+
+def docker_event_statuses(events: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Managed container events -> status rows (before enrichment and dedup).
+
+    Copies stored twice (same ``seq``) count once. The destroy rule needs what
+    the container last reported, by event or snapshot, in (ingest_ts, seq)
+    order. A container has a handful of either.
+    """
+    rows = lifecycle_rows(events)
+    # Copies stored twice are one row; a partial aggregate drops them before any shuffle.
+    rows = rows.groupBy("container_id", "seq").agg(F.first(F.struct(*rows.columns)).alias("copy")).select("copy.*")
+    rows = with_last_snapshot(rows, snapshots)
+    rows = previous_per_key(rows, "container_id", ["ingest_ts", "seq"], ["ingest_ts", "seq", "own_status"])
+    seen = F.col("last_seen")
+    by_snapshot = seen.isNotNull() & (
+        F.col("prev_seq").isNull() | (F.struct(seen["ingest_ts"], seen["seq"]) > F.struct("prev_ingest_ts", "prev_seq")))
+    # A destroy has no status of its own, so nothing before it counts for the next one.
+    before = F.when(by_snapshot, seen["status"]).otherwise(F.col("prev_own_status"))
+    vanished = F.when(before.isNull() | ~before.isin(*TERMINAL), F.lit(UNDEFINED))
+    status = F.when(F.col("message") == "destroy", vanished).otherwise(F.col("own_status"))
+    return rows.withColumn("status", status).where(F.col("status").isNotNull()).drop(
+        "own_status", "last_seen", "ingest_ts", "prev_ingest_ts", "prev_seq", "prev_own_status")
+
+
 def enrich_containers(statuses: DataFrame, configs: DataFrame) -> DataFrame:
     """Add the command (and the image, when the event has none) from the container's snapshot."""
     joined = statuses.join(configs, "container_id", "left")
@@ -114,12 +130,16 @@ def enrich_containers(statuses: DataFrame, configs: DataFrame) -> DataFrame:
 
 def docker_status_forwarding(events: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Deduplicated status events of managed containers, ready for the status stream."""
-    statuses = enrich_containers(docker_event_statuses(events), snapshot_configs(snapshots))
-    with_ids = statuses.withColumn(
+    rows = as_status_events(docker_event_statuses(events, snapshots), snapshots)
+    return first_per_key(rows, ["event_id"], [F.col("seq")])
+
+
+def as_status_events(statuses: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Status rows with image, command and content id, before redelivered ids are dropped."""
+    return enrich_containers(statuses, snapshot_configs(snapshots)).withColumn(
         "event_id",
         status_content_id(F.col("job_id"), F.col("job_type"), F.col("status"), F.col("timestamp")),
-    ).withColumn("source", F.lit("docker"))
-    return first_per_key(with_ids, ["event_id"], [F.col("seq")]).select(*STATUS_EVENT_COLUMNS)
+    ).withColumn("source", F.lit("docker")).select(*STATUS_EVENT_COLUMNS)
 
 
 def snapshot_status() -> F.Column:
@@ -147,6 +167,7 @@ def snapshot_statuses(snapshots: DataFrame) -> DataFrame:
     when_text = F.when(finished == NEVER, F.col("State.StartedAt")).otherwise(finished)
     return managed.select(
         "seq",
+        "ingest_ts",
         F.col("Id").alias("container_id"),
         job_id_of(name).alias("job_id"),
         job_type_of(name, F.col("Config.Labels"), [DOCKER_TYPE_LABEL]).alias("job_type"),
@@ -162,7 +183,7 @@ def snapshot_statuses(snapshots: DataFrame) -> DataFrame:
 
 def reconcile_snapshots(snapshots: DataFrame) -> DataFrame:
     """Snapshots whose status differs from the container's previous snapshot (first always)."""
-    rows = snapshot_statuses(snapshots)
+    rows = snapshot_statuses(snapshots).drop("ingest_ts")
     rows = previous_per_key(rows, "container_id", "seq", ["status"])
     changed = F.col("prev_status").isNull() | (F.col("prev_status") != F.col("status"))
     return rows.where(changed).drop("prev_status")

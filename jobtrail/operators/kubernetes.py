@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrail.functions.identity import job_id_of, job_type_of
+from jobtrail.functions.ids import status_content_id
 from jobtrail.functions.vocab import (
     DOCKER_TYPE_LABEL, ERR, K8S_ROLE_LABEL, K8S_TYPE_LABEL, OK, POD_FAILURE_REASONS, ROLE_VALUE,
     STARTED, TERMINAL, UNDEFINED,
 )
-from jobtrail.operators.common import previous_per_key
+from jobtrail.operators.common import first_per_key, previous_per_key
 
 TYPE_LABELS = [DOCKER_TYPE_LABEL, K8S_TYPE_LABEL]
 
@@ -115,21 +116,27 @@ def pod_failures(pods: DataFrame) -> DataFrame:
     )
 
 
-def job_exit_codes(pods: DataFrame) -> DataFrame:
-    """Per Job name: the first terminated exit code among its pods' main containers.
-
-    Pods are ordered by name, then container position, then ``seq``; the pick is
-    a ``min_by`` aggregate, reduced in every task before the shuffle.
-    """
+def exit_code_rows(pods: DataFrame) -> DataFrame:
+    """Exit codes of terminated main containers, under the Job name that labels the pod."""
     rows = pods.select(
         F.try_element_at(F.col("metadata.labels"), F.lit("job-name")).alias("job_name"),
         F.col("metadata.name").alias("pod_name"),
         "seq",
+        "ingest_ts",
         F.posexplode(F.col("status.container_statuses")).alias("pos", "cs"),
     )
-    rows = rows.where(F.col("job_name").isNotNull() & F.col("cs.state.terminated.exit_code").isNotNull())
-    return rows.groupBy("job_name").agg(
-        F.min_by(F.col("cs.state.terminated.exit_code"), F.struct("pod_name", "pos", "seq")).alias("pod_exit_code")
+    return rows.select("job_name", "pod_name", "pos", "seq", "ingest_ts", F.col("cs.state.terminated.exit_code").alias("exit_code")).where(
+        F.col("job_name").isNotNull() & F.col("exit_code").isNotNull())
+
+
+def job_exit_codes(pods: DataFrame) -> DataFrame:
+    """Per Job name: the first terminated exit code among its pods' main containers.
+
+    Pods are ordered by name, then container position, then ``seq``; the pick is
+    a ``min_by`` aggregate, reduced in every task before the shuffle.
+    """
+    return exit_code_rows(pods).groupBy("job_name").agg(
+        F.min_by("exit_code", F.struct("pod_name", "pos", "seq")).alias("pod_exit_code")
     )
 
 
@@ -209,6 +216,18 @@ def merge_pod_failures(rows: DataFrame, failures: DataFrame) -> DataFrame:
     )
 
 
+def k8s_status_forwarding(jobs: DataFrame, pods: DataFrame, namespace: str = "default") -> DataFrame:
+    """Status events of Jobs and their stuck pods, with exit codes; one row per content id."""
+    rows = attach_exit_codes(job_rows(jobs, namespace, include_deleted=True), pods)
+    merged = merge_pod_failures(rows, pod_failures(pods)).withColumn(
+        "event_id", status_content_id(F.col("job_id"), F.col("job_type"), F.col("status"), F.col("timestamp"))
+    ).withColumn("source", F.lit("kubernetes"))
+    return first_per_key(merged, ["event_id"], [F.col("seq"), F.col("origin")]).select(
+        "event_id", "seq", "origin", "job_id", "job_type", "status", "previous_status", "image", "cmd",
+        "message", "exit_code", "timestamp", "source",
+    )
+
+
 def loggable_pods(pods: DataFrame) -> DataFrame:
     """Pod events whose first container runs or ran, and the name their log is filed under."""
     first = F.get(F.col("status.container_statuses"), 0)

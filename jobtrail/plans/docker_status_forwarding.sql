@@ -15,21 +15,31 @@ mapped AS (
                 WHEN 'kill' THEN 'finishedWithError' WHEN 'oom' THEN 'finishedWithError' END AS base
     FROM managed
 ),
-ordered AS (
-    SELECT *, lag(action) OVER w AS prev_action, lag(base) OVER w AS prev_base
-    FROM mapped
-    WINDOW w AS (PARTITION BY container_id ORDER BY seq)
+known AS (
+    SELECT container_id, ingest_ts, seq, 0 AS kind, action, base FROM mapped
+    UNION ALL
+    SELECT Id, ingest_ts, seq, 1, 'snapshot',
+           CASE WHEN coalesce(State.Running, false) OR coalesce(State.Paused, false) THEN 'started'
+                WHEN State.Status = 'created' THEN 'notStarted'
+                WHEN coalesce(State.OOMKilled, false) OR coalesce(State.Dead, false) THEN 'finishedWithError'
+                WHEN State.Status = 'exited' THEN
+                    CASE WHEN State.ExitCode = 0 THEN 'finishedSuccessfully' ELSE 'finishedWithError' END
+                ELSE 'undefined' END
+    FROM docker_snapshots WHERE Config.Labels['io.jobhub.role'] = 'jobstep'
+),
+-- What a container last reported before its destroy, by event or snapshot, since its previous destroy.
+vanished AS (
+    SELECT seq FROM known
+    QUALIFY action = 'destroy' AND coalesce(lag(base) OVER (PARTITION BY container_id ORDER BY ingest_ts, seq, kind), 'none')
+            NOT IN ('finishedSuccessfully', 'finishedWithError', 'undefined')
 ),
 statuses AS (
     SELECT *,
-           CASE WHEN action = 'destroy' THEN
-                    CASE WHEN prev_action IS NULL OR prev_action = 'destroy'
-                              OR prev_base NOT IN ('finishedSuccessfully', 'finishedWithError', 'undefined')
-                         THEN 'undefined' END
+           CASE WHEN action = 'destroy' THEN CASE WHEN seq IN (SELECT seq FROM vanished) THEN 'undefined' END
                 ELSE base END AS status,
            CASE WHEN timeNano IS NULL OR timeNano = 0 THEN ingest_ts
                 ELSE timezone('UTC', make_timestamp(timeNano // 1000)) END AS ts
-    FROM ordered
+    FROM mapped
 ),
 configs AS (
     SELECT Id, arg_max_null(Config.Image, seq) AS snap_image,

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrail.functions.ids import status_content_id
 from jobtrail.functions.vocab import DOCKER_ROLE_LABEL, ROLE_VALUE
 from jobtrail.operators import docker as dk
 from jobtrail.operators import kubernetes as k8s
-from jobtrail.operators.common import first_per_key
 from jobtrail.sources.tables import Tables
 
 
@@ -77,15 +75,7 @@ def k8s_status_forwarding(spark: SparkSession, data_dir: str, namespace: str = "
     """The Kubernetes forwarder: change-detected Job statuses with exit codes, one pod
     failure per Job lifetime, as deduplicated status events with content ids."""
     t = Tables(spark, data_dir)
-    jobs = k8s.attach_exit_codes(k8s.job_rows(t.k8s_jobs, namespace, include_deleted=True), t.k8s_pods)
-    merged = k8s.merge_pod_failures(jobs, k8s.pod_failures(t.k8s_pods))
-    rows = merged.withColumn(
-        "event_id", status_content_id(F.col("job_id"), F.col("job_type"), F.col("status"), F.col("timestamp"))
-    ).withColumn("source", F.lit("kubernetes"))
-    return first_per_key(rows, ["event_id"], [F.col("seq"), F.col("origin")]).select(
-        "event_id", "seq", "origin", "job_id", "job_type", "status", "previous_status", "image", "cmd",
-        "message", "exit_code", "timestamp", "source",
-    )
+    return k8s.k8s_status_forwarding(t.k8s_jobs, t.k8s_pods, namespace)
 
 
 def loggable_pods(spark: SparkSession, data_dir: str) -> DataFrame:

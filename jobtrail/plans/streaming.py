@@ -52,7 +52,7 @@ def streaming_docker_forwarding(spark: SparkSession, data_dir: str) -> DataFrame
     run = new_run_dir(spark, "docker_forwarding")
     snapshots = Tables(spark, data_dir).docker_snapshots
     jobs.docker_forwarding(_src(spark, data_dir, "docker_events"), snapshots, run, f"{run}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/rows")
+    return jobs.docker_status_table(spark, run)
 
 
 def streaming_log_forwarding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +62,22 @@ def streaming_log_forwarding(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/rows")
 
 
+def streaming_k8s_forwarding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kubernetes forwarder run continuously; late rows correct what was published."""
+    run = new_run_dir(spark, "k8s_forwarding")
+    jobs.k8s_forwarding(
+        _src(spark, data_dir, "k8s_jobs"), _src(spark, data_dir, "k8s_pods"), run, f"{run}/_checkpoint"
+    ).awaitTermination()
+    return jobs.k8s_status_table(spark, run)
+
+
 def streaming_pod_failure_watch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kubernetes Job and Pod watch run continuously with per-Job state."""
+    """Kubernetes Job and Pod watch run continuously with the history of every job."""
     run = new_run_dir(spark, "pod_failure_watch")
     jobs.pod_failure_watch(
         _src(spark, data_dir, "k8s_jobs"), _src(spark, data_dir, "k8s_pods"), run, f"{run}/_checkpoint"
     ).awaitTermination()
-    return spark.read.parquet(f"{run}/rows")
+    return jobs.pod_failure_table(spark, run)
 
 
 def streaming_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,12 @@ def encode_events(events: DataFrame, num_shards: int = NUM_SHARDS, kind: str = "
     )
 
 
+def decode_events(encoded: DataFrame, schema: str) -> DataFrame:
+    """The typed columns of events that ``encode_events`` encoded."""
+    event = F.from_json(F.col("data").cast("string"), schema, {"timestampFormat": WIRE_TIMESTAMP})
+    return encoded.select(event.alias("e")).select("e.*")
+
+
 def write_events(events: DataFrame, path: str, num_shards: int = NUM_SHARDS, kind: str = "status") -> None:
     """Append encoded events partitioned by shard, so one job always lands in one shard."""
     encode_events(events, num_shards, kind).write.mode("append").partitionBy("shard").parquet(path)

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtrail.functions.identity import job_id_of
 from jobtrail.functions.ids import status_content_id
-from jobtrail.functions.identity import job_id_of, job_type_of
-from jobtrail.functions.vocab import DOCKER_TYPE_LABEL, ERR, NOT_STARTED, OK, STARTED
 from jobtrail.operators import docker as dk
 from jobtrail.operators import kubernetes as k8s
 from jobtrail.operators import logs as lg
@@ -21,8 +20,10 @@ from jobtrail.operators.common import first_per_key
 from jobtrail.operators.replay import live_events, subscription_kinds
 from jobtrail.operators.status import JOB_STATUS_COLUMNS, confirm_terminals, drop_confirmations, with_status_ids
 from jobtrail.sources.entries import dead_letters, entry_reasons, good_entries
+from jobtrail.sources.sinks import decode_events, encode_events
 from jobtrail.streaming.common import path_exists, read_batches, use_rocksdb_state, write_batch
 from jobtrail.streaming.processors import ContainerLifecycle, FirstArrival, JobWatch, ReadTracker, WorkflowTracker
+from jobtrail.streaming.revisions import as_history_rows, current_events, revised_events
 
 STATUS_ROW = [
     "seq", "job_id", "job_type", "status", "image", "cmd", "message", "exit_code", "source", "event_id", "timestamp",
@@ -151,36 +152,22 @@ def deduped_status_table(spark: SparkSession, out_dir: str) -> DataFrame:
 DOCKER_COLUMNS = [
     "seq", "container_id", "job_id", "job_type", "status", "event_image", "message", "exit_code", "timestamp",
 ]
+DOCKER_EVENT = (
+    "event_id string, seq bigint, job_id string, job_type string, status string, image string, "
+    "cmd string, message string, exit_code int, timestamp timestamp, source string"
+)
 
 
 def docker_forwarding(events: DataFrame, snapshots: DataFrame, out_dir: str, checkpoint: str, trigger=None):
-    """The Docker forwarder as a stream: per-container lifecycle state, then id dedup.
+    """The Docker forwarder as a stream: per-container lifecycle state, then id dedup, then shards by job.
 
-    ``snapshots`` is static (container configs); events are a stream.
+    ``snapshots`` is static: container configs, and what containers last reported. Every
+    event comes with the newest snapshot before it.
     """
-    attrs = F.col("Actor.Attributes")
-    code = F.try_element_at(attrs, F.lit("exitCode")).try_cast("int")
-    name = F.try_element_at(attrs, F.lit("name"))
-    nano = F.col("timeNano")
-    action = F.col("Action")
-    base = (
-        F.when(action == "create", F.lit(NOT_STARTED))
-        .when(action == "start", F.lit(STARTED))
-        .when(action == "die", F.when(code == 0, F.lit(OK)).otherwise(F.lit(ERR)))
-        .when(action.isin("kill", "oom"), F.lit(ERR))
-    )
-    rows = dk.select_managed(events).select(
-        "seq",
-        F.col("Actor.ID").alias("container_id"),
-        job_id_of(name).alias("job_id"),
-        job_type_of(name, attrs, [DOCKER_TYPE_LABEL]).alias("job_type"),
-        base.alias("base_status"),
-        F.try_element_at(attrs, F.lit("image")).alias("event_image"),
-        action.alias("message"),
-        F.when(action == "die", F.coalesce(code, F.lit(-1))).alias("exit_code"),
-        F.when(nano.isNull() | (nano == 0), F.col("ingest_ts"))
-        .otherwise(F.timestamp_micros(F.expr("timeNano div 1000"))).alias("timestamp"),
-    )
+    rows = dk.with_last_snapshot(dk.lifecycle_rows(events), snapshots).select(
+        *[c for c in DOCKER_COLUMNS if c != "status"], "own_status", F.unix_micros("ingest_ts").alias("arrived"),
+        F.unix_micros("last_seen.ingest_ts").alias("seen_at"), F.col("last_seen.seq").alias("seen_seq"),
+        F.col("last_seen.status").alias("seen_status"))
     use_rocksdb_state(events.sparkSession)
     statuses = rows.groupBy("container_id").transformWithStateInPandas(
         ContainerLifecycle(DOCKER_COLUMNS),
@@ -191,21 +178,16 @@ def docker_forwarding(events: DataFrame, snapshots: DataFrame, out_dir: str, che
         outputMode="Append",
         timeMode="None",
     )
-    enriched = dk.enrich_containers(statuses, dk.snapshot_configs(snapshots))
-    with_ids = enriched.withColumn(
-        "event_id", status_content_id(F.col("job_id"), F.col("job_type"), F.col("status"), F.col("timestamp"))
-    ).withColumn("source", F.lit("docker")).select(*dk.STATUS_EVENT_COLUMNS)
-    deduped = with_ids.groupBy("event_id").transformWithStateInPandas(
-        FirstArrival(dk.STATUS_EVENT_COLUMNS),
-        outputStructType=(
-            "event_id string, seq bigint, job_id string, job_type string, status string, image string, "
-            "cmd string, message string, exit_code int, timestamp timestamp, source string"
-        ),
-        outputMode="Append",
-        timeMode="None",
+    deduped = dk.as_status_events(statuses, snapshots).groupBy("event_id").transformWithStateInPandas(
+        FirstArrival(dk.STATUS_EVENT_COLUMNS), outputStructType=DOCKER_EVENT, outputMode="Append", timeMode="None",
     )
-    writer = deduped.writeStream.format("parquet").option("path", f"{out_dir}/rows").outputMode("append")
-    return _start(writer, checkpoint, trigger)
+    writer = encode_events(deduped).writeStream.format("parquet").partitionBy("shard").option("path", f"{out_dir}/events")
+    return _start(writer.outputMode("append"), checkpoint, trigger)
+
+
+def docker_status_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The status events that ``docker_forwarding`` published."""
+    return decode_events(spark.read.parquet(f"{out_dir}/events"), DOCKER_EVENT)
 
 
 # --- log forwarding ----------------------------------------------------------------------
@@ -235,35 +217,56 @@ def log_forwarding(chunks: DataFrame, out_dir: str, checkpoint: str, trigger=Non
 
 # --- Kubernetes watch --------------------------------------------------------------------
 
-WATCH_COLUMNS = [
-    "seq", "origin", "job_name", "job_id", "job_type", "status", "previous_status", "message", "exit_code",
-    "timestamp",
-]
+K8S_EVENT = (
+    "event_id string, seq bigint, origin string, job_id string, job_type string, status string, previous_status string, "
+    "image string, cmd string, message string, exit_code int, timestamp timestamp, source string"
+)
+WATCH_EVENT = (
+    "seq bigint, origin string, job_name string, job_id string, job_type string, status string, previous_status string, "
+    "message string, exit_code int, timestamp timestamp"
+)
+
+
+def _watch_rows(jobs: DataFrame, pods: DataFrame, namespace: str) -> DataFrame:
+    """Job events and pod failures as rows of their job's history."""
+    rows = k8s.job_rows(jobs, namespace, include_deleted=True).withColumn("message", F.lit(""))
+    failures = k8s.pod_failures(pods).withColumn("ingest_ts", F.col("timestamp"))
+    out = None
+    for origin, part in (("job", rows), ("pod", failures)):
+        part = part.drop("source", "pod_name").withColumns({
+            "origin": F.lit(origin), "arrived": F.unix_micros("ingest_ts"), "source": F.lit("kubernetes"),
+            "event_id": status_content_id(F.col("job_id"), F.col("job_type"), F.col("status"), F.col("timestamp")),
+        })
+        part = as_history_rows(part, F.col("job_id"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def k8s_forwarding(jobs: DataFrame, pods: DataFrame, out_dir: str, checkpoint: str, namespace: str = "default", trigger=None):
+    """The Kubernetes forwarder as a stream; Jobs and pods may arrive at different times and out of order.
+
+    Events that later rows complete or prove wrong are corrected or withdrawn.
+    """
+    codes = k8s.exit_code_rows(pods).withColumn("origin", F.lit("code"))
+    rows = _watch_rows(jobs, pods, namespace).unionByName(as_history_rows(codes, job_id_of(F.col("job_name"))))
+    return _start(revised_events(rows, JobWatch(["event_id"]), f"{out_dir}/events"), checkpoint, trigger)
+
+
+def k8s_status_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The status events of ``k8s_forwarding`` as they stand."""
+    return current_events(spark, f"{out_dir}/events", K8S_EVENT, ["event_id"])
 
 
 def pod_failure_watch(jobs: DataFrame, pods: DataFrame, out_dir: str, checkpoint: str,
                       namespace: str = "default", trigger=None):
     """Job status changes with at most one pod failure per Job lifetime, as a stream."""
-    job_rows = k8s.job_rows(jobs, namespace, include_deleted=True).select(
-        "seq", "ingest_ts", "type", "job_name", "job_id", "job_type", "status", "timestamp",
-        F.lit("").alias("message"), F.lit(None).cast("int").alias("exit_code"), F.lit("job").alias("origin"),
-    )
-    pod_rows = k8s.pod_failures(pods).select(
-        "seq", F.col("timestamp").alias("ingest_ts"), F.lit("POD").alias("type"), "job_name", "job_id",
-        "job_type", "status", "timestamp", "message", "exit_code", F.lit("pod").alias("origin"),
-    )
-    use_rocksdb_state(jobs.sparkSession)
-    out = job_rows.unionByName(pod_rows).groupBy("job_name").transformWithStateInPandas(
-        JobWatch(WATCH_COLUMNS),
-        outputStructType=(
-            "seq bigint, origin string, job_name string, job_id string, job_type string, status string, "
-            "previous_status string, message string, exit_code int, timestamp timestamp"
-        ),
-        outputMode="Append",
-        timeMode="None",
-    )
-    writer = out.writeStream.format("parquet").option("path", f"{out_dir}/rows").outputMode("append")
-    return _start(writer, checkpoint, trigger)
+    rows = _watch_rows(jobs, pods, namespace)
+    return _start(revised_events(rows, JobWatch(["origin", "seq"]), f"{out_dir}/events"), checkpoint, trigger)
+
+
+def pod_failure_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows of ``pod_failure_watch`` as they stand."""
+    return current_events(spark, f"{out_dir}/events", WATCH_EVENT, ["origin", "seq"])
 
 
 # --- quarantine and fan-out --------------------------------------------------------------

@@ -57,8 +57,9 @@ class FirstArrival(StatefulProcessor):
 class ContainerLifecycle(StatefulProcessor):
     """Per container: drop copies, and turn ``destroy`` into ``undefined`` when it vanished.
 
-    Input rows carry a mapped ``base_status`` (null for destroy). A destroy is
-    reported unless the previous status since the last destroy was terminal.
+    Input rows carry the status that the event itself reports (null for destroy)
+    and the newest snapshot before it. A destroy is reported unless the newest
+    event or snapshot since the last destroy was terminal.
     """
 
     def __init__(self, columns: list[str]):
@@ -66,33 +67,31 @@ class ContainerLifecycle(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         schema = StructType([
-            StructField("last_seq", LongType()),
-            StructField("last_action", StringType()),
-            StructField("last_status", StringType()),
+            StructField("arrived", LongType()),
+            StructField("seq", LongType()),
+            StructField("status", StringType()),
         ])
         self.state = handle.getValueState("last", schema)
 
     def handleInputRows(self, key, rows, timerValues):
-        pdf = _frames(rows).sort_values("seq", kind="stable")
-        last_seq, last_action, last_status = self.state.get() if self.state.exists() else (None, None, None)
-        keep, statuses = [], []
-        for seq, action, base in zip(pdf["seq"], pdf["message"], pdf["base_status"]):
-            if last_seq is not None and seq == last_seq:
-                keep.append(False)
+        pdf = _frames(rows).sort_values(["arrived", "seq"], kind="stable")
+        last = self.state.get() if self.state.exists() else None
+        statuses = []
+        for row in pdf.itertuples(index=False):
+            at = (int(row.arrived), int(row.seq))
+            if last is not None and at == tuple(last[:2]):
                 statuses.append(None)
                 continue
-            if action == "destroy":
-                vanished = last_action is None or last_action == "destroy" or last_status not in TERMINAL
-                keep.append(bool(vanished))
-                statuses.append(UNDEFINED if vanished else None)
-                last_action, last_status = "destroy", None
-            else:
-                keep.append(True)
-                statuses.append(base)
-                last_action, last_status = action, base
-            last_seq = seq
-        self.state.update((int(last_seq) if last_seq is not None else None, last_action, last_status))
-        out = pdf.assign(status=statuses)[keep]
+            status = row.own_status
+            if row.message == "destroy":
+                seen = pd.notna(row.seen_at) and (last is None or (row.seen_at, row.seen_seq) > tuple(last[:2]))
+                before = row.seen_status if seen else last and last[2]
+                status = None if before in TERMINAL else UNDEFINED
+            statuses.append(status)
+            last = (*at, row.own_status)
+        self.state.update(tuple(last))
+        out = pdf.assign(status=statuses)
+        out = out[out["status"].notna()]
         if len(out):
             yield out[self.columns]
 
@@ -145,47 +144,45 @@ class ReadTracker(StatefulProcessor):
         pass
 
 
-class JobWatch(StatefulProcessor):
-    """Per Kubernetes Job name: status changes plus at most one pod failure per lifetime.
+class JobWatch:
+    """The status events of a job's Kubernetes Jobs: changes of status, and one pod failure per lifetime.
 
-    Rows are Job events (ADDED, MODIFIED, LISTED, DELETED) and pod failures
-    (type POD), folded in (ingest_ts, seq) order with the last status and a
-    failure flag; DELETED clears both.
+    Rows are Job events (ADDED, MODIFIED, LISTED, DELETED), pod failures and exit
+    codes of pods, told apart by ``origin``. Per Job name they are folded in
+    (arrived, seq) order with the last status and a failure flag; DELETED clears
+    both. Of events with equal ``ids`` the one with the lowest seq counts.
     """
 
-    def __init__(self, columns: list[str]):
-        self.columns = columns
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        schema = StructType([StructField("last", StringType()), StructField("failed", BooleanType())])
-        self.state = handle.getValueState("job", schema)
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _frames(rows).sort_values(["ingest_ts", "seq", "origin"], kind="stable")
-        last, failed = self.state.get() if self.state.exists() else (None, False)
-        keep, previous = [], []
-        for kind, status in zip(pdf["type"], pdf["status"]):
-            emit, prev = False, None
-            if kind == "DELETED":
-                last, failed = None, False
-            elif kind == "POD":
-                if not failed and last not in (OK, ERR):
-                    emit, failed, last = True, True, ERR
-            elif kind == "LISTED":
-                emit, prev, last = True, last, status
+    def __init__(self, ids: list[str]):
+        self.ids = ids
+
+    def __call__(self, rows: list[dict]) -> dict[tuple, dict]:
+        codes = {}
+        for row in sorted((r for r in rows if r["origin"] == "code"), key=lambda r: (r["pod_name"], r["pos"], r["seq"])):
+            codes.setdefault(row["job_name"], row["exit_code"])
+        last, failed, events = {}, set(), []
+        for row in sorted((r for r in rows if r["origin"] != "code"), key=lambda r: (r["arrived"], r["seq"], r["origin"])):
+            name, kind, status = row["job_name"], row.get("type"), row["status"]
+            before, event = last.get(name), None
+            if row["origin"] == "pod":
+                if name not in failed and before not in (OK, ERR):
+                    event = row
+                    failed.add(name)
+                    last[name] = ERR
+            elif kind == "DELETED":
+                last.pop(name, None)
+                failed.discard(name)
             else:
-                if last is None or status != last:
-                    emit, prev = True, last
-                last = status
-            keep.append(emit)
-            previous.append(prev)
-        self.state.update((last, bool(failed)))
-        out = pdf.assign(previous_status=previous)[keep]
-        if len(out):
-            yield out[self.columns]
-
-    def close(self) -> None:
-        pass
+                if kind == "LISTED" or status != before:
+                    code = codes.get(name) if status in TERMINAL else None
+                    event = row | {"previous_status": before, "exit_code": code}
+                last[name] = status
+            if event is not None:
+                events.append(event)
+        out = {}
+        for event in sorted(events, key=lambda e: (e["seq"], e["origin"])):
+            out.setdefault(tuple(event[name] for name in self.ids), event)
+        return out
 
 
 class WorkflowTracker(StatefulProcessor):

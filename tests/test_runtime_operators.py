@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from jobtrail.operators import docker as dk
 from jobtrail.operators import kubernetes as k8s
+from jobtrail.streaming import jobs
+from jobtrail.streaming.common import stream_table
 from tests.helpers import make, ts
 
 ROLE = {"io.jobhub.role": "jobstep"}
@@ -30,7 +32,8 @@ def test_docker_event_statuses(spark):
     unmanaged = dev(15, "start", cid="c9", name="j9")
     unmanaged["Actor"]["Attributes"]["io.jobhub.role"] = "other"
     events = make(spark, "docker_events", rows + [unmanaged])
-    got = {r.seq: r for r in dk.docker_event_statuses(events).collect()}
+    none = make(spark, "docker_snapshots", [])
+    got = {r.seq: r for r in dk.docker_event_statuses(events, none).collect()}
     assert got[1].status == "notStarted" and got[2].status == "started"
     assert got[3].status == "finishedSuccessfully" and got[3].exit_code == 0 and got[3].job_id == "j1"
     assert 4 not in got  # destroy after a terminal status: nothing to report
@@ -40,7 +43,7 @@ def test_docker_event_statuses(spark):
     assert got[10].status == "finishedWithError" and got[10].exit_code == -1
     assert got[11].status == "finishedWithError" and got[11].exit_code == -1
     assert got[12].status == "finishedWithError" and 13 not in got and 15 not in got
-    assert sum(1 for r in dk.docker_event_statuses(events).collect() if r.seq == 6) == 1  # copies count once
+    assert sum(1 for r in dk.docker_event_statuses(events, none).collect() if r.seq == 6) == 1  # copies count once
 
 
 def test_docker_forwarding_dedups_and_enriches(spark):
@@ -61,6 +64,36 @@ def snap(seq, cid="c1", **state):
             "State": dict({"StartedAt": "2026-03-02T00:00:00.1234567Z", "FinishedAt": "0001-01-01T00:00:00Z"}, **state)}
 
 
+def test_snapshots_count_for_the_destroy_rule(spark, tmp_path):
+    """A snapshot between the last event and the destroy tells how the container ended."""
+    def at(minute, row):
+        return row | {"ingest_ts": ts(f"2026-03-02 00:{minute:02}:00")}
+
+    done = {"Status": "exited", "ExitCode": 0}
+    events = [
+        at(1, dev(1, "start", cid="a", name="ja")), at(5, dev(9, "destroy", cid="a", name="ja")),
+        at(1, dev(2, "start", cid="b", name="jb")), at(5, dev(10, "destroy", cid="b", name="jb")),
+        at(1, dev(3, "die", cid="c", name="jc", code="0")), at(5, dev(11, "destroy", cid="c", name="jc")),
+        at(3, dev(4, "start", cid="d", name="jd")), at(5, dev(12, "destroy", cid="d", name="jd")),
+        at(1, dev(5, "destroy", cid="e", name="je")), at(5, dev(13, "destroy", cid="e", name="je")),
+    ]
+    snapshots = [
+        at(2, snap(1, "a", **done)),
+        at(6, snap(2, "b", **done)),  # after the destroy: tells nothing about it
+        at(2, snap(3, "c", Running=True)),  # newer than the end: running again
+        at(2, snap(4, "d", **done)),  # older than the start
+        at(0, snap(5, "e", **done)),  # before the first destroy, which it silences; the second has nothing before it
+    ]
+    events, snapshots = make(spark, "docker_events", events), make(spark, "docker_snapshots", snapshots)
+    vanished = {r.seq for r in dk.docker_event_statuses(events, snapshots).collect() if r.message == "destroy"}
+    assert vanished == {10, 11, 12, 13}
+    events.coalesce(1).write.parquet(str(tmp_path / "in"))
+    jobs.docker_forwarding(
+        stream_table(spark, str(tmp_path / "in"), "docker_events"), snapshots, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    live = jobs.docker_status_table(spark, str(tmp_path / "out")).where("message = 'destroy'").collect()
+    assert {r.seq for r in live} == vanished
+
+
 def test_snapshot_statuses_and_reconcile(spark):
     rows = [
         snap(1, "a", Paused=True, Status="paused"),

@@ -72,7 +72,9 @@ def test_docker_forwarding_parity(spark, tmp_path):
     run_twice(tmp, ["docker_events"], lambda: jobs.docker_forwarding(
         stream_table(spark, folder, "docker_events", 1), snaps, out, os.path.join(tmp, "ck")))
     want = dk.docker_status_forwarding(read_table(spark, data_dir("sf0.01"), "docker_events"), snaps)
-    same(spark.read.parquet(f"{out}/rows"), want, dk.STATUS_EVENT_COLUMNS)
+    same(jobs.docker_status_table(spark, out), want, dk.STATUS_EVENT_COLUMNS)
+    shards = spark.read.parquet(f"{out}/events").select("stream", "shard").distinct().collect()
+    assert len(shards) == 8 and all(r["stream"] == f"status:{r['shard']}" for r in shards)
 
 
 def test_log_forwarding_parity(spark, tmp_path):
@@ -119,20 +121,41 @@ def test_restart_after_a_torn_write(spark, tmp_path):
     assert read_batches(spark, path).count() == 10
 
 
+def released_apart(tmp, late, early, start):
+    """Run as one table's rows come batches after the other's, with a restart in between."""
+    release(tmp, early, PARTS)
+    os.makedirs(os.path.join(tmp, late), exist_ok=True)
+    start().awaitTermination()
+    for part in (PARTS // 2, PARTS):
+        release(tmp, late, part)
+        start().awaitTermination()
+
+
+def test_k8s_forwarding_parity(spark, tmp_path):
+    tmp = str(tmp_path)
+    jobs_folder, pods_folder = land(spark, tmp, "k8s_jobs")[0], land(spark, tmp, "k8s_pods")[0]
+    out = os.path.join(tmp, "out")
+    released_apart(tmp, "k8s_pods", "k8s_jobs", lambda: jobs.k8s_forwarding(
+        stream_table(spark, jobs_folder, "k8s_jobs", 2), stream_table(spark, pods_folder, "k8s_pods", 2),
+        out, os.path.join(tmp, "ck")))
+    d = data_dir("sf0.01")
+    want = k8s.k8s_status_forwarding(read_table(spark, d, "k8s_jobs"), read_table(spark, d, "k8s_pods"))
+    same(jobs.k8s_status_table(spark, out), want, want.columns)
+
+
 def test_pod_failure_watch_parity(spark, tmp_path):
     tmp = str(tmp_path)
-    jobs_folder, bounds = land(spark, tmp, "k8s_jobs", order="ingest_ts")
-    pods_folder, _ = land(spark, tmp, "k8s_pods", order="ingest_ts", bounds=bounds)
+    jobs_folder, pods_folder = land(spark, tmp, "k8s_jobs")[0], land(spark, tmp, "k8s_pods")[0]
     out = os.path.join(tmp, "out")
-    run_twice(tmp, ["k8s_jobs", "k8s_pods"], lambda: jobs.pod_failure_watch(
-        stream_table(spark, jobs_folder, "k8s_jobs", 1), stream_table(spark, pods_folder, "k8s_pods", 1),
+    released_apart(tmp, "k8s_jobs", "k8s_pods", lambda: jobs.pod_failure_watch(
+        stream_table(spark, jobs_folder, "k8s_jobs", 2), stream_table(spark, pods_folder, "k8s_pods", 2),
         out, os.path.join(tmp, "ck")))
     d = data_dir("sf0.01")
     want = k8s.merge_pod_failures(
         k8s.job_rows(read_table(spark, d, "k8s_jobs"), include_deleted=True),
         k8s.pod_failures(read_table(spark, d, "k8s_pods")),
     )
-    same(spark.read.parquet(f"{out}/rows"), want, ["seq", "origin", "status", "previous_status"])
+    same(jobs.pod_failure_table(spark, out), want, [c for c in want.columns if c not in ("image", "cmd")])
 
 
 @pytest.mark.parametrize("which", ["quarantine", "log_store"])
