@@ -35,8 +35,8 @@ SEVERITY_RULES = [
     ("warn", r"^S*(WARN|WARNING)(S|:)".replace("S", _JS_SPACE)),
 ]
 
-# Token characters for log search: Unicode letters and digits.
-TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
+# Token characters for log search: Unicode letters and decimal digits.
+TOKEN_SPLIT = r"[^\p{L}\p{Nd}]+"
 
 
 def _normalised(text: Column, pattern: str, date: int, clock: int, seconds: int | None, fraction: int,
@@ -89,6 +89,6 @@ def severity(line: Column) -> Column:
 
 
 def tokens(text: Column) -> Column:
-    """Lower-cased maximal runs of letters and digits, in order."""
-    parts = F.split(F.lower(text), TOKEN_SPLIT)
-    return F.filter(parts, lambda t: t != "")
+    """Maximal runs of letters and digits in order, lower-cased once they are cut out."""
+    parts = F.filter(F.split(text, TOKEN_SPLIT), lambda t: t != "")
+    return F.transform(parts, F.lower)

@@ -405,7 +405,7 @@ def workflow_event_log(moves: DataFrame, existing: DataFrame | None = None) -> D
     ``moves`` are transitions (plus final events) with a per-job ``position``.
     An empty error becomes null. The first row per id in position order is
     kept; ids already in ``existing`` are dropped. ``id`` numbers the kept rows
-    per job in insertion order.
+    per job in insertion order, after the job's greatest id in ``existing``.
     """
     rows = moves.withColumn("error", F.when(F.col("error") != "", F.col("error"))).withColumn(
         "event_id",
@@ -415,10 +415,12 @@ def workflow_event_log(moves: DataFrame, existing: DataFrame | None = None) -> D
         ),
     )
     rows = first_per_key(rows, ["event_id"], [F.col("position")])
+    number = F.row_number().over(Window.partitionBy("job_id").orderBy("position"))
     if existing is not None:
         rows = rows.join(existing.select("event_id"), "event_id", "left_anti")
-    w = Window.partitionBy("job_id").orderBy("position")
-    return rows.withColumn("id", F.row_number().over(w)).select(
+        rows = rows.join(existing.groupBy("job_id").agg(F.max("id").alias("__last")), "job_id", "left")
+        number = number + F.coalesce("__last", F.lit(0))
+    return rows.withColumn("id", number).select(
         "event_id", "job_id", "id", "current_step", "current_step_status", "workflow_status",
         "error", F.col("timestamp").alias("created_at"),
     )

@@ -116,3 +116,8 @@ def test_severity_rules(spark):
 def test_tokens(spark):
     got = one(spark, tokens(F.col("l")), [("Héllo, WORLD_x 12!",), ("",)], "l string")
     assert got == [["héllo", "world", "x", "12"], []]
+
+
+def test_tokens_are_cut_before_they_are_lower_cased(spark):
+    got = one(spark, tokens(F.col("l")), [("İstanbul 2½ kg",)], "l string")
+    assert [[len(t) for t in row] for row in got] == [[9, 1, 2]]

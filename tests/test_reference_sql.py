@@ -2,10 +2,12 @@
 
 import pytest
 
-from jobtrail.plans import entries, logs, reference_sql, replay, runtime, status, streaming, workflow
+from jobtrail.plans import diagnosis, entries, logs, reference_sql, replay, runtime, status, streaming, workflow
 from tests.helpers import assert_same
 
 QUERIES = {
+    "error_signatures": diagnosis.error_signatures,
+    "compute_usage_by_user": diagnosis.compute_usage_by_user,
     "verdict_counts": workflow.verdict_counts,
     "workflow_verdicts": workflow.workflow_verdicts,
     "submission_intake": workflow.submission_intake,
