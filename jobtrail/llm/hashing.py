@@ -1,8 +1,8 @@
 """Word and shingle hashes of whole Arrow batches of text, computed with numpy.
 
 Words are maximal runs of bytes other than ASCII white space (0x09-0x0D, 0x20).
-ASCII letters hash alike in either case. Work proceeds in slices of a few
-megabytes, so memory stays bounded for long texts.
+ASCII letters hash alike in either case. Work proceeds in slices of a megabyte,
+which takes some thirty times as much memory for hashes and positions.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 

@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -230,15 +229,14 @@ def learn_toxicity(
     draw = lambda seed, share: F.pmod(F.xxhash64(F.lit(seed), "__id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, share))
     rows = docs.where(~held_out(id_col)).select(key, F.coalesce(F.col(text_col), F.lit("")).alias("__text"))
 
-    @F.pandas_udf("binary")
-    def all_features(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def all_features(texts: pa.Array) -> pa.Array:
         out = []
-        texts = pa.array(texts, pa.large_string())
         for (low, high), (hashes, owner) in zip(text_slices(texts), text_features(texts), strict=True):
             bounds = np.searchsorted(owner, np.arange(high - low + 1))
             out += [pack(*np.unique(hashes[:, a:b], return_counts=True)).tobytes()
                     for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        return pd.Series(out, dtype=object)
+        return pa.array(out, pa.binary())
 
     confirmed = marked.where((F.col("__toxic") == 1) & draw(1, max_positive / n_toxic)).select("__id")
     # At most about max_positive ids, so the texts need no shuffle.
@@ -251,13 +249,13 @@ def learn_toxicity(
     vocabulary = Vocabulary(seen[counts >= max(2, min_share * len(positive))].astype(np.uint32))
     known = known.within(vocabulary.features)
 
-    @F.pandas_udf("binary")
-    def known_features(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def known_features(texts: pa.Array) -> pa.Array:
         out = []
-        for owner, packed, n in vocabulary.find(pa.array(texts, pa.large_string())):
+        for owner, packed, n in vocabulary.find(texts):
             bounds = np.searchsorted(owner, np.arange(n + 1))
             out += [packed[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        return pd.Series(out, dtype=object)
+        return pa.array(out, pa.binary())
 
     unlabelled = rows.where(draw(2, max_unlabelled / max(1, docs.count()))).select(known_features("__text").alias("features"))
     unlabelled = sorted(map(bytes, unlabelled.toPandas()["features"]))
@@ -269,18 +267,23 @@ def learn_toxicity(
     return ToxicityModel(Vocabulary(vocabulary.features[used]), weights[[*used, -1]])
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """Adds ``toxicity``, 0 to 1: the mean of the classifiers' estimates for the whole text.
+def toxicity_of(text: Column, model: ToxicityModel) -> Column:
+    """How toxic a text is, 0 to 1: the mean of the classifiers' estimates for the whole of it.
 
     Repeated words count by the logarithm of their number. Null and empty texts
     get the estimate for a text without known words.
     """
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(pa.array(texts, pa.large_string())))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(texts))
+
+    return score(F.coalesce(text, F.lit("")))
 
-    return docs.withColumn("toxicity", score(F.coalesce(F.col(text_col), F.lit(""))))
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """Adds ``toxicity`` to the documents, in place of a column of that name."""
+    return docs.withColumn("toxicity", toxicity_of(F.col(text_col), model))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
