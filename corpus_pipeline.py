@@ -18,7 +18,7 @@ from jobtrail.llm.similar_documents import keep_one_of_each_group
 from jobtrail.llm.source_mixing import mixed_documents
 from jobtrail.llm.tables import read_table
 from jobtrail.llm.token_files import export_tokens
-from jobtrail.llm.toxicity import learn_toxicity, score_toxicity
+from jobtrail.llm.toxicity import learn_toxicity, toxicity_of
 from jobtrail.session import materialize
 
 MAX_TOXICITY = 0.3
@@ -27,7 +27,7 @@ MAX_TOXICITY = 0.3
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with an estimated toxicity below ``MAX_TOXICITY``."""
     model = learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).where(F.col("toxicity") < MAX_TOXICITY).select(docs.columns)
+    return docs.where(toxicity_of(F.col("text"), model) < MAX_TOXICITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
