@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 
 from jobtrail.llm.tables import read_table
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+# An address starts where its run of digits does, so no other place is tried.
+IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ("email", "ip", "card", "phone")
@@ -40,8 +43,8 @@ _GAP = r"[\x20.,-]{1,3}"
 _START = rf"(?:(?:(?<!\w)plus|\+)(?:{_GAP})?|\b)"
 # At least seven digits in a row, each on its own; "plus" may stand before them.
 SPELLED = re.compile(rf"{_START}(?:(?:{_WORD}|[0-9]){_GAP}){{6,}}(?:{_WORD}|[0-9])\b", re.I)
-# Spelled digits among numbers of any length.
-PARTLY_SPELLED = re.compile(rf"{_START}(?:[0-9]+{_GAP})*{_WORD}(?:{_GAP}(?:{_WORD}|[0-9]+))+\b", re.I)
+# Spelled digits among numbers of any length; no card has more than 19 digits.
+PARTLY_SPELLED = re.compile(rf"{_START}(?:[0-9]+{_GAP}){{0,18}}{_WORD}(?:{_GAP}(?:{_WORD}|[0-9]+))+\b", re.I)
 _SPELLED_UNIT = re.compile(rf"(plus|{_WORD}|\+|[0-9]+)({_GAP})?", re.I)
 
 _AT_SIGN = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s*@\s*)"
@@ -67,11 +70,23 @@ def passes_luhn(digits: str) -> bool:
     return sum(map(int, digits[-1::-2] + doubled)) % 10 == 0
 
 
+def find_emails(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of e-mail addresses, found from their "@" outwards, so that long runs of letters cost one look."""
+    done, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > done and text[start - 1] in LOCAL_PART:
+            start -= 1
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            yield start, domain.end()
+            done = domain.end()
+        at = text.find("@", at + 1)
+
+
 def find_plain(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of undisguised personal data, leftmost and not overlapping per kind."""
-    found = []
-    if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
+    found = [(start, 0, end) for start, end in find_emails(text)]
     found += [(m.start(), 1, m.end()) for m in IP.finditer(text)
               if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split(".")))]
     for m in CARD.finditer(text):
@@ -159,11 +174,14 @@ def find_disguised(text: str) -> list[tuple[int, int, int]]:
 def find_personal_data(text: str | None) -> tuple[list, list]:
     """Plain spans, and all spans: disguised ones are added where no plain one of their kind overlaps."""
     plain = find_plain(text or "")
-    spans = list(plain)
+    # Spans of a kind don't overlap, so only the neighbours of a new one can.
+    spans = [[(start, end) for start, k, end in plain if k == kind] for kind in range(len(KINDS))]
     for start, kind, end in find_disguised(text or ""):
-        if not any(k == kind and s < end and start < e for s, k, e in spans):
-            spans.append((start, kind, end))
-    return plain, sorted(spans)
+        own = spans[kind]
+        at = bisect(own, (start, end))
+        if (at == 0 or own[at - 1][1] <= start) and (at == len(own) or end <= own[at][0]):
+            own.insert(at, (start, end))
+    return plain, sorted((start, kind, end) for kind, own in enumerate(spans) for start, end in own)
 
 
 def detect_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:

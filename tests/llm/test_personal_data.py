@@ -1,10 +1,12 @@
 """Personal data: plain finds against the bare expressions, disguised ones by example. All of it is made up."""
 
 import random
+import re
+import time
 
 import pytest
 
-from jobtrail.llm.personal_data import KINDS, Rewritten, detect_personal_data, find_personal_data, passes_luhn
+from jobtrail.llm.personal_data import KINDS, Rewritten, detect_personal_data, find_personal_data, find_plain, passes_luhn
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -56,3 +58,33 @@ def test_spark_gives_the_same(spark):
         assert [tuple(s) for s in row["plain_spans"]] == [(KINDS[k], s, e) for s, k, e in plain]
         assert [tuple(s) for s in row["pii_spans"]] == [(KINDS[k], s, e) for s, k, e in every]
     assert detect_personal_data(documents(spark, [])).count() == 0
+
+
+BARE = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
+
+
+def bare_search(text):
+    """Plain spans by the bare expressions, judged match by match."""
+    out = []
+    for kind, pattern in enumerate(BARE):
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m[0])
+            good = [True, all(int(part) <= 255 for part in m[0].split(".")) if kind == 1 else None,
+                    14 <= len(digits) <= 19 and passes_luhn(digits), 10 <= len(digits) <= 15][kind]
+            out += [(m.start(), kind, m.end())] if good else []
+    return sorted(out)
+
+
+def test_plain_spans_equal_the_bare_expressions():
+    rng = random.Random(8)
+    parts = ["a", "b.c", "@", "@", ".", "1", "10", "255", "256", "4111111111111111", "+", " ", "-", "(", "x@y.z", "1.2.3.4", "é", "%", "+49 30 123456"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randrange(1, 14)))
+        assert find_plain(text) == bare_search(text), text
+
+
+@pytest.mark.parametrize("text", ["a" * 1_000_000 + "@", "1" * 1_000_000, "12 " * 300_000 + "one 1", "a@" * 300_000, "1." * 400_000])
+def test_long_runs_take_linear_time(text):
+    began = time.process_time()
+    find_personal_data(text)
+    assert time.process_time() - began < 10
