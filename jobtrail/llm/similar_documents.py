@@ -19,7 +19,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +54,14 @@ def common_shingles(docs: DataFrame, width: int, min_docs: int = 10) -> tuple[np
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0), width)])
-            shingles, counts = np.unique(hashes, return_counts=True)
+            none, texts = np.zeros(0, np.uint64), batch.column(0)
+            # Few large arrays leave less memory behind than many small ones; they are sorted in place.
+            slices = [np.concatenate([none, *shingle_sets(texts[low:high], width)]) for low, high in text_slices(texts)]
+            shingles = np.concatenate([none, *slices])
+            del slices
+            shingles.sort()
+            first = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])[:len(shingles)])
+            shingles, counts = shingles[first], np.diff(np.append(first, len(shingles)))
             often = counts >= min_docs
             rare = counts[~often]
             yield pa.record_batch([
@@ -185,16 +190,17 @@ def verify(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, pe
     have a passage in common. The texts of the others are read for their sets.
     """
 
-    @F.pandas_udf("boolean")
-    def possible(one: pd.Series, other: pd.Series) -> pd.Series:
-        one, other = (np.frombuffer(b"".join(side), np.uint16).reshape(-1, PROFILE).astype(np.int64) for side in (one, other))
+    @F.arrow_udf("boolean")
+    def possible(one: pa.Array, other: pa.Array) -> pa.Array:
+        one, other = (np.frombuffer(b"".join(side.to_pylist()), np.uint16).reshape(-1, PROFILE) for side in (one, other))
         full = (one.max(axis=1, initial=0) == 65535) | (other.max(axis=1, initial=0) == 65535)
-        return pd.Series(alike(np.minimum(one, other).sum(axis=1), one.sum(axis=1), other.sum(axis=1), percent) | full)
+        common, n_one, n_other = (side.sum(axis=1, dtype=np.int64) for side in (np.minimum(one, other), one, other))
+        return pa.array(alike(common, n_one, n_other, percent) | full)
 
-    @F.pandas_udf("boolean")
-    def confirmed(one: pd.Series, other: pd.Series) -> pd.Series:
-        sets = ((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(one, other, strict=True))
-        return pd.Series([alike(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent) for x, y in sets], dtype=bool)
+    @F.arrow_udf("boolean")
+    def confirmed(one: pa.Array, other: pa.Array) -> pa.Array:
+        sets = ((np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)) for x, y in zip(one, other, strict=True))
+        return pa.array([alike(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent) for x, y in sets], pa.bool_())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
