@@ -16,7 +16,8 @@ from jobtrail.operators.common import as_of_filter, ids_frame, only_ids
 from jobtrail.operators.logs import flush_ledger
 from jobtrail.operators.status import current_rows
 from jobtrail.session import materialize
-from jobtrail.sources.sinks import append_workflow_history
+from jobtrail.sources.commits import append_run, has_run, read_runs, run_folder
+from jobtrail.sources.sinks import append_registrations, append_workflow_history
 from jobtrail.sources.tables import Tables
 
 DEFAULT_AS_OF = "2026-03-29T00:00:00Z"
@@ -213,20 +214,24 @@ def workflow_orchestration(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 
 
 def publish_workflow(
-    spark: SparkSession, data_dir: str, out_dir: str, as_of=DEFAULT_AS_OF, history_exists: bool = False, **flags
+    spark: SparkSession, data_dir: str, out_dir: str, run_id: str, as_of=DEFAULT_AS_OF, **flags
 ) -> dict[str, str]:
     """Write the outputs of a workflow run below ``out_dir``; returns their paths.
 
-    * ``state``: the workflow table as of ``as_of`` (a new version, one row per job);
+    * ``state``: the workflow table as of ``as_of`` (a version for each run, one row per job);
     * ``ledger``: the flush ledger without the rows of jobs that completed, whose flags are spent;
-    * ``history``: workflow events appended once by id (only new ids are added when
-      ``history_exists``).
+    * ``registrations``: every job once, as first registered by any run;
+    * ``history``: the workflow events of all runs, each id once, numbered on per job.
+
+    A run that failed is repeated under the same ``run_id`` and completes what is missing.
     """
     run = WorkflowRun(spark, data_dir, as_of, **flags)
-    state = materialize(run.state(), "workflow_state")
-    paths = {k: f"{out_dir.rstrip('/')}/{k}" for k in ("state", "ledger", "history")}
-    state.write.mode("errorifexists").parquet(paths["state"])
-    completed = state.where(F.col("current_step") == "completed").select("job_id")
-    run.ledger().join(completed, "job_id", "left_anti").write.mode("errorifexists").parquet(paths["ledger"])
-    append_workflow_history(spark, run.event_log(), paths["history"], history_exists)
-    return paths
+    tables = {k: f"{out_dir.rstrip('/')}/{k}" for k in ("state", "ledger", "registrations", "history")}
+    versions = {k: f"{tables[k]}/{run_folder(run_id)}" for k in ("state", "ledger")}
+    append_registrations(run.plans(), tables["registrations"], run_id)
+    append_run(run.state(), tables["state"], run_id)
+    completed = spark.read.parquet(versions["state"]).where(F.col("current_step") == "completed").select("job_id")
+    append_run(run.ledger().join(completed, "job_id", "left_anti"), tables["ledger"], run_id)
+    if not has_run(spark, tables["history"], run_id):
+        append_workflow_history(run.event_log(read_runs(spark, tables["history"])), tables["history"], run_id)
+    return tables | versions

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from jobtrail.sources.commits import publish
 from jobtrail.sources.tables import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,37 +30,9 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     return reader.parquet(source)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
-    """Write one micro-batch to ``<path>/batch_id=<n>``, once.
-
-    Each try writes a folder of its own below ``_attempts``, which readers pass
-    over, and is published by renaming it. So a crash in the middle of a write
-    leaves nothing that a reader sees or that stops the restart, and a batch
-    replayed after its publication is skipped. Returns whether this call wrote
-    the batch.
-    """
-    target = f"{path}/batch_id={batch_id}"
-    spark = df.sparkSession
-    if path_exists(spark, target):
-        return False
-    attempt = f"{path}/_attempts/{batch_id}-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(attempt)
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    source = hadoop.Path(attempt)
-    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, hadoop.Path(target)):
-        raise RuntimeError(f"could not publish {attempt} as {target}")
-    return True
+    """Write one micro-batch to ``<path>/batch_id=<n>``, once; a batch replayed after its publication is skipped."""
+    return publish(df, path, f"batch_id={batch_id}", partition_by)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

@@ -21,7 +21,8 @@ from jobtrail.operators.replay import live_events, subscription_kinds
 from jobtrail.operators.status import JOB_STATUS_COLUMNS, confirm_terminals, drop_confirmations, with_status_ids
 from jobtrail.sources.entries import dead_letters, entry_reasons, good_entries
 from jobtrail.sources.sinks import decode_events, encode_events
-from jobtrail.streaming.common import path_exists, read_batches, use_rocksdb_state, write_batch
+from jobtrail.sources.commits import path_exists
+from jobtrail.streaming.common import read_batches, use_rocksdb_state, write_batch
 from jobtrail.streaming.processors import ContainerLifecycle, FirstArrival, JobWatch, ReadTracker, WorkflowTracker
 from jobtrail.streaming.revisions import as_history_rows, current_events, revised_events
 
