@@ -27,6 +27,24 @@ def top_per_key(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
+def near_newest(df: DataFrame, key: str, time: str, n: int, max_hot: int = 100_000) -> DataFrame:
+    """Leave out old rows of keys that hold a large share of all rows; the newest ``n`` of every key stay.
+
+    A window ranks a key in one task. For keys with more than one row in
+    ``max_hot`` of the table, counts by minute show since when the key had ``n``
+    rows, and older rows are dropped where they are read. So the ranking gets
+    ``n`` rows and at most a minute's more of such a key. There can't be more
+    than ``max_hot`` of them, which bounds what is broadcast.
+    """
+    minutes = df.groupBy(key, F.date_trunc("minute", time).alias("__minute")).agg(F.count("*").alias("__n"))
+    newest_first = Window.partitionBy(key).orderBy(F.col("__minute").desc())
+    since = minutes.withColumn("__newer", F.sum("__n").over(newest_first)).groupBy(key).agg(
+        F.sum("__n").alias("__total"), F.max(F.when(F.col("__newer") >= n, F.col("__minute"))).alias("__since"))
+    hot = since.where((F.col("__total") > n) & (F.col("__total") * max_hot > df.select(F.count("*")).scalar()))
+    rows = df.join(F.broadcast(hot.select(key, "__since")), key, "left")
+    return rows.where(F.col("__since").isNull() | (F.col(time) >= F.col("__since"))).select(*df.columns)
+
+
 def number_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
     """All rows, numbered from 1 per key by ``order``; for keys that have few rows by nature."""
     return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

@@ -15,7 +15,7 @@ from jobtrail.functions.identity import job_id_of, job_type_of
 from jobtrail.functions.ids import keep_or_mint, log_content_id
 from jobtrail.functions.text import LINE_BREAKS, parse_rfc3339, severity, tokens
 from jobtrail.functions.vocab import DOCKER_TYPE_LABEL, K8S_TYPE_LABEL, TERMINAL
-from jobtrail.operators.common import first_per_key, to_ts, top_per_key
+from jobtrail.operators.common import first_per_key, near_newest, to_ts, top_per_key
 from jobtrail.operators.status import current_rows
 
 STEP_KEY = ["job_id", "job_type"]
@@ -144,16 +144,15 @@ def classify(logs: DataFrame) -> DataFrame:
 def log_page(logs: DataFrame, limit: int = 1000, offset: int = 0, jobs: DataFrame | None = None) -> DataFrame:
     """A page of each job's log counted from the newest line, returned oldest first.
 
-    The rank filter sits directly on the window, so Spark keeps at most
-    ``offset + limit`` rows per job in every task before the shuffle; a very
-    noisy job costs no more than a quiet one. Totals come from a partial
-    aggregate.
+    Old lines of very noisy jobs are left out before the ranking, so such a job
+    costs no more than a quiet one. Totals come from a partial aggregate.
     """
     rows = stored_lines(logs)
     if jobs is not None:
         rows = rows.join(jobs.select("job_id"), "job_id", "left_semi")
     order = [F.col("timestamp").desc(), F.col("seq").desc()]
-    ranked = top_per_key(rows, ["job_id"], order, offset + limit, "__rank").where(F.col("__rank") > offset)
+    recent = near_newest(rows, "job_id", "timestamp", offset + limit)
+    ranked = top_per_key(recent, ["job_id"], order, offset + limit, "__rank").where(F.col("__rank") > offset)
     totals = rows.groupBy("job_id").agg(F.count("*").alias("total"))
     page = ranked.join(totals, "job_id", "inner")
     size = F.least(F.lit(limit).cast("bigint"), F.col("total") - F.lit(offset))
