@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from jobtrail.llm.tables import read_table, row_key
 
 MAX_ALTERNATIVES = 64
+# Matches are placed in blocks of this many, as adding to a long array copies it.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -33,11 +35,21 @@ class Rule:
     min_chars: int = 1
 
 
-RULES = (
+BASE_RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]+", 0, 24),
 )
+# Published formats of keys and tokens: PEM private keys, signed web tokens, and those of code hosts, chats, clouds and payments.
+FORMAT_RULES = (
+    Rule("private_key", r"-----BEGIN\x20[A-Z0-9\x20]*PRIVATE\x20KEY-----([A-Za-z0-9+/=\x0A\x0D]+-----END\x20[A-Z0-9\x20]*PRIVATE\x20KEY-----)?"),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
+    Rule("code_host", r"(gh[pousr]_|github_pat_|glpat-)[A-Za-z0-9_-]+", 0, 26),
+    Rule("chat", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
+    Rule("cloud", r"AIza[A-Za-z0-9_-]+", 0, 39),
+    Rule("payment", r"[rs]k_live_[A-Za-z0-9]+", 0, 24),
+)
+RULES = BASE_RULES + FORMAT_RULES
 
 
 def _literals(parsed) -> list[set[str] | None]:
@@ -47,6 +59,8 @@ def _literals(parsed) -> list[set[str] | None]:
         name = str(op)
         if name == "LITERAL":
             out.append({chr(value).lower()})
+        elif name == "IN" and all(str(kind) == "LITERAL" for kind, _ in value):
+            out.append({chr(char).lower() for _, char in value})
         elif name == "SUBPATTERN":
             out += _literals(value[-1])
         elif name == "BRANCH":
@@ -86,7 +100,8 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
         texts = _joined(run) if run and reduce(lambda n, part: n * len(part), run, 1) <= MAX_ALTERNATIVES else {""}
         if min(map(len, texts)) >= max(3, min(map(len, best), default=0)):
             best = texts
-    return [frozenset(text[i:i + 3] for i in range(len(text) - 2)) for text in sorted(best)]
+    clauses = [frozenset(text[i:i + 3] for i in range(len(text) - 2)) for text in sorted(best)]
+    return [clause for n, clause in enumerate(clauses) if not any(c < clause for c in clauses) and clause not in clauses[:n]]
 
 
 def build_index(docs: DataFrame, trigrams: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -128,7 +143,8 @@ def match_spans(text: Column, rule: Rule) -> Column:
     parts = F.zip_with(F.arrays_zip(matches.alias("m"), judged.alias("g")), gaps, lambda match, gap: F.struct(
         F.char_length(gap).alias("gap"), F.char_length(match["m"]).alias("size"), F.char_length(match["g"]).alias("judged")))
     parts = F.filter(parts, lambda part: part["size"].isNotNull())
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+    spans_type = "array<struct<start:int,end:int>>"
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast(spans_type).alias("spans"))
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + part["gap"]
@@ -138,7 +154,17 @@ def match_spans(text: Column, rule: Rule) -> Column:
             end.alias("at"),
             F.when(part["judged"] >= rule.min_chars, F.concat(state["spans"], here)).otherwise(state["spans"]).alias("spans"))
 
-    return F.aggregate(parts, empty, add, lambda state: state["spans"])
+    def join(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda span: F.struct(
+            (span["start"] + state["at"]).alias("start"), (span["end"] + state["at"]).alias("end")))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["blocks"], F.array(moved)).alias("blocks"))
+
+    # The array of one element names the parts, so that they are computed once and not for each block.
+    blocks = F.transform(F.array(parts), lambda all_parts: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(all_parts), F.lit(1)), F.lit(BLOCK)),
+        lambda first: F.aggregate(F.slice(all_parts, first, BLOCK), empty, add)))[0]
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{spans_type}>").alias("blocks"))
+    return F.aggregate(blocks, none, join, lambda state: F.flatten(state["blocks"]))
 
 
 def scan_secrets(
@@ -183,12 +209,11 @@ def could_match(text: Column, rule: Rule) -> Column:
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in all documents: counts by kind, and where they are."""
+    """Secrets in all documents: counts by kind, a digest of the general rules' spans, and where all of them are."""
     found = scan_secrets(read_table(spark, data_dir, "documents"))
-    count = lambda kind: F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("bigint")
-    listed = F.array_join(F.transform("secrets", lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
-    return (
-        found.withColumn("spans", listed)
-        .select("doc_id", *[count(rule.kind).alias(f"n_{rule.kind}") for rule in RULES],
-                F.sha2(F.col("spans").cast("binary"), 256).alias("base_sha256"), "spans")
-    )
+    count = lambda rule: F.size(F.filter("secrets", lambda span: span["kind"] == rule.kind)).cast("bigint").alias(f"n_{rule.kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    base = F.filter("secrets", lambda span: span["kind"].isin([rule.kind for rule in BASE_RULES]))
+    return found.select(
+        "doc_id", *map(count, BASE_RULES), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"), *map(count, FORMAT_RULES))
