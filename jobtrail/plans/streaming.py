@@ -104,4 +104,4 @@ def streaming_workflow_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
         _src(spark, data_dir, "submissions"), _src(spark, data_dir, "status_events"),
         _src(spark, data_dir, "step_results"), _src(spark, data_dir, "log_events"), run, f"{run}/_checkpoint",
     ).awaitTermination()
-    return spark.read.parquet(f"{run}/rows")
+    return jobs.workflow_moves(spark, run)

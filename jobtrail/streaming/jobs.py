@@ -19,11 +19,12 @@ from jobtrail.operators import logs as lg
 from jobtrail.operators.common import first_per_key
 from jobtrail.operators.replay import live_events, subscription_kinds
 from jobtrail.operators.status import JOB_STATUS_COLUMNS, confirm_terminals, drop_confirmations, with_status_ids
+from jobtrail.operators.workflow import required_steps
+from jobtrail.sources.commits import path_exists
 from jobtrail.sources.entries import dead_letters, entry_reasons, good_entries
 from jobtrail.sources.sinks import decode_events, encode_events
-from jobtrail.sources.commits import path_exists
 from jobtrail.streaming.common import read_batches, use_rocksdb_state, write_batch
-from jobtrail.streaming.processors import ContainerLifecycle, FirstArrival, JobWatch, ReadTracker, WorkflowTracker
+from jobtrail.streaming.processors import ContainerLifecycle, FirstArrival, JobWatch, ReadTracker, WorkflowWatch
 from jobtrail.streaming.revisions import as_history_rows, current_events, revised_events
 
 STATUS_ROW = [
@@ -312,42 +313,38 @@ def _start(writer, checkpoint: str, trigger):
 
 # --- workflow tracker --------------------------------------------------------------------
 
-TRACKER_SCHEMA = (
-    "job_id string, position long, current_step string, current_step_status string, workflow_status string, "
-    "error string, trigger_seq long, timestamp timestamp"
+WORKFLOW_EVENT = (
+    "job_id string, position int, current_step string, current_step_status string, workflow_status string, "
+    "error string, trigger_seq bigint, timestamp timestamp"
 )
 
 
 def workflow_tracker(submissions: DataFrame, status: DataFrame, step_results: DataFrame, logs: DataFrame,
                      out_dir: str, checkpoint: str, requires_copy_job=None, requires_upload_job=None,
                      trigger=None):
-    """Advance every workflow live; completion fires on event-time timers after cleanup.
+    """Advance every workflow live, from registration to verdict.
 
-    The four sources are merged per job in arrival order; their micro-batches
-    must cover the same arrival-time ranges (as when they land together).
+    The sources may lag behind each other: moves that late rows prove wrong are
+    corrected or withdrawn. So is a completion if rows arrive before it is due.
     """
-    def shape(df, kind, step, status_col, error, event_ts):
-        return df.select(
-            F.lit(kind).alias("kind"), "job_id", step.alias("step"), status_col.alias("status"),
-            error.alias("error"), "seq", "ingest_ts", event_ts.alias("event_ts"),
-        ).withWatermark("ingest_ts", "0 seconds")
-
     none = F.lit(None).cast("string")
-    valid = submissions.where(F.col("image").isNotNull() & F.col("entrypoint").isNotNull())
-    merged = (
-        shape(valid, "sub", none, none, none, F.lit(None).cast("timestamp"))
-        .unionByName(shape(status, "status", F.col("job_type"), F.col("status"), none, F.col("timestamp")))
-        .unionByName(shape(step_results, "result", F.col("step"), F.col("status"), F.col("error"),
-                           F.lit(None).cast("timestamp")))
-        .unionByName(shape(logs.where(F.col("eos")), "flush", F.col("job_type"), none, none,
-                           F.lit(None).cast("timestamp")))
-    )
-    use_rocksdb_state(submissions.sparkSession)
-    out = merged.groupBy("job_id").transformWithStateInPandas(
-        WorkflowTracker(requires_copy_job is not False, requires_upload_job is not False),
-        outputStructType=TRACKER_SCHEMA,
-        outputMode="Append",
-        timeMode="EventTime",
-    )
-    writer = out.writeStream.format("parquet").option("path", f"{out_dir}/rows").outputMode("append")
-    return _start(writer, checkpoint, trigger)
+    sources = {
+        "submission": (submissions.where(F.col("image").isNotNull() & F.col("entrypoint").isNotNull()), none, none, none),
+        "status": (drop_confirmations(status), F.col("job_type"), F.col("status"), none),
+        "result": (step_results, F.col("step"), F.col("status"), F.col("error")),
+        "flush": (logs.where("eos"), F.col("job_type"), none, none),
+    }
+    rows = None
+    for kind, (source, step, state, error) in sources.items():
+        time = F.col("timestamp" if kind == "status" else "ingest_ts")
+        part = as_history_rows(source.select(
+            F.lit(kind).alias("kind"), "job_id", "seq", "ingest_ts", step.alias("step"), state.alias("status"),
+            error.alias("error"), time.alias("timestamp")), F.col("job_id"))
+        rows = part if rows is None else rows.unionByName(part)
+    watch = WorkflowWatch(required_steps(requires_copy_job, requires_upload_job))
+    return _start(revised_events(rows, watch, f"{out_dir}/events", kind="workflow"), checkpoint, trigger)
+
+
+def workflow_moves(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The moves of ``workflow_tracker`` as they stand."""
+    return current_events(spark, f"{out_dir}/events", WORKFLOW_EVENT, ["job_id", "position"])

@@ -8,11 +8,13 @@ per key and batch; parsing and attribution happen in Spark before and after.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from jobtrail.functions.vocab import ERR, OK, TERMINAL, UNDEFINED
+from jobtrail.functions.vocab import ERR, OK, STARTED, TERMINAL, UNDEFINED
 
 
 def _frames(rows) -> pd.DataFrame:
@@ -185,127 +187,77 @@ class JobWatch:
         return out
 
 
-class WorkflowTracker(StatefulProcessor):
-    """Per job: advance the workflow from registrations, statuses, step results and log ends.
+class WorkflowWatch:
+    """The moves of a job's workflow, from its registration to its verdict.
 
-    Input rows have ``kind`` in ``sub`` (a valid submission), ``status``,
-    ``result`` (a step that ended without a container) and ``flush`` (a log
-    end marker), with ``step``, ``status``, ``error``, ``seq``, ``ingest_ts``
-    and ``event_ts`` (the status event's own time). Moves follow the workflow
-    rules; entering cleanup registers event-time timers for the quiet period
-    and the forced deadline, and a timer completes the job with its verdict
-    once every waited step is drained or the deadline has passed.
+    Rows are valid submissions, statuses, step results (of steps that ended
+    without a container) and log ends, told apart by ``kind`` and taken in order
+    of (ingest_ts, seq). A job in cleanup completes as soon as every step with a
+    status is drained: its log has ended less than ``flush_ttl`` seconds ago, or
+    it ended ``quiet`` seconds ago; at the latest it completes ``force`` seconds
+    after entering cleanup. The closing event carries the time at which it is due.
     """
 
-    STEP_ORDER = ["copy", "plugin", "upload", "delete"]
-
-    def __init__(self, requires_copy: bool = True, requires_upload: bool = True,
-                 quiet_ms: int = 10_000, flush_ttl_ms: int = 3_600_000, force_ms: int = 60_000):
-        self.requires_copy = requires_copy
-        self.requires_upload = requires_upload
-        self.quiet_ms = quiet_ms
-        self.flush_ttl_ms = flush_ttl_ms
-        self.force_ms = force_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.job = handle.getValueState("job", StructType([
-            StructField("step", StringType()), StructField("position", LongType()),
-            StructField("cleanup_ms", LongType()), StructField("done", BooleanType()),
-        ]))
-        self.steps = handle.getMapState(
-            "steps",
-            StructType([StructField("step", StringType())]),
-            StructType([
-                StructField("status", StringType()), StructField("ts_us", LongType()),
-                StructField("seq", LongType()), StructField("flushed_ms", LongType()),
-            ]),
-        )
-
-    def _required(self):
-        return [s for s in self.STEP_ORDER
-                if not (s == "copy" and not self.requires_copy) and not (s == "upload" and not self.requires_upload)]
-
-    def _next(self, step, status):
-        ok = status == OK
-        if step == "copy":
-            return "plugin" if ok else "delete"
-        if step == "plugin":
-            return "upload" if ok and self.requires_upload else "delete"
-        return "delete" if step == "upload" else "cleanup"
-
-    def _row(self, key, position, step, step_status, wf_status, error, seq, ts):
-        return {"job_id": key[0], "position": position, "current_step": step, "current_step_status": step_status,
-                "workflow_status": wf_status, "error": error, "trigger_seq": seq, "timestamp": ts}
-
-    def _step(self, step):
-        return self.steps.getValue((step,)) if self.steps.containsKey((step,)) else (None, None, None, None)
+    def __init__(self, steps: list[str], quiet: float = 10, flush_ttl: float = 3600, force: float = 60):
+        self.steps = steps
+        self.quiet, self.flush_ttl, self.force = (dt.timedelta(seconds=s) for s in (quiet, flush_ttl, force))
 
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _frames(rows).sort_values(["ingest_ts", "seq"], kind="stable")
-        step, position, cleanup_ms, done = self.job.get() if self.job.exists() else (None, 0, None, False)
-        out = []
-        for r in pdf.itertuples(index=False):
-            arrived_ms = int(pd.Timestamp(r.ingest_ts).value // 1_000_000)
-            if r.kind == "status":
-                status, ts_us, seq, flushed = self._step(r.step)
-                ev_us = int(pd.Timestamp(r.event_ts).value // 1000)
-                if not str(r.status).startswith("confirmed_") and (
-                        ts_us is None or ev_us > ts_us or (ev_us == ts_us and r.seq < seq)):
-                    self.steps.updateValue((r.step,), (r.status, ev_us, int(r.seq), flushed))
-            if r.kind == "flush" or r.kind == "result":
-                status, ts_us, seq, _ = self._step(r.step)
-                self.steps.updateValue((r.step,), (status, ts_us, seq, arrived_ms))
-            if r.kind == "sub":
-                if step is None and not done:
-                    step = "copy" if self.requires_copy else "plugin"
-                    position = 1
-                    out.append(self._row(key, 1, step, "started", "running", None, r.seq, r.ingest_ts))
-                continue
-            if step is None or done or step == "cleanup" or r.kind not in ("status", "result"):
-                continue
-            if r.step != step:
-                continue
-            has_error = r.kind == "result" and isinstance(r.error, str) and r.error != ""
-            status = ERR if has_error else r.status
-            if status not in TERMINAL:
-                continue
-            if has_error:
-                position += 1
-                out.append(self._row(key, position, step, ERR, "running", r.error, r.seq, r.ingest_ts))
-            step = self._next(step, status)
-            position += 1
-            out.append(self._row(key, position, step, "started", "running", None, r.seq, r.ingest_ts))
-            if step == "cleanup":
-                cleanup_ms = arrived_ms
-                self.handle.registerTimer(cleanup_ms + self.quiet_ms)
-                self.handle.registerTimer(cleanup_ms + self.force_ms)
-        self.job.update((step, int(position), cleanup_ms, bool(done)))
-        if out:
-            yield pd.DataFrame(out)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        if not self.job.exists():
-            return
-        step, position, cleanup_ms, done = self.job.get()
-        if done or step != "cleanup":
-            return
-        now_ms = expiredTimerInfo.getExpiryTimeInMs()
-        drained = True
-        for (name,), (status, ts_us, _, flushed_ms) in self.steps.iterator():
-            flushed = flushed_ms is not None and now_ms - flushed_ms < self.flush_ttl_ms
-            quiet = status in TERMINAL and ts_us is not None and now_ms - ts_us // 1000 >= self.quiet_ms
-            if status is not None and not (flushed or quiet):
-                drained = False
-        if not drained and now_ms < cleanup_ms + self.force_ms:
-            self.handle.registerTimer(now_ms + 1000)
-            return
-        current = {s: self._step(s)[0] for s in self.STEP_ORDER}
-        failed = any((current[s] != OK) for s in self._required() if s != "plugin") or current["plugin"] not in (OK, ERR)
-        verdict = "failed" if failed else current["plugin"]
-        self.job.update(("completed", int(position) + 1, cleanup_ms, True))
-        yield pd.DataFrame([self._row(key, int(position) + 1, "completed", OK, verdict, None, None,
-                                      pd.Timestamp(now_ms, unit="ms", tz="UTC"))])
-
-    def close(self) -> None:
-        pass
+    def __call__(self, rows: list[dict]) -> dict[tuple, dict]:
+        registered = min((r for r in rows if r["kind"] == "submission"), key=lambda r: r["seq"], default=None)
+        if registered is None:
+            return {}
+        rows = sorted((r for r in rows if r["kind"] != "submission"), key=lambda r: (r["ingest_ts"], r["seq"], r["kind"] == "result"))
+        moves, current, flushed = [], {}, {}
+
+        def move(step, status, row, error=None):
+            moves.append({
+                "job_id": row.get("job_id"), "position": len(moves) + 1, "current_step": step, "current_step_status": status,
+                "workflow_status": "running", "error": error, "trigger_seq": row["seq"], "seq": row["seq"], "timestamp": row["ingest_ts"]})
+
+        move(self.steps[0], STARTED, registered)
+        for n, row in enumerate([registered, *rows]):
+            step, status, error, last = row.get("step"), row.get("status"), row.get("error"), moves[-1]
+            if row["kind"] == "status":
+                best = current.get(step)
+                if best is None or (row["timestamp"], -row["seq"]) > (best["timestamp"], -best["seq"]):
+                    current[step] = row
+            elif row["kind"] in ("flush", "result"):
+                flushed[step] = _time(row["ingest_ts"])
+            later = (row["ingest_ts"], row["seq"]) > (last["timestamp"], last["seq"])
+            if later and step == last["current_step"] != "cleanup" and (error or status in TERMINAL):
+                if error:
+                    move(step, ERR, row, error)
+                move(self._next(step, ERR if error else status), STARTED, row)
+            if moves[-1]["current_step"] == "cleanup":
+                due = self._due(_time(moves[-1]["timestamp"]), _time(row["ingest_ts"]), current, flushed)
+                if n == len(rows) or due < _time(rows[n]["ingest_ts"]):
+                    closing = {"current_step": "completed", "current_step_status": OK, "workflow_status": self._verdict(current)}
+                    moves.append(moves[-1] | closing | {
+                        "position": len(moves) + 1, "trigger_seq": None, "timestamp": due.strftime("%Y-%m-%dT%H:%M:%S.%fZ")})
+                    break
+        return {(event["position"],): event for event in moves}
+
+    def _next(self, step: str, status: str) -> str:
+        if step == "delete":
+            return "cleanup"
+        if step == "copy" and status == OK:
+            return "plugin"
+        return "upload" if step == "plugin" and status == OK and "upload" in self.steps else "delete"
+
+    def _due(self, cleanup: dt.datetime, now: dt.datetime, current: dict, flushed: dict) -> dt.datetime:
+        """When the job completes if nothing more arrives after ``now``."""
+        now, forced = max(now, cleanup), max(now, cleanup + self.force)
+        drained = [now]
+        for step, row in current.items():
+            if step not in flushed or now - flushed[step] >= self.flush_ttl:
+                drained.append(_time(row["timestamp"]) + self.quiet if row["status"] in TERMINAL else forced)
+        return min(max(drained), forced)
+
+    def _verdict(self, current: dict) -> str:
+        ends = {step: current[step]["status"] if step in current else None for step in self.steps}
+        failed = any(end != OK and not (step == "plugin" and end == ERR) for step, end in ends.items())
+        return "failed" if failed else ends["plugin"]
+
+
+def _time(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text)

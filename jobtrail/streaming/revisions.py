@@ -69,22 +69,26 @@ class JobHistory(StatefulProcessor):
         pass
 
 
-def as_history_rows(rows: DataFrame, job_id: Column) -> DataFrame:
-    """Rows (job_id, ingest_ts, row) as the state store keeps them; timestamps are in the published form."""
-    return rows.select(job_id.alias("job_id"), "ingest_ts", F.to_json(F.struct(*rows.columns), {"timestampFormat": WIRE_TIMESTAMP}).alias("row"))
+def as_history_rows(rows: DataFrame, job_id: Column, keep_days: int = KEEP_DAYS) -> DataFrame:
+    """Rows (job_id, ingest_ts, row) of one source as the state store keeps them; timestamps are in the published form.
+
+    Rows count if they arrive within ``keep_days`` of the newest one of the source that lags most.
+    """
+    row = F.to_json(F.struct(*rows.columns), {"timestampFormat": WIRE_TIMESTAMP})
+    return rows.select(job_id.alias("job_id"), "ingest_ts", row.alias("row")).withWatermark("ingest_ts", f"{keep_days} days")
 
 
 def revised_events(
-    rows: DataFrame, fold: Fold, out_dir: str, keep_days: int = KEEP_DAYS, kind: str = "status", num_shards: int = NUM_SHARDS,
+    rows: DataFrame, fold: Fold, out_dir: str, kind: str = "status", num_shards: int = NUM_SHARDS,
 ):
     """A stream writer that publishes what ``fold`` makes of each job's rows, and every later correction.
 
     Events go to ``out_dir``, encoded and dealt to shards by job. One whose ``withdrawn`` is true
-    takes back the earlier one of the same ids; else the greatest ``revision`` holds. Rows count
-    if they arrive within ``keep_days`` of the newest one; jobs silent for longer leave the state.
+    takes back the earlier one of the same ids; else the greatest ``revision`` holds. ``rows`` is a
+    union of ``as_history_rows``; jobs that no source can add to any more leave the state.
     """
     use_rocksdb_state(rows.sparkSession)
-    events = rows.withWatermark("ingest_ts", f"{keep_days} days").groupBy("job_id").transformWithStateInPandas(
+    events = rows.groupBy("job_id").transformWithStateInPandas(
         JobHistory(fold), outputStructType="job_id string, seq bigint, data string", outputMode="Append", timeMode="EventTime")
     shard = shard_of(F.col("job_id"), num_shards)
     encoded = events.select(

@@ -185,18 +185,48 @@ def test_batch_sink_parity(spark, tmp_path, which):
              ["job_id", "job_type", "flushed_at"])
 
 
-def test_workflow_tracker_moves_match_batch_transitions(spark, tmp_path):
+def test_workflow_tracker_equals_batch_when_submissions_come_late(spark, tmp_path):
     from jobtrail.plans.workflow import WorkflowRun
 
-    tmp = str(tmp_path)
-    d = data_dir("sf0.01")
+    tmp, d = str(tmp_path), data_dir("sf0.01")
+    subs_folder, status_folder = land(spark, tmp, "submissions")[0], land(spark, tmp, "status_events")[0]
     out = os.path.join(tmp, "out")
-    src = {n: stream_table(spark, f"{d}/{n}.parquet", n) for n in ("submissions", "status_events", "step_results", "log_events")}
-    jobs.workflow_tracker(src["submissions"], src["status_events"], src["step_results"], src["log_events"],
-                          out, os.path.join(tmp, "ck")).awaitTermination()
-    live = spark.read.parquet(f"{out}/rows").where(F.col("current_step") != "completed")
-    batch = WorkflowRun(spark, d, None).transitions()
-    cols = ["job_id", "position", "current_step", "current_step_status", "error", "trigger_seq"]
-    same(live.withColumn("position", F.col("position").cast("int")), batch, cols)
-    done = spark.read.parquet(f"{out}/rows").where(F.col("current_step") == "completed")
+    released_apart(tmp, "submissions", "status_events", lambda: jobs.workflow_tracker(
+        stream_table(spark, subs_folder, "submissions", 1), stream_table(spark, status_folder, "status_events", 2),
+        stream_table(spark, f"{d}/step_results.parquet", "step_results"), stream_table(spark, f"{d}/log_events.parquet", "log_events"),
+        out, os.path.join(tmp, "ck")))
+    live = jobs.workflow_moves(spark, out).cache()
+    run = WorkflowRun(spark, d, "2026-06-01T00:00:00Z")
+    same(live.where("current_step <> 'completed'"), run.transitions(), [
+        "job_id", "position", "current_step", "current_step_status", "workflow_status", "error", "trigger_seq", "timestamp"])
+    done = live.where("current_step = 'completed'").select("job_id", "timestamp", F.col("workflow_status").alias("status"))
+    want = run.state().where("current_step = 'completed'").select("job_id", "status")
     assert done.count() > 0
+    same(done, want, ["job_id"])
+    # Statuses that arrive after a job completed don't change its verdict any more.
+    last = run.status.groupBy("job_id").agg(F.max("ingest_ts").alias("last"))
+    settled = done.join(last, "job_id").where(F.col("last") <= F.col("timestamp")).select("job_id", "status")
+    assert settled.count() > 0 and settled.exceptAll(want).isEmpty()
+
+
+def test_workflow_completes_when_drained_or_forced():
+    from jobtrail.functions.vocab import ERR, OK
+    from jobtrail.streaming.processors import WorkflowWatch
+
+    def row(second, kind, step=None, status=None, ended=None):
+        time = lambda s: f"2026-03-01T00:{s // 60:02}:{s % 60:02}.000000Z"
+        return {"job_id": "j", "seq": second, "kind": kind, "ingest_ts": time(second), "step": step, "status": status,
+                "timestamp": time(second if ended is None else ended)}
+
+    watch = WorkflowWatch(["plugin", "delete"])
+    rows = [row(0, "submission"), row(5, "status", "plugin", ERR), row(9, "status", "delete", OK)]
+    closing = lambda rows: list(watch(rows).values())[-1]
+    assert (closing(rows)["workflow_status"], closing(rows)["timestamp"][14:19]) == (ERR, "00:19")
+    # Both logs have ended, so nothing is waited for.
+    assert closing([*rows, row(10, "flush", "plugin"), row(11, "flush", "delete")])["timestamp"][14:19] == "00:11"
+    # A step that runs again holds the job up until the deadline; then its verdict counts it.
+    again = [*rows, row(12, "status", "delete", "started")]
+    assert (closing(again)["workflow_status"], closing(again)["timestamp"][14:19]) == ("failed", "01:09")
+    # What arrives after the completion changes nothing.
+    assert watch([*rows, row(40, "status", "plugin", OK)]) == watch(rows)
+    assert watch(rows[1:]) == {} and closing(rows[:2])["current_step"] == "delete"
