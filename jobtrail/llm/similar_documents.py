@@ -1,22 +1,20 @@
 """Groups documents whose sets of word shingles are alike, by an exact similarity join.
 
-Two sets that are alike share at least k shingles among the first few of each, in
-one order of all shingles. How few depends on the set's size and on k. Small sets
-are looked up by pairs (k = 2): every pair of their first shingles is a key, which
-hardly any unrelated set has. Large sets would have too many pairs and are looked
-up in the lists of single shingles (k = 1). The boundary is where a set's pairs
-would cost more than reading its lists.
-
-Very common shingles come last in the order, so that a passage that a third of all
-documents hold doesn't bring those together. Equal sets are one class from the
-start. Within a key, each class is first compared with one partner. Only classes that
-this leaves in different groups are then compared with one another, so that a large
-group of copies costs about as many comparisons as it has members.
+The range of shingle hashes is cut into more parts than two sets that are alike can
+differ in. So at least one part is the same in both, and the content of a part is the
+key under which sets meet. A part holds a few shingles, which hardly any unrelated
+sets have in common, even if both hold a passage that a third of all documents have.
+
+Equal sets are one class from the start. Within a key, each class is first compared
+with one partner. Only classes that this leaves in different groups are then compared
+with one another, so that a large group of copies costs about as many comparisons as
+it has members.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +26,7 @@ from jobtrail.llm.hashing import find_words, mix64, shingle_hashes, text_bytes,
 from jobtrail.llm.tables import NO_ID, id_order, read_table, row_key
 from jobtrail.session import materialize
 
-MAX_COMMON = 200_000
+MAX_SEEN = 200_000
 PROFILE = 128
 PROFILE_SHIFT = np.uint64(57)
 
@@ -44,82 +42,34 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(hashes[a:b])
 
 
-def common_shingles(docs: DataFrame, width: int, min_docs: int = 10) -> tuple[np.ndarray, float]:
-    """The shingles that many documents have, rarest first, and how long the list of a usual shingle is.
+@cache
+def hash_parts(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of ``n`` equal parts of the 64-bit range starts, and a code for each."""
+    return np.array([(k << 64) // n for k in range(n)], np.uint64), mix64(np.arange(1, n + 1, dtype=np.uint64) + np.uint64(n << 32))
 
-    A shingle counts where it is in ``min_docs`` documents of one Arrow batch. The
-    counts only decide the order of shingles, so neither this rule nor the bound
-    of ``MAX_COMMON`` changes which documents are found alike.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            none, texts = np.zeros(0, np.uint64), batch.column(0)
-            # Few large arrays leave less memory behind than many small ones; they are sorted in place.
-            slices = [np.concatenate([none, *shingle_sets(texts[low:high], width)]) for low, high in text_slices(texts)]
-            shingles = np.concatenate([none, *slices])
-            del slices
-            shingles.sort()
-            first = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])[:len(shingles)])
-            shingles, counts = shingles[first], np.diff(np.append(first, len(shingles)))
-            often = counts >= min_docs
-            rare = counts[~often]
-            yield pa.record_batch([
-                pa.array(np.append(shingles[often], np.uint64(0)).view(np.int64)), pa.array(np.append(counts[often], 0)),
-                pa.array(np.append(np.zeros(often.sum()), float((rare.astype(float)**2).sum()))),
-                pa.array(np.append(np.zeros(often.sum()), float(rare.sum())))], names=["shingle", "n", "squares", "total"])
-
-    counted = docs.select("text").mapInArrow(count, "shingle bigint, n bigint, squares double, total double")
-    summed = counted.groupBy("shingle").agg(*(F.sum(c).alias(c) for c in ("n", "squares", "total")))
-    rows = summed.orderBy(F.desc("n"), "shingle").limit(MAX_COMMON).toPandas()
-    squares, total = rows["squares"].sum(), rows["total"].sum()
-    rows = rows[rows["n"] > 0]
-    return rows["shingle"].to_numpy(np.int64).view(np.uint64)[::-1].copy(), (squares / total if total else 1.0)
 
+def keys_of(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """The keys under which a sorted set is looked up; sets that are alike share at least one.
 
-class Order:
-    """The order of all shingles: by hash, with common ones last."""
-
-    def __init__(self, common: np.ndarray):
-        self.sorted = np.sort(common)
-        self.rank = np.argsort(np.argsort(common))[np.argsort(common)] if len(common) else np.zeros(0, np.int64)
-
-    def arrange(self, shingles: np.ndarray) -> np.ndarray:
-        """A sorted set of hashes, brought into the order."""
-        if not len(self.sorted) or not len(shingles):
-            return shingles
-        at = np.minimum(np.searchsorted(self.sorted, shingles), len(self.sorted) - 1)
-        common = self.sorted[at] == shingles
-        late = np.argsort(self.rank[at[common]], kind="stable")
-        return np.concatenate([shingles[~common], shingles[common][late]])
-
-
-def keys_of(shingles: np.ndarray, percent: int, boundary: int) -> np.ndarray:
-    """The keys under which a set in order is looked up: pairs for small sets, single shingles for others."""
+    The bit length of the smaller set's size gives the number of parts, so a set has
+    keys for each length that the smaller of it and a set like it can have. If at most
+    d of m parts differ, m - d are equal, and one of these is among the first d + 1 of
+    both sets in any common order. Parts with many shingles come first, as they tell most.
+    """
     n = len(shingles)
     if not n:
         return shingles
-    needed = -(-n * percent // 100)
-    keys = [np.zeros(0, np.uint64)]
-    # A small set can be like a large one, which has no pairs, only if it isn't much smaller.
-    if n > boundary or n * 100 >= boundary * percent:
-        keys.append(shingles[:n - needed + 1])
-    if n <= boundary:
-        first = shingles[:n - needed + 2]
-        one, other = np.triu_indices(len(first), 1)
-        keys.append(mix64(first[one] * np.uint64(3) + mix64(first[other])) if len(first) > 1 else first)
-    return np.unique(np.concatenate(keys))
-
-
-def boundary_size(percent: int, list_length: float) -> int:
-    """The largest set whose pairs are no more than what its lists hold."""
-    size = 1
-    while size < 1_000:
-        first = size - -(-size * percent // 100) + 1
-        if first * (first + 1) / 2 > first * (1 + list_length):
-            break
-        size += 1
-    return size - 1
+    keys, sums = [], np.append(np.uint64(0), np.cumsum(mix64(shingles)))
+    for length in range((-(-n * percent // 100)).bit_length(), n.bit_length() + 1):
+        largest = (1 << length) - 1
+        other = n * 100 // percent if n <= largest else largest
+        differ = (n + other) * (100 - percent) // (100 + percent)
+        # A few more parts than can differ, so that empty ones aren't needed.
+        starts, codes = hash_parts(largest * (100 - percent) * 6 // (percent * 5) + 4)
+        cuts = np.append(np.searchsorted(shingles, starts), n)
+        parts = mix64(sums[cuts[1:]] - sums[cuts[:-1]] + codes)
+        keys.append(parts[np.lexsort((parts, -np.diff(cuts)))[:differ + 1]])
+    return np.concatenate(keys)
 
 
 def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -128,11 +78,9 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     A profile counts a set's shingles by their first bits. Of the copies that a
     task sees, one has the keys, so a large group of copies isn't looked up whole.
     """
-    common, list_length = common_shingles(docs, width)
-    boundary = boundary_size(percent, list_length)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order, seen = Order(common), set()
+        seen = set()
         for batch in batches:
             sizes, classes, keys, profiles = [], [], [], []
             for shingles in shingle_sets(batch.column(2), width):
@@ -141,8 +89,8 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 classes.append(int(mix64(np.array([(shingles * mix64(places)).sum()], np.uint64)).view(np.int64)[0]) if len(shingles) else None)
                 profiles.append(np.minimum(np.bincount(shingles >> PROFILE_SHIFT, minlength=PROFILE), 65535).astype(np.uint16).tobytes())
                 new = classes[-1] not in seen
-                keys.append(keys_of(order.arrange(shingles), percent, boundary).view(np.int64) if new else np.zeros(0, np.int64))
-                if len(seen) < MAX_COMMON:
+                keys.append(keys_of(shingles, percent).view(np.int64) if new else np.zeros(0, np.int64))
+                if len(seen) < MAX_SEEN:
                     seen.add(classes[-1])
             cuts = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             values = np.concatenate([np.zeros(0, np.int64), *keys])
@@ -211,7 +159,9 @@ def verify(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, pe
     pairs = materialize(
         pairs.join(side(classes, "profile", "a"), "a").join(side(classes, "profile", "b"), "b")
         .where(possible("profile_a", "profile_b")).select("a", "b"), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "row"), "class")
+    # Written first, so that Spark knows when few texts are wanted and needn't shuffle all of them.
+    wanted = materialize(
+        pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "row"), "class"), "wanted")
     sets = materialize(
         docs.join(wanted, "row").dropDuplicates(["row", "class"]).select("class", "text").mapInArrow(pack, "class bigint, packed binary"), "sets")
     return pairs.join(side(sets, "packed", "a"), "a").join(side(sets, "packed", "b"), "b").where(

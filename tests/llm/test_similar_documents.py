@@ -6,7 +6,7 @@ import re
 import pytest
 
 from jobtrail.llm.components import connected_components
-from jobtrail.llm.similar_documents import group_similar_documents
+from jobtrail.llm.similar_documents import describe_sets, group_similar_documents, shared_keys
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -64,6 +64,16 @@ def test_repeated_rows_and_rows_without_id(spark):
     assert group_similar_documents(documents(spark, [])).count() == 0
 
 
+def test_a_shared_passage_alone_hardly_brings_sets_together(spark):
+    rng = random.Random(15)
+    passage = prose(rng, 20)
+    rows = [(k, k, f"{passage} {prose(rng, 100)}") for k in range(60)]
+    # Spread thinly, so that no task can tell that the passage is common.
+    docs = spark.createDataFrame(rows, "row bigint, id bigint, text string").repartition(20, "row")
+    # A few parts hold nothing else by chance.
+    assert shared_keys(describe_sets(docs, 5, 80)).count() < len(rows)
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(14).sample(range(300), 300)
     links = [*zip(order[:-1], order[1:]), (1000, 1001), (5, 5)]
