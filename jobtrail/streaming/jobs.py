@@ -171,7 +171,8 @@ def docker_forwarding(events: DataFrame, snapshots: DataFrame, out_dir: str, che
         F.unix_micros("last_seen.ingest_ts").alias("seen_at"), F.col("last_seen.seq").alias("seen_seq"),
         F.col("last_seen.status").alias("seen_status"))
     use_rocksdb_state(events.sparkSession)
-    statuses = rows.groupBy("container_id").transformWithStateInPandas(
+    # Containers and ids have a row or a few, for which a data frame each would take most of the time.
+    statuses = rows.groupBy("container_id").transformWithState(
         ContainerLifecycle(DOCKER_COLUMNS),
         outputStructType=(
             "seq bigint, container_id string, job_id string, job_type string, status string, "
@@ -180,7 +181,7 @@ def docker_forwarding(events: DataFrame, snapshots: DataFrame, out_dir: str, che
         outputMode="Append",
         timeMode="None",
     )
-    deduped = dk.as_status_events(statuses, snapshots).groupBy("event_id").transformWithStateInPandas(
+    deduped = dk.as_status_events(statuses, snapshots).groupBy("event_id").transformWithState(
         FirstArrival(dk.STATUS_EVENT_COLUMNS), outputStructType=DOCKER_EVENT, outputMode="Append", timeMode="None",
     )
     writer = encode_events(deduped).writeStream.format("parquet").partitionBy("shard").option("path", f"{out_dir}/events")

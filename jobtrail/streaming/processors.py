@@ -1,4 +1,4 @@
-"""Keyed stateful processors for ``transformWithStateInPandas``.
+"""Keyed stateful processors for ``transformWithStateInPandas``, and for ``transformWithState`` where keys have few rows.
 
 Each processor sees, per key and micro-batch, the key's new rows; it sorts
 them into arrival order and folds them into a small state kept in RocksDB, so
@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -40,13 +41,11 @@ class FirstArrival(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues):
         if self.seen.exists():
             return
-        pdf = _frames(rows).sort_values("seq", kind="stable")
-        first = pdf.iloc[:1]
+        first = min(rows, key=lambda row: (row["seq"] is None, row["seq"]))
         self.seen.update((True,))
         if self.horizon_ms is not None:
-            arrived = pd.Timestamp(first["ingest_ts"].iloc[0])
-            self.handle.registerTimer(int(arrived.value // 1_000_000) + self.horizon_ms)
-        yield first[self.columns]
+            self.handle.registerTimer(int(first["ingest_ts"].timestamp() * 1000) + self.horizon_ms)
+        yield Row(*self.columns)(*(first[name] for name in self.columns))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         self.seen.clear()
@@ -76,26 +75,20 @@ class ContainerLifecycle(StatefulProcessor):
         self.state = handle.getValueState("last", schema)
 
     def handleInputRows(self, key, rows, timerValues):
-        pdf = _frames(rows).sort_values(["arrived", "seq"], kind="stable")
-        last = self.state.get() if self.state.exists() else None
-        statuses = []
-        for row in pdf.itertuples(index=False):
-            at = (int(row.arrived), int(row.seq))
+        last = self.state.get()
+        for row in sorted(rows, key=lambda row: (row["arrived"], row["seq"])):
+            at = (row["arrived"], row["seq"])
             if last is not None and at == tuple(last[:2]):
-                statuses.append(None)
                 continue
-            status = row.own_status
-            if row.message == "destroy":
-                seen = pd.notna(row.seen_at) and (last is None or (row.seen_at, row.seen_seq) > tuple(last[:2]))
-                before = row.seen_status if seen else last and last[2]
+            status = row["own_status"]
+            if row["message"] == "destroy":
+                seen = row["seen_at"] is not None and (last is None or (row["seen_at"], row["seen_seq"]) > tuple(last[:2]))
+                before = row["seen_status"] if seen else last and last[2]
                 status = None if before in TERMINAL else UNDEFINED
-            statuses.append(status)
-            last = (*at, row.own_status)
+            last = (*at, row["own_status"])
+            if status is not None:
+                yield Row(*self.columns)(*(status if name == "status" else row[name] for name in self.columns))
         self.state.update(tuple(last))
-        out = pdf.assign(status=statuses)
-        out = out[out["status"].notna()]
-        if len(out):
-            yield out[self.columns]
 
     def close(self) -> None:
         pass

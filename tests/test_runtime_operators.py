@@ -94,6 +94,19 @@ def test_snapshots_count_for_the_destroy_rule(spark, tmp_path):
     assert {r.seq for r in live} == vanished
 
 
+def test_streamed_destroy_tells_long_seqs_apart(spark, tmp_path):
+    """A snapshot that comes right after the start, at the same time, is newer by its seq alone."""
+    seq = 226_868_569_895_858_944
+    event = lambda minute, n, action: dev(seq + n, action, nano=0) | {"ingest_ts": ts(f"2026-03-02 00:{minute:02}:00")}
+    make(spark, "docker_events", [event(1, 0, "create"), event(3, 1, "start"), event(5, 3, "destroy")]).coalesce(1).write.parquet(
+        str(tmp_path / "in"))
+    done = snap(seq + 2, "c1", Status="exited", ExitCode=0) | {"ingest_ts": ts("2026-03-02 00:03:00")}
+    jobs.docker_forwarding(
+        stream_table(spark, str(tmp_path / "in"), "docker_events"), make(spark, "docker_snapshots", [done]),
+        str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    assert {r.message for r in jobs.docker_status_table(spark, str(tmp_path / "out")).collect()} == {"create", "start"}
+
+
 def test_snapshot_statuses_and_reconcile(spark):
     rows = [
         snap(1, "a", Paused=True, Status="paused"),
