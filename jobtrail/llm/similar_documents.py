@@ -42,6 +42,13 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(hashes[a:b])
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about a megabyte of text (column ``text``), so that a task holds few keys and sets at a time."""
+    for batch in batches:
+        for low, high in text_slices(batch.column(text)):
+            yield batch.slice(low, high - low)
+
+
 @cache
 def hash_parts(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each of ``n`` equal parts of the 64-bit range starts, and a code for each."""
@@ -81,7 +88,7 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for batch in small_batches(batches, 2):
             sizes, classes, keys, profiles = [], [], [], []
             for shingles in shingle_sets(batch.column(2), width):
                 sizes.append(len(shingles))
@@ -151,7 +158,7 @@ def verify(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, pe
         return pa.array([alike(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent) for x, y in sets], pa.bool_())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             packed = [shingles.tobytes() for shingles in shingle_sets(batch.column(1), width)]
             yield pa.record_batch([batch.column(0), pa.array(packed, pa.binary())], names=["class", "packed"])
 
