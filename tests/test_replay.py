@@ -5,8 +5,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from jobtrail.operators import replay
 from jobtrail.operators.common import near_newest
 from jobtrail.operators.replay import replay_per_subscriber
+from jobtrail.session import materialize
 from tests.helpers import make, ts
 
 START = ts("2026-03-02T00:00:00")
@@ -55,6 +57,8 @@ def test_replay_as_of_each_opening(spark):
         logs.append({
             "event_id": "" if n % 11 == 0 else f"l{n - n % 7 // 6}", "job_id": rng.choice("aab"), "job_type": "plugin", "line": "x",
             "eos": n % 13 == 0, "timestamp": at(n * 5), "seq": 1000 + n, "ingest_ts": at(n // 3 * 15)})
+    for row in status[7::9]:
+        logs[row["seq"]]["event_id"] = row["event_id"]
     moves = [{"job_id": j, "position": n + 1, "event_id": f"w{j}{n}", "timestamp": at(150 * n + 20)} for j in "ab" for n in range(4)]
     wanted = [["all"], ["logs"], ["status", "metrics"], ["workflow", "logs"], ["all", "logs"]]
     subs = [{"subscriber_id": f"u{n}", "job_id": rng.choice("abc"), "kinds": wanted[n % 5], "opened_at": at(n * 30),
@@ -73,6 +77,18 @@ def test_replay_as_of_each_opening(spark):
         assert sorted(r["event_id"] for r in mine if r["phase"] == "live") == live, sub
 
 
+def test_rows_for_many_subscribers_are_not_written_on_the_way(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(replay, "materialize", lambda df, name: written.append(materialize(df, name)) or written[-1])
+    logs = [{"event_id": f"l{n}", "job_id": "a", "job_type": "plugin", "line": "x", "eos": False, "timestamp": at(n), "seq": n,
+             "ingest_ts": at(n)} for n in range(100)]
+    subs = [{"subscriber_id": f"u{n}", "job_id": "a", "kinds": ["logs"], "opened_at": at(50)} for n in range(40)]
+    out = replay_per_subscriber(
+        make(spark, "status_events", []), spark.createDataFrame([], MOVES), make(spark, "log_events", logs), make(spark, "subscriptions", subs))
+    assert sorted(out.groupBy("phase").count().collect()) == [("history", 2000), ("live", 2000)]
+    assert max(table.count() for table in written) == 100
+
+
 def test_old_lines_of_noisy_jobs_are_left_out(spark):
     lines = spark.range(6000).select(
         F.when(F.col("id") % 100 == 0, "quiet").otherwise("noisy").alias("job_id"), "id",
