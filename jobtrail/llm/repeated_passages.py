@@ -18,7 +18,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from itertools import groupby
-from operator import itemgetter
+from operator import itemgetter, methodcaller
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +33,14 @@ from jobtrail.session import materialize
 
 ANCHOR = 16
 BUCKET_BYTES = 8 << 20
+# Segments of so much text are packed at a time. Larger packs compress better.
+DEALT_BYTES = 2 << 20
 # An ordinary bucket has about half as many segments.
 MAX_SEGMENTS = 1 << 20
 SEGMENTS_AT_ONCE = 20_000
-FOUND = ["row", "ranges", "passage", "id", "start"]
+# So many places of an anchor in a passage are looked at together.
+OFFSETS = 8
+FOUND = ["row", "range", "passage", "id", "start"]
 SEGMENT = np.dtype([("id", "<i8"), ("row", "<i8"), ("start", "<u4"), ("before", "u1"), ("passages", "u1")])
 
 
@@ -83,29 +87,38 @@ def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
 def deal_segments(rows: DataFrame, n_buckets: int, size: int) -> DataFrame:
     """Segments of documents (id, row, text), packed as (bucket, segments, bytes)."""
 
+    def pack(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        data, buckets, starts, segments = map(np.concatenate, zip(*held, strict=True))
+        order = np.argsort(buckets, kind="stable")
+        bounds = np.searchsorted(buckets[order], np.arange(n_buckets + 1))
+        compress, out = zstandard.ZstdCompressor(level=3).compress, []
+        for bucket in np.flatnonzero(np.diff(bounds)):
+            own = order[bounds[bucket]:bounds[bucket + 1]]
+            # Columns one after the other compress better than rows.
+            columns = b"".join(np.ascontiguousarray(segments[name][own]).tobytes() for name in SEGMENT.names)
+            text = gather(data, starts[own], segments["passages"][own].astype(np.int64) + size - 1)
+            out.append((int(bucket), len(own), compress(columns), compress(text.tobytes())))
+        return pa.record_batch([list(c) for c in zip(*out, strict=True)] if out else [[], [], [], []], schema=pa.schema(
+            [("bucket", pa.int64()), ("n", pa.int64()), ("segments", pa.binary()), ("text", pa.binary())]))
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=1)
+        held, n_held = [], 0
         for batch in batches:
             ids, keys = (batch.column(k).to_numpy() for k in range(2))
             for low, high in text_slices(batch.column(2)):
                 data, offsets = text_bytes(batch.column(2)[low:high])
                 row, start, passages, anchor, hashes = find_segments(data, offsets, size)
-                buckets = (hashes % np.uint64(n_buckets)).astype(np.int64)
-                order = np.argsort(buckets, kind="stable")
-                bounds = np.searchsorted(buckets[order], np.arange(n_buckets + 1))
-                out = []
-                for bucket in np.flatnonzero(np.diff(bounds)):
-                    own = order[bounds[bucket]:bounds[bucket + 1]]
-                    segments = np.zeros(len(own), SEGMENT)
-                    segments["id"], segments["row"] = ids[low + row[own]], keys[low + row[own]]
-                    segments["start"], segments["passages"] = start[own] - offsets[row[own]], passages[own]
-                    segments["before"] = anchor[own] - start[own]
-                    text = gather(data, start[own], passages[own] + size - 1)
-                    # Columns one after the other compress better than rows.
-                    columns = b"".join(np.ascontiguousarray(segments[name]).tobytes() for name in SEGMENT.names)
-                    out.append((int(bucket), len(own), packer.compress(columns), packer.compress(text.tobytes())))
-                yield pa.record_batch([list(c) for c in zip(*out, strict=True)] if out else [[], [], [], []], schema=pa.schema(
-                    [("bucket", pa.int64()), ("n", pa.int64()), ("segments", pa.binary()), ("text", pa.binary())]))
+                segments = np.zeros(len(row), SEGMENT)
+                segments["id"], segments["row"] = ids[low + row], keys[low + row]
+                segments["start"], segments["passages"] = start - offsets[row], passages
+                segments["before"] = anchor - start
+                held.append((data.copy(), (hashes.astype(np.uint64) % np.uint64(n_buckets)).astype(np.int64), start + n_held, segments))
+                n_held += len(data)
+                if n_held >= DEALT_BYTES:
+                    yield pack(held)
+                    held, n_held = [], 0
+        if held:
+            yield pack(held)
 
     return rows.select("id", "row", "text").mapInArrow(deal, "bucket bigint, n bigint, segments binary, text binary")
 
@@ -172,14 +185,10 @@ def pick(segments: np.ndarray, data: np.ndarray, size: int, which: np.ndarray) -
 
 
 def range_rows(rows: np.ndarray, ranges: np.ndarray) -> pa.RecordBatch:
-    """Removed ranges as one row per document."""
+    """Removed ranges, one row each. Those of a document stand together, which takes less space."""
     order = np.argsort(rows, kind="stable")
-    distinct, first = np.unique(rows[order], return_index=True)
-    cuts = np.append(first, len(rows)).astype(np.int32)
-    none = pa.nulls(len(distinct), pa.int64())
-    return pa.record_batch(
-        [pa.array(distinct), pa.ListArray.from_arrays(pa.array(cuts), pa.array(ranges[order])), pa.nulls(len(distinct), pa.binary()), none, none],
-        names=FOUND)
+    none = pa.nulls(len(rows), pa.int64())
+    return pa.record_batch([pa.array(rows[order]), pa.array(ranges[order]), pa.nulls(len(rows), pa.binary()), none, none], names=FOUND)
 
 
 def settle_passages(segments: np.ndarray, data: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
@@ -207,7 +216,7 @@ def settle_passages(segments: np.ndarray, data: np.ndarray, size: int) -> Iterat
         passages = pa.Array.from_buffers(pa.binary(), n, [
             None, pa.py_buffer((np.arange(n + 1) * size).astype(np.int32)), pa.py_buffer(texts[left].tobytes())])
         yield pa.record_batch(
-            [pa.array(rows[left]), pa.nulls(n, pa.list_(pa.int64())), passages, pa.array(ids[left]), pa.array(start[left])], names=FOUND)
+            [pa.array(rows[left]), pa.nulls(n, pa.int64()), passages, pa.array(ids[left]), pa.array(start[left])], names=FOUND)
 
 
 def frequent_anchors(anchors: np.ndarray, most: int) -> np.ndarray:
@@ -228,14 +237,14 @@ def removed_in_bucket(
     starts, sizes = places(segments, size)
     at = starts + segments["before"]
     digest = lambda first, n: digests(windows(data, first, n))
-    # A shared passage shares its anchor, and half of what is beyond on one side of it.
     kept = np.flatnonzero(repeats(digest(at, ANCHOR)))
-    half = ANCHOR + 8 * ((size - ANCHOR) // 16)
-    right = at[kept] + half <= starts[kept] + sizes[kept]
-    left = at[kept] - (half - ANCHOR) >= starts[kept]
+    # A shared passage shares its anchor and all that is beside it, at least what is common to a few neighbouring offsets.
     shared = np.zeros(len(kept), bool)
-    shared[right] = repeats(digest(at[kept[right]], half))
-    shared[left] |= repeats(digest(at[kept[left]] - (half - ANCHOR), half))
+    for before in range(0, size - ANCHOR + 1, OFFSETS):
+        n = max(size - OFFSETS + 1, before + ANCHOR)
+        first = at[kept] - before
+        fits = (first >= starts[kept]) & (first + n <= starts[kept] + sizes[kept])
+        shared[fits] |= repeats(digest(first[fits], n))
     kept = kept[shared]
     segments, starts, sizes, at = segments[kept], starts[kept], sizes[kept], at[kept]
     open_segments = [np.zeros(0, np.int64)]
@@ -268,7 +277,7 @@ def removed_in_bucket(
 
 
 def find_repeated(packed: DataFrame, size: int, max_segments: int) -> DataFrame:
-    """Removed ranges (row, ranges) from the segments of each bucket, which must stand together.
+    """Removed ranges (row, range) from the segments of each bucket, which must stand together.
 
     A task holds about ``max_segments``. If a bucket has more, its most frequent anchors are
     settled in parts, and passages that may have a smaller document elsewhere come out as
@@ -297,6 +306,7 @@ def find_repeated(packed: DataFrame, size: int, max_segments: int) -> DataFrame:
                 yield from settle_passages(*pick(segments, data, size, go), size)
                 held, n_held = [pick(segments, data, size, ~go)], int((~go).sum())
         segments, data = map(np.concatenate, zip(*held, strict=True))
+        held.clear()
         if len(frequent):
             go = np.isin(anchor_digests(segments, data, size), frequent)
             yield from settle_passages(*pick(segments, data, size, go), size)
@@ -306,11 +316,12 @@ def find_repeated(packed: DataFrame, size: int, max_segments: int) -> DataFrame:
         yield from settle_passages(*pick(segments, data, size, unjudged), size)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        # A batch may hold all of a task's segments, so its rows are copied one at a time.
+        rows = (row for batch in batches for row in zip(*(map(methodcaller("as_py"), column) for column in batch.columns), strict=True))
         for _, bucket in groupby(rows, key=itemgetter(0)):
             yield from solve(part for _, *part in bucket)
 
-    return packed.mapInArrow(find, "row bigint, ranges array<bigint>, passage binary, id bigint, start bigint")
+    return packed.mapInArrow(find, "row bigint, range bigint, passage binary, id bigint, start bigint")
 
 
 def cut_ranges(text: bytes, ranges: np.ndarray | None) -> tuple[bytes, int]:
@@ -349,8 +360,8 @@ def remove_repeated_passages(
     # Each part of a frequent anchor's segments left one document per passage, so these groups are small.
     least = F.min("id").over(Window.partitionBy("passage"))
     later = found.where("passage is not null").withColumn("least", least).where("id > least").select(
-        "row", F.array(F.shiftleft("start", 32) + F.col("start") + size).alias("ranges"))
-    removed = found.where("passage is null").select("row", "ranges").union(later).groupBy("row").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+        "row", (F.shiftleft("start", 32) + F.col("start") + size).alias("range"))
+    removed = found.where("passage is null").select("row", "range").union(later).groupBy("row").agg(F.collect_list("range").alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

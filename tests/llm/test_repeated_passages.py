@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from jobtrail.llm.repeated_passages import MAX_SEGMENTS, remove_repeated_passages
+from jobtrail.llm.repeated_passages import MAX_SEGMENTS, deal_segments, find_repeated, remove_repeated_passages
 from jobtrail.llm.suffix_array import suffix_array
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -55,3 +55,11 @@ def test_repeated_rows_and_rows_without_id(spark):
     got = remove_repeated_passages(documents(spark, [text, text, text, text], [3, 3, None, None])).collect()
     assert sorted((r["doc_id"] or 99, len(r["kept"]) > 0) for r in got) == [(3, True), (3, True), (99, False), (99, False)]
     assert remove_repeated_passages(documents(spark, [])).count() == 0
+
+
+def test_rows_do_not_depend_on_the_number_of_buckets(spark):
+    rng = random.Random(19)
+    text = prose(rng, 400)
+    rows = spark.createDataFrame([(k, k, text) for k in range(6)], "id bigint, row bigint, text string").coalesce(1)
+    found = lambda n: find_repeated(deal_segments(rows, n, 50).repartition("bucket").sortWithinPartitions("bucket"), 50, MAX_SEGMENTS).count()
+    assert found(1) == found(40) > 0
