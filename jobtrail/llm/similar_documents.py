@@ -7,8 +7,8 @@ sets have in common, even if both hold a passage that a third of all documents h
 
 Equal sets are one class from the start. Within a key, each class is first compared
 with one partner. Only classes that this leaves in different groups are then compared
-with one another, so that a large group of copies costs about as many comparisons as
-it has members.
+with one another. Short sketches rule out nearly all of these pairs within the join,
+so a large group of near copies makes few rows. The join still looks at each pair.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ from jobtrail.session import materialize
 MAX_SEEN = 200_000
 PROFILE = 128
 PROFILE_SHIFT = np.uint64(57)
+SKETCH_LONGS = 8
+SKETCH_SHIFT = np.uint64(55)
+MAX_BITS = 1 << 27
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -80,21 +83,24 @@ def keys_of(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Rows (row, id, n_shingles, class, profile, keys) of documents (row, id, text); equal sets have one class.
+    """Rows (row, id, n_shingles, class, profile, sketch, keys) of documents (row, id, text); equal sets have one class.
 
-    A profile counts a set's shingles by their first bits. Of the copies that a
-    task sees, one has the keys, so a large group of copies isn't looked up whole.
+    A profile counts a set's shingles by their first bits. A sketch has a bit for
+    each of 512 such counts, by more bits, that is odd. Of the copies that a task
+    sees, one has the keys, so a large group of copies isn't looked up whole.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in small_batches(batches, 2):
-            sizes, classes, keys, profiles = [], [], [], []
+            sizes, classes, keys, profiles, sketches = [], [], [], [], []
             for shingles in shingle_sets(batch.column(2), width):
                 sizes.append(len(shingles))
                 places = np.arange(1, len(shingles) + 1, dtype=np.uint64)
                 classes.append(int(mix64(np.array([(shingles * mix64(places)).sum()], np.uint64)).view(np.int64)[0]) if len(shingles) else None)
                 profiles.append(np.minimum(np.bincount(shingles >> PROFILE_SHIFT, minlength=PROFILE), 65535).astype(np.uint16).tobytes())
+                odd = np.bincount(shingles >> SKETCH_SHIFT, minlength=64 * SKETCH_LONGS) & 1
+                sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
                 new = classes[-1] not in seen
                 keys.append(keys_of(shingles, percent).view(np.int64) if new else np.zeros(0, np.int64))
                 if len(seen) < MAX_SEEN:
@@ -103,10 +109,13 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             values = np.concatenate([np.zeros(0, np.int64), *keys])
             yield pa.record_batch([
                 batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                pa.array(profiles, pa.binary()), pa.ListArray.from_arrays(pa.array(cuts), pa.array(values)),
-            ], names=["row", "id", "n_shingles", "class", "profile", "keys"])
+                pa.array(profiles, pa.binary()),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * SKETCH_LONGS), pa.array(np.concatenate(sketches))),
+                pa.ListArray.from_arrays(pa.array(cuts), pa.array(values)),
+            ], names=["row", "id", "n_shingles", "class", "profile", "sketch", "keys"])
 
-    return docs.mapInArrow(describe, "row bigint, id bigint, n_shingles bigint, class bigint, profile binary, keys array<bigint>")
+    return docs.mapInArrow(
+        describe, "row bigint, id bigint, n_shingles bigint, class bigint, profile binary, sketch array<bigint>, keys array<bigint>")
 
 
 def shared_keys(sets: DataFrame) -> DataFrame:
@@ -138,6 +147,37 @@ def alike(common: int | np.ndarray, one: int, other: int, percent: int) -> bool
     return 100 * common >= percent * (one + other - common)
 
 
+def mostly_wanted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ``row`` is in ``wanted``, and a few others.
+
+    A bitmap of the wanted rows tells them, so that hardly any other text is shuffled
+    to find them. It takes two to four bytes a wanted row, and 16 MB at most.
+    """
+    bits = min(max(1 << 15, 1 << (16 * wanted.count()).bit_length()), MAX_BITS)
+    place = F.expr(f"pmod(row, {bits})")
+    bucket, bit = F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place)
+    maps = wanted.groupBy(bucket).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    held = F.expr("getbit(cast(conv(hex(substring(bitmap, cast(bit div 8 as int) + 1, 1)), 16, 10) as bigint), cast(bit % 8 as int)) = 1")
+    return docs.select("*", bucket, bit.alias("bit")).join(F.broadcast(maps), "bucket").where(held).select(docs.columns)
+
+
+def pairs_apart(member: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes that share a key (key, a, n_a), are in different groups, and may be alike.
+
+    Each bit in which two sketches differ stands for a shingle that only one of the sets has.
+    """
+    labelled = member.join(groups.select(F.col("node").alias("a"), F.col("component").alias("group_a")), "a", "left").withColumn(
+        "group_a", F.coalesce("group_a", "a"))
+    several = labelled.groupBy("key").agg(F.min("group_a").alias("low"), F.max("group_a").alias("high")).where("low < high").select("key")
+    sketches = classes.select(F.col("class").alias("a"), *(F.col("sketch")[k].alias(f"s{k}_a") for k in range(SKETCH_LONGS)))
+    one = materialize(labelled.join(several, "key", "left_semi").join(sketches, "a"), "apart")
+    other = one.select("key", *(F.col(c).alias(c[:-1] + "b") for c in one.columns if c != "key" and c != "a"), F.col("a").alias("b"))
+    differ = sum((F.bit_count(F.col(f"s{k}_a").bitwiseXOR(F.col(f"s{k}_b"))) for k in range(SKETCH_LONGS)), F.lit(0))
+    fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    near = differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    return one.join(other, "key").where((F.col("group_a") < F.col("group_b")) & fits & near).select("a", "b").distinct()
+
+
 def verify(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose sets are alike.
 
@@ -166,11 +206,10 @@ def verify(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, pe
     pairs = materialize(
         pairs.join(side(classes, "profile", "a"), "a").join(side(classes, "profile", "b"), "b")
         .where(possible("profile_a", "profile_b")).select("a", "b"), "pairs")
-    # Written first, so that Spark knows when few texts are wanted and needn't shuffle all of them.
     wanted = materialize(
         pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "row"), "class"), "wanted")
     sets = materialize(
-        docs.join(wanted, "row").dropDuplicates(["row", "class"]).select("class", "text").mapInArrow(pack, "class bigint, packed binary"), "sets")
+        mostly_wanted(docs, wanted).join(wanted, "row").dropDuplicates(["row", "class"]).select("class", "text").mapInArrow(pack, "class bigint, packed binary"), "sets")
     return pairs.join(side(sets, "packed", "a"), "a").join(side(sets, "packed", "b"), "b").where(
         confirmed("packed_a", "packed_b")).select("a", "b")
 
@@ -191,10 +230,7 @@ def link_classes(docs: DataFrame, sets: DataFrame, classes: DataFrame, width: in
     groups = connected_components(links)
 
     # What is still apart is compared in full.
-    labelled = member.join(groups.select(F.col("node").alias("a"), F.col("component").alias("group_a")), "a", "left").withColumn(
-        "group_a", F.coalesce("group_a", "a"))
-    other = labelled.select("key", F.col("a").alias("b"), F.col("n_a").alias("n_b"), F.col("group_a").alias("group_b"))
-    apart = labelled.join(other, "key").where((F.col("group_a") < F.col("group_b")) & fits).select("a", "b").distinct()
+    apart = pairs_apart(member, groups, classes, percent)
     more = materialize(verify(apart, docs, classes, width, percent), "links")
     return groups if more.isEmpty() else connected_components(links.union(more))
 
@@ -215,7 +251,7 @@ def group_similar_documents(
         row_key(id_col, text_col).alias("row"), id_order(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sets = materialize(describe_sets(rows, width, percent), "document-sets")
     classes = sets.where("class is not null").groupBy("class").agg(
-        F.min("id").alias("first_id"), F.min("row").alias("row"), F.first("profile").alias("profile"))
+        F.min("id").alias("first_id"), F.min("row").alias("row"), F.first("profile").alias("profile"), F.first("sketch").alias("sketch"))
     classes = materialize(classes, "classes")
     groups = link_classes(rows.select("row", "text"), sets, classes, width, percent)
     named = classes.select("class", "first_id").join(groups.withColumnRenamed("node", "class"), "class")

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from jobtrail.llm.components import connected_components
-from jobtrail.llm.similar_documents import describe_sets, group_similar_documents, shared_keys
+from jobtrail.llm.similar_documents import describe_sets, group_similar_documents, mostly_wanted, pairs_apart, shared_keys
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -74,6 +74,30 @@ def test_a_shared_passage_alone_hardly_brings_sets_together(spark):
     assert shared_keys(describe_sets(docs, 5, 80)).count() < len(rows)
 
 
+def test_near_copies_that_are_not_alike_make_few_pairs(spark):
+    rng = random.Random(16)
+    base = prose(rng, 150)
+    texts = [edited(rng, base, 8) for _ in range(150)]
+    sets = describe_sets(spark.createDataFrame([(k, k, t) for k, t in enumerate(texts)], "row bigint, id bigint, text string"), 4, 85).cache()
+    member = shared_keys(sets).selectExpr("key", "class a", "n n_a")
+    groups = spark.createDataFrame([], "node bigint, component bigint")
+    got = {frozenset(pair) for pair in pairs_apart(member, groups, sets, 85).collect()}
+    by_class = {r["class"]: shingles(texts[r["row"]], 4) for r in sets.collect()}
+    links = {
+        frozenset((a, b)) for a, one in by_class.items() for b, other in by_class.items()
+        if a < b and 100 * len(one & other) >= 85 * len(one | other)
+    }
+    assert links <= got and len(got) < len(texts)
+
+
+def test_hardly_any_text_is_fetched_that_is_not_wanted(spark):
+    docs = spark.range(20_000).selectExpr("xxhash64(id) row", "string(id) text")
+    wanted = docs.where("text % 10 = 0").select("row")
+    got = mostly_wanted(docs, wanted)
+    assert got.columns == docs.columns and got.join(wanted, "row").count() == 2_000
+    assert got.count() < 3_500
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(14).sample(range(300), 300)
     links = [*zip(order[:-1], order[1:]), (1000, 1001), (5, 5)]
