@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.llm.components import connected_components
-from jobtrail.llm.hashing import find_words, mix64, shingle_hashes, text_bytes, text_slices, word_hashes
+from jobtrail.llm.hashing import SMALL_SLICE_BYTES, find_words, mix64, shingle_hashes, text_bytes, text_slices, word_hashes
 from jobtrail.llm.tables import NO_ID, id_order, read_table, row_key
 from jobtrail.session import materialize
 
@@ -46,9 +46,9 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about a megabyte of text (column ``text``), so that a task holds few keys and sets at a time."""
+    """The same rows in batches of about a quarter megabyte of text (column ``text``), so that a task holds few keys and sets at a time."""
     for batch in batches:
-        for low, high in text_slices(batch.column(text)):
+        for low, high in text_slices(batch.column(text), SMALL_SLICE_BYTES):
             yield batch.slice(low, high - low)
 
 

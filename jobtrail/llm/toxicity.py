@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrail.llm.hashing import find_words, split_closing_marks, stem_hashes, text_bytes, text_slices
+from jobtrail.llm.hashing import SMALL_SLICE_BYTES, find_words, split_closing_marks, stem_hashes, text_bytes, text_slices
 from jobtrail.llm.tables import read_table
 
 STEMS = (5, 6, 7, 8)
@@ -35,7 +35,7 @@ def text_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     word share features. A short word has no stems of its own; ``NO_FEATURE`` stands
     in their place.
     """
-    for low, high in text_slices(texts):
+    for low, high in text_slices(texts, SMALL_SLICE_BYTES):
         data, offsets = text_bytes(texts[low:high])
         starts, ends = split_closing_marks(data, *find_words(data, offsets)[:2])
         hashes = (stem_hashes(data, starts, ends, STEMS) >> np.uint64(32)).astype(np.uint32)
@@ -64,7 +64,7 @@ class Vocabulary:
 
     def find(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """For slices of texts: the text of every feature found, its place packed with its count, and the number of texts."""
-        slices = text_slices(texts)
+        slices = text_slices(texts, SMALL_SLICE_BYTES)
         for (low, high), (hashes, owner) in zip(slices, text_features(texts), strict=True):
             maybe = self.hint[hashes >> 12]
             owner, hashes = np.broadcast_to(owner, hashes.shape)[maybe], hashes[maybe]
@@ -88,6 +88,10 @@ class Examples:
         sets = [np.frombuffer(one, dtype=np.uint64) for one in packed]
         return cls(*unpack(np.concatenate([*sets, np.zeros(0, np.uint64)])), np.array([len(one) for one in sets], dtype=np.int64))
 
+    @classmethod
+    def joined(cls, parts: list[Examples]) -> Examples:
+        return cls(*(np.concatenate([getattr(part, name) for part in parts]) for name in ("places", "strengths", "sizes")))
+
     def within(self, features: np.ndarray) -> Examples:
         """The same documents with only the given sorted features, as places among them."""
         kept = np.isin(self.places, features)
@@ -232,7 +236,8 @@ def learn_toxicity(
     @F.arrow_udf("binary")
     def all_features(texts: pa.Array) -> pa.Array:
         out = []
-        for (low, high), (hashes, owner) in zip(text_slices(texts), text_features(texts), strict=True):
+        slices = text_slices(texts, SMALL_SLICE_BYTES)
+        for (low, high), (hashes, owner) in zip(slices, text_features(texts), strict=True):
             bounds = np.searchsorted(owner, np.arange(high - low + 1))
             out += [pack(*np.unique(hashes[:, a:b], return_counts=True)).tobytes()
                     for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
@@ -244,10 +249,13 @@ def learn_toxicity(
     positive = sorted(map(bytes, positive.toPandas()["features"]))
     if not positive:
         return nothing
-    known = Examples.of(positive)
-    seen, counts = np.unique(known.places, return_counts=True)
-    vocabulary = Vocabulary(seen[counts >= max(2, min_share * len(positive))].astype(np.uint32))
-    known = known.within(vocabulary.features)
+    features = [(np.frombuffer(one, np.uint64) >> np.uint64(32)).astype(np.uint32) for one in positive]
+    seen, counts = np.unique(np.concatenate(features), return_counts=True)
+    del features
+    vocabulary = Vocabulary(seen[counts >= max(2, min_share * len(positive))])
+    # A few documents at a time, as most of their features aren't in the vocabulary.
+    known = Examples.joined([Examples.of(positive[k:k + 100]).within(vocabulary.features) for k in range(0, len(positive), 100)])
+    del positive
 
     @F.arrow_udf("binary")
     def known_features(texts: pa.Array) -> pa.Array:
@@ -259,10 +267,10 @@ def learn_toxicity(
 
     unlabelled = rows.where(draw(2, max_unlabelled / max(1, docs.count()))).select(known_features("__text").alias("features"))
     unlabelled = sorted(map(bytes, unlabelled.toPandas()["features"]))
-    parts = [Examples.of(unlabelled[n::n_models]) for n in range(n_models) if unlabelled[n::n_models]]
+    parts = [unlabelled[n::n_models] for n in range(n_models) if unlabelled[n::n_models]]
     if not parts:
         return nothing
-    weights = np.array([train(known, part, prior, len(vocabulary.features)) for part in parts]).T
+    weights = np.array([train(known, Examples.of(part), prior, len(vocabulary.features)) for part in parts]).T
     used = np.flatnonzero(weights[:-1].any(axis=1))
     return ToxicityModel(Vocabulary(vocabulary.features[used]), weights[[*used, -1]])
 

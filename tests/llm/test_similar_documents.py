@@ -3,10 +3,11 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from jobtrail.llm.components import connected_components
-from jobtrail.llm.similar_documents import describe_sets, group_similar_documents, mostly_wanted, pairs_apart, shared_keys
+from jobtrail.llm.similar_documents import describe_sets, group_similar_documents, mostly_wanted, pairs_apart, shared_keys, small_batches
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -103,3 +104,9 @@ def test_components_of_a_long_chain(spark):
     links = [*zip(order[:-1], order[1:]), (1000, 1001), (5, 5)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert got == {n: 0 for n in range(300)} | {1000: 1000, 1001: 1000}
+
+
+def test_sets_are_described_in_small_batches():
+    texts = pa.array(["x" * 100_000] * 20)
+    batches = list(small_batches(iter([pa.record_batch([texts], names=["text"])]), 0))
+    assert sum(map(len, batches)) == 20 and max(map(len, batches)) <= 3
